@@ -1,0 +1,79 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same
+Parquet tables, as multisets of rows with a relative tolerance on doubles."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+from pyspark.sql import DataFrame
+
+TABLES = ["census_train", "census_test", "census_lines", "model_runs", "scored_rows",
+          "param_grid"]
+
+
+def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.sql("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, f"{v:.6e}"))
+        else:
+            out.append((2, repr(v)))
+    return out
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if isinstance(a, str) or isinstance(b, str):
+            return a == b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_matches_sql(df: DataFrame, folder: str, sql: str, rel: float = 1e-9,
+                       ordered: bool = False) -> int:
+    """Assert equal column names and equal rows (as multisets unless
+    ``ordered``); returns the row count."""
+    names, expected = duck_rows(folder, sql)
+    assert df.columns == names, f"columns {df.columns} != {names}"
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    exp = [tuple(_norm(v) for v in r) for r in expected]
+    assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
+    if not ordered:
+        got.sort(key=_sort_key)
+        exp.sort(key=_sort_key)
+    for g, e in zip(got, exp):
+        assert len(g) == len(e) and all(_close(a, b, rel) for a, b in zip(g, e)), \
+            f"row {g} != {e}"
+    return len(got)
