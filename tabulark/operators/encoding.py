@@ -44,19 +44,44 @@ def fit_levels(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
                          (F.col("_rank") - 1).cast("double").alias("level_index"))
 
 
-def collect_levels(levels: DataFrame, columns: Sequence[str],
+def collect_levels(df: DataFrame, columns: Sequence[str],
                    max_levels: int = DEFAULT_MAX_LEVELS) -> dict[str, list[str]]:
-    """Bring the fitted levels to the driver, in index order, after checking
-    that no column has more than ``max_levels`` values."""
-    sizes = {r.column_name: r.k for r in
-             levels.groupBy("column_name").agg(F.count(F.lit(1)).alias("k")).collect()}
-    too_many = {c: k for c, k in sizes.items() if k > max_levels}
+    """Fit the levels of ``columns`` over ``df`` and bring them to the driver,
+    each column's values in index order (falling count, ties by ascending code
+    point).
+
+    Counting is one distributed aggregation; at most ``max_levels`` values per
+    column (plus one row, to detect an overflow) ever reach the driver, so a
+    column with too many values fails instead of flooding it.
+    """
+    columns = list(columns)
+    counts = (long_values(df.select(*columns), columns)
+              .where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    # At most max_levels values per column may come back; one more row than
+    # that in total already proves a column has too many.
+    cap = max_levels * len(columns)
+    rows = counts.limit(cap + 1).collect()
+    out: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
+    for r in rows:
+        out[r.column_name].append((r.n, r.value))
+    if len(rows) > cap:
+        raise ValueError(f"more than {max_levels} levels in some of {columns}")
+    too_many = [c for c, v in out.items() if len(v) > max_levels]
     if too_many:
-        raise ValueError(f"too many levels to encode (limit {max_levels}): {too_many}")
-    out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in levels.orderBy("column_name", "level_index").collect():
-        out[r.column_name].append(r.value)
-    return out
+        raise ValueError(f"more than {max_levels} levels to encode in {too_many}")
+    return {c: [v for _, v in sorted(vals, key=lambda t: (-t[0], t[1]))]
+            for c, vals in out.items()}
+
+
+def spread_for_fitting(df: DataFrame) -> DataFrame:
+    """Give iterative fits at least one partition per core: a small input
+    (one file, one partition) would otherwise run every iteration on a single
+    core. Large inputs keep their partitioning."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 @dataclass
@@ -135,7 +160,7 @@ def prepare_splits(train: DataFrame, test: DataFrame, target: str,
 
     complete_train = _all_columns_present(train_c)
     kept_train = train_c.where(complete_train)
-    levels = collect_levels(fit_levels(kept_train, factors), factors, max_levels)
+    levels = collect_levels(kept_train, factors, max_levels)
 
     block_factors = [c for c in factors
                      if not (target_is_factor and c == target) and len(levels[c]) >= 2]
@@ -164,23 +189,19 @@ def prepare_splits(train: DataFrame, test: DataFrame, target: str,
     return PreparedSplits(rows, quarantine, encoder)
 
 
-def feature_layout(levels: DataFrame, factor_order: Sequence[str], first_offset: int) -> DataFrame:
-    """Block layout of the one-hot part of the features: per factor in
-    ``factor_order``, n_levels, width (n_levels - 1, or 0), block_start (after
-    ``first_offset`` numeric positions and the earlier blocks) and total_width."""
-    spark = levels.sparkSession
-    order = spark.createDataFrame([(c, i) for i, c in enumerate(factor_order)],
-                                  "column_name string, pos int")
-    sizes = levels.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("n_levels"))
-    per = (order.join(sizes, "column_name", "left")
-           .withColumn("n_levels", F.coalesce("n_levels", F.lit(0)))
-           .withColumn("width", F.greatest(F.col("n_levels") - 1, F.lit(0))))
-    # One row per factor column: a window over the schema's width is bounded.
-    before = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("pos").rowsBetween(Window.unboundedPreceding,
-                                                   Window.unboundedFollowing)
-    return per.select(
-        "column_name", "n_levels", "width",
-        (F.lit(first_offset) + F.coalesce(F.sum("width").over(before), F.lit(0)))
-        .cast("int").alias("block_start"),
-        (F.lit(first_offset) + F.sum("width").over(everything)).cast("int").alias("total_width"))
+def feature_layout(spark, encoder: FeatureEncoder) -> DataFrame:
+    """Block layout of the one-hot part of the features, from a fitted
+    encoder: per factor other than the target, in schema order, n_levels,
+    width (n_levels - 1, or 0), block_start (after the numeric positions and
+    the earlier blocks) and total_width."""
+    rows, start = [], len(encoder.numeric)
+    for c in encoder.factors:
+        if encoder.target_is_factor and c == encoder.target:
+            continue
+        k = len(encoder.levels[c])
+        width = max(k - 1, 0)
+        rows.append([c, k, width, start])
+        start += width
+    return spark.createDataFrame(
+        [tuple(r + [start]) for r in rows],
+        "column_name string, n_levels int, width int, block_start int, total_width int")

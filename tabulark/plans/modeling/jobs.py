@@ -64,14 +64,7 @@ def prepare_numeric_target(spark: SparkSession, folder: str) -> DataFrame:
 def feature_width_report(spark: SparkSession, folder: str) -> DataFrame:
     """Where each factor's one-hot block starts in the prepared features and
     how wide it is."""
-    from tabulark.operators.profiles import clean_strings
-    train, test = _splits(spark, folder)
-    prepared = encoding.prepare_splits(train, test, TARGET)
-    enc = prepared.encoder
-    kept = clean_strings(train).where(encoding._all_columns_present(train))
-    levels = encoding.fit_levels(kept, enc.factors)
-    factors = [c for c in enc.factors if c != TARGET]
-    return encoding.feature_layout(levels, factors, len(enc.numeric))
+    return encoding.feature_layout(spark, prepared_census(spark, folder).encoder)
 
 
 def string_index_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +79,7 @@ def string_index_apply(spark: SparkSession, folder: str,
     """Test values of ``column`` with their train index; unseen values and
     NULL share the extra index k."""
     train, test = _splits(spark, folder)
-    levels = encoding.collect_levels(encoding.fit_levels(train, [column]), [column])
+    levels = encoding.collect_levels(train, [column])
     model = StringIndexerModel.from_labels(levels[column], inputCol=column,
                                            outputCol=f"{column}_cat", handleInvalid="keep")
     return model.transform(test.select(column)).select(column, f"{column}_cat")
@@ -96,7 +89,7 @@ def one_hot_encode(spark: SparkSession, folder: str, column: str = "education")
     """Train rows with a value in ``column``: the value, its train index and a
     one-hot array of width k-1 (the least frequent level is all zeros)."""
     train, _ = _splits(spark, folder)
-    levels = encoding.collect_levels(encoding.fit_levels(train, [column]), [column])
+    levels = encoding.collect_levels(train, [column])
     rows = train.select(column).where(F.col(column).isNotNull())
     indexed = StringIndexerModel.from_labels(levels[column], inputCol=column,
                                              outputCol=f"{column}_cat",
@@ -119,8 +112,8 @@ def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def _train_test(prepared: encoding.PreparedSplits) -> tuple[DataFrame, DataFrame]:
     rows = prepared.rows
-    return (rows.where(F.col("split") == "train").drop("split"),
-            rows.where(F.col("split") == "test").drop("split"))
+    return (encoding.spread_for_fitting(rows.where(F.col("split") == "train").drop("split")),
+            encoding.spread_for_fitting(rows.where(F.col("split") == "test").drop("split")))
 
 
 def census_model_comparison(spark: SparkSession, folder: str,
@@ -216,8 +209,10 @@ def regression_numeric_target(spark: SparkSession, folder: str) -> DataFrame:
     features: rows, RMSE, MAE and R^2 on train and test."""
     prepared = prepared_census(spark, folder, NUMERIC_TARGET)
     train, _ = _train_test(prepared)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = LinearRegression(solver="normal", regParam=0.0, fitIntercept=True,
                              standardization=False).fit(train)
+    train.unpersist()
     scored = model.transform(prepared.rows)
     res = F.col("prediction") - F.col("label")
     stats = scored.groupBy(F.col("split").alias("dataset")).agg(
