@@ -179,20 +179,17 @@ def profile_report(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def approx_distinct_levels(train: DataFrame, test: DataFrame,
                            columns: Sequence[str] | None = None,
-                           relative_sd: float = 0.01) -> DataFrame:
+                           relative_sd: float = 0.015) -> DataFrame:
     """Per split and string column: exact row count and a HyperLogLog++
     estimate of distinct non-NULL values (relative standard deviation
-    ``relative_sd``). Fixed-size sketches, so memory does not grow with the data."""
+    ``relative_sd``). Sketches have a fixed size, so memory does not grow
+    with the data; one small sketch per (split, column) group merges faster
+    than one wide row of sketches per split."""
     columns = list(columns) if columns is not None else factor_columns(train)
-    both = tagged(train, test, columns)
-    aggs = [F.count(F.lit(1)).alias("n_rows")] + [
-        F.approx_count_distinct(F.col(f"`{c}`"), relative_sd).alias(f"d{i}")
-        for i, c in enumerate(columns)]
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").alias("n_distinct"))
-               for i, c in enumerate(columns)]
-    return (both.groupBy("split").agg(*aggs)
-            .select("split", "n_rows", F.inline(F.array(*entries)))
-            .select("split", "column_name", "n_rows", "n_distinct"))
+    pairs = long_values(tagged(train, test, columns), columns, ["split"])
+    return pairs.groupBy("split", "column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.approx_count_distinct("value", relative_sd).alias("n_distinct"))
 
 
 def unknown_marker_counts(train: DataFrame, test: DataFrame, marker: str = "?",

@@ -17,3 +17,29 @@ def test_job_matches_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, folder)
     assert_matches_sql(df, folder, reference_sql("profiling", name), ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_approx_distinct_levels_within_five_percent(spark, request, which):
+    from pyspark.sql import functions as F
+    folder = request.getfixturevalue(which)
+    approx = jobs.approx_distinct_levels(spark, folder)
+    train = spark.read.parquet(f"{folder}/census_train.parquet")
+    test = spark.read.parquet(f"{folder}/census_test.parquet")
+    for split, df in (("train", train), ("test", test)):
+        n = df.count()
+        for r in approx.where(F.col("split") == split).collect():
+            exact = df.select(F.count_distinct(r.column_name)).first()[0]
+            assert r.n_rows == n
+            assert abs(r.n_distinct - exact) <= 0.05 * exact, r
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_bernoulli_sample_size_and_repeatability(spark, request, which):
+    folder = request.getfixturevalue(which)
+    n = spark.read.parquet(f"{folder}/census_train.parquet").count()
+    a = jobs.bernoulli_sample(spark, folder)
+    b = jobs.bernoulli_sample(spark, folder)
+    k = a.count()
+    assert abs(k - 0.1 * n) <= 5 * (0.09 * n) ** 0.5
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
