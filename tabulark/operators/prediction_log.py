@@ -111,3 +111,28 @@ def hourly_metrics(log: DataFrame, time_col: str = "scored_at") -> DataFrame:
     hour = F.date_trunc("hour", F.col(time_col)).alias("hour")
     return hard_metrics(log, ["run_id", hour]).select(
         "run_id", "hour", "tp", "fp", "fn", "tn", "area_under_roc", "area_under_pr")
+
+
+def calibration_bins(log: DataFrame, bins: int = 10) -> DataFrame:
+    """Per run and equal-width probability bin (0 .. bins-1, probability 1.0
+    in the last): rows, mean predicted probability and observed share of
+    label 1.0, over rows with a label and a probability."""
+    rows = log.where(F.col("label").isNotNull() & F.col("probability").isNotNull())
+    b = F.least(F.greatest(F.floor(F.col("probability") * bins), F.lit(0)), F.lit(bins - 1))
+    return rows.groupBy("run_id", b.cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("label") == 1.0).cast("double")).alias("positive_rate"))
+
+
+def lateness_profile(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per run, over raw rows: rows, and the delay from scoring to ingestion in
+    seconds: approximate median and 99th percentile (rank error about
+    1/accuracy, fixed-size sketches) and the exact maximum."""
+    delay = (F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("scored_at"))) / 1e6
+    return log.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.percentile_approx(delay, 0.5, accuracy).alias("median_delay_s"),
+        F.percentile_approx(delay, 0.99, accuracy).alias("p99_delay_s"),
+        F.max(delay).alias("max_delay_s"))
+

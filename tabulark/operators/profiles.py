@@ -209,3 +209,22 @@ def unknown_marker_counts(train: DataFrame, test: DataFrame, marker: str = "?",
     return (both.groupBy("split").agg(*aggs)
             .select("split", "n_rows", F.inline(F.array(*entries)))
             .select("split", "column_name", "n_rows", "n_unknown", "n_null"))
+
+
+def level_stability_index(train: DataFrame, test: DataFrame,
+                          columns: Sequence[str] | None = None,
+                          floor: float = 1e-4) -> DataFrame:
+    """Population stability index of each string column between the splits:
+    sum over values (as stored, NULL one value) of
+    (share_test - share_train) * ln(max(share_test, floor) / max(share_train, floor)),
+    with n_levels, the values seen in either split, and a band: 'stable'
+    below 0.1, 'moderate' below 0.25, else 'shifted'."""
+    shares = level_drift(train, test, columns)
+    term = (F.col("share_test") - F.col("share_train")) * F.log(
+        F.greatest("share_test", F.lit(floor)) / F.greatest("share_train", F.lit(floor)))
+    per = shares.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_levels"),
+                                            F.sum(term).alias("psi"))
+    band = (F.when(F.col("psi") < 0.1, "stable").when(F.col("psi") < 0.25, "moderate")
+            .otherwise("shifted"))
+    return per.withColumn("band", band)
+

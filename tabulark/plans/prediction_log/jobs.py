@@ -112,3 +112,16 @@ def approx_roc_binned(spark: SparkSession, folder: str, bins: int = 1000) -> Dat
     """ROC area of each run from at most ``bins`` probability thresholds."""
     return curves.binned_roc_area(_deduplicated(spark, folder), ["run_id"], bins=bins).select(
         "run_id", "n_rows", "area_under_roc")
+
+
+def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and tenth of the probability range: mean predicted probability
+    against the observed positive rate, after keeping the earliest delivery."""
+    return plog.calibration_bins(_deduplicated(spark, folder))
+
+
+def run_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: how long rows take from scoring to the log (median, 99th
+    percentile, maximum), to size streaming watermarks."""
+    return plog.lateness_profile(_log(spark, folder))
+

@@ -25,6 +25,13 @@ def level_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.level_drift(train, test)
 
 
+def level_stability_index(spark: SparkSession, folder: str) -> DataFrame:
+    """One drift score per string column: the population stability index of
+    its value shares between train and test."""
+    train, test = _splits(spark, folder)
+    return profiles.level_stability_index(train, test)
+
+
 def unseen_test_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned test values that never occur in train: an encoder fitted on
     train cannot map them."""

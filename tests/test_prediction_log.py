@@ -65,3 +65,20 @@ def test_hard_areas_match_the_single_point_formula(spark):
         roc, pr = cases[key]
         assert got[i][0] == pytest.approx(roc, abs=1e-6)
         assert got[i][1] == pytest.approx(pr, abs=1e-6)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_lateness_profile_against_exact_quantiles(spark, request, which):
+    import numpy as np
+    folder = request.getfixturevalue(which)
+    got = {r.run_id: r for r in jobs.run_lateness_profile(spark, folder).collect()}
+    log = spark.read.parquet(f"{folder}/scored_rows.parquet").select(
+        "run_id", ((F.unix_micros("ingested_at") - F.unix_micros("scored_at")) / 1e6).alias("d"))
+    pdf = log.toPandas()
+    for run_id, part in pdf.groupby("run_id"):
+        d = np.sort(part["d"].to_numpy())
+        r = got[run_id]
+        assert r.n_rows == len(d) and r.max_delay_s == pytest.approx(d[-1])
+        for q, v in ((0.5, r.median_delay_s), (0.99, r.p99_delay_s)):
+            rank = np.searchsorted(d, v, side="right") / len(d)
+            assert abs(rank - q) <= 0.01 + 1.0 / len(d)
