@@ -135,6 +135,15 @@ class FeatureEncoder:
         self.pipeline.write().overwrite().save(path)
 
 
+def fit_on_train(stage, train: DataFrame, test: DataFrame):
+    """Fit a Spark ML estimator (or pipeline) on ``train`` only and apply the
+    fitted model to both splits, after checking the splits share a schema.
+    Returns (model, transformed train, transformed test)."""
+    assert_same_schema(train, test)
+    model = stage.fit(train)
+    return model, model.transform(train), model.transform(test)
+
+
 def _all_columns_present(df: DataFrame) -> Column:
     ok = F.lit(True)
     for c in df.columns:

@@ -116,3 +116,28 @@ def test_tuning_picks_settings_from_the_candidates(spark, tiny):
         r = result[g.model_name]
         assert r.best_params[g.param_name] in g.candidates
         assert 0.0 <= r.cv_area_under_roc <= 1.0 and 0.0 <= r.test_area_under_roc <= 1.0
+
+
+def test_fit_on_train_leaves_test_out_of_the_fit(spark, tiny):
+    from pyspark.ml.feature import StringIndexer
+    train = spark.read.parquet(f"{tiny}/census_train.parquet").select("education")
+    test = spark.read.parquet(f"{tiny}/census_test.parquet").select("education")
+    model, _, scored = encoding.fit_on_train(
+        StringIndexer(inputCol="education", outputCol="i", handleInvalid="keep"), train, test)
+    train_levels = {r.education for r in train.distinct().collect() if r.education is not None}
+    assert set(model.labels) == train_levels
+    assert scored.count() == test.count()
+    with pytest.raises(ValueError):
+        encoding.fit_on_train(StringIndexer(inputCol="education", outputCol="i"), train,
+                              test.withColumnRenamed("education", "other"))
+
+
+def test_compare_accepts_other_metrics(spark, tiny):
+    from pyspark.sql import functions as F
+    from tabulark.operators import classifiers
+    train, test = jobs._train_test(jobs.prepared_census(spark, tiny))
+    models = classifiers.fit_suite(train, ["naive_bayes"])
+    accuracy = {"accuracy": lambda: (F.col("tp") + F.col("tn")) /
+                (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))}
+    rows = classifiers.score_and_compare(models, {"test": test}, accuracy).collect()
+    assert rows[0].model == "naive_bayes" and 0.0 <= rows[0].accuracy <= 1.0
