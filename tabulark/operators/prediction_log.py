@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tabulark.functions.metrics import confusion_aggregates, with_hard_areas
 
@@ -21,26 +21,22 @@ LOG_COLUMNS = ["run_id", "row_no", "label", "prediction", "probability", "scored
 RECORD_KEY = ["run_id", "row_no"]
 
 
-def _nulls_last(c: str) -> list[Column]:
-    return [F.col(c).isNull(), F.col(c)]
-
-
-def delivery_order() -> Column:
-    """Struct whose minimum is the copy to keep: earliest ingested_at, then
-    smallest prediction, then smallest label (NULLs last), then the rest."""
-    fields = (_nulls_last("ingested_at") + _nulls_last("prediction") + _nulls_last("label")
-              + _nulls_last("probability") + _nulls_last("scored_at"))
-    names = ["a", "b", "c", "d", "e", "f", "g", "h", "i", "j"]
-    return F.struct(*[f.alias(n) for f, n in zip(fields, names)])
+def delivery_order() -> list[Column]:
+    """Sort order whose first row is the copy to keep: earliest ingested_at,
+    then smallest prediction, then smallest label (NULLs last), then the rest."""
+    return [F.col(c).asc_nulls_last()
+            for c in ("ingested_at", "prediction", "label", "probability", "scored_at")]
 
 
 def earliest_deliveries(log: DataFrame) -> DataFrame:
-    """One row per (run_id, row_no): the copy described by :func:`delivery_order`."""
-    chosen = log.groupBy(*RECORD_KEY).agg(
-        F.min(F.struct(delivery_order().alias("o"),
-                       *[F.col(c) for c in LOG_COLUMNS if c not in RECORD_KEY])).alias("r"))
-    return chosen.select(*RECORD_KEY, *[F.col(f"r.{c}").alias(c)
-                                       for c in LOG_COLUMNS if c not in RECORD_KEY])
+    """One row per (run_id, row_no): the first copy in :func:`delivery_order`.
+
+    Spark plans the ``row_number() = 1`` filter as a group limit applied on
+    each task before the shuffle and again after it, so re-deliveries are
+    dropped map-side; every window partition is a single record."""
+    w = Window.partitionBy(*RECORD_KEY).orderBy(*delivery_order())
+    return (log.select(*LOG_COLUMNS).withColumn("_copy", F.row_number().over(w))
+            .where(F.col("_copy") == 1).drop("_copy"))
 
 
 def countable(log: DataFrame) -> DataFrame:
