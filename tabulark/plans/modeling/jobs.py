@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabulark.census import TARGET
 from tabulark.operators import classifiers, encoding, tuning
-from tabulark.operators.columns import factor_columns
 from tabulark.sources.tables import read_table
 
 NUMERIC_TARGET = "hours_per_week"

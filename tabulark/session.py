@@ -54,3 +54,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def use_shared_checkpoints(spark: SparkSession) -> None:
+    """Point the context's checkpoint folder (used by iterative fits to cut
+    lineage) at ``spark.checkpoint.dir`` when only the session setting is given."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+

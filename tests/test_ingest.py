@@ -7,7 +7,7 @@ import pytest
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.ingest import jobs
 from tabulark.sources import extract_lines
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", reference_sql_names("ingest"))

@@ -5,13 +5,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabulark.operators import encoding
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.modeling import jobs
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", reference_sql_names("modeling"))

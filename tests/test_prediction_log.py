@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabulark.operators import prediction_log as plog
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.prediction_log import jobs
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", reference_sql_names("prediction_log"))

@@ -6,7 +6,7 @@ import pytest
 
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.profiling import jobs
-from tests.oracle import assert_matches_sql
+from tests.sql_compare import assert_matches_sql
 
 ORDERED = {"census_wrangling_report", "capital_gain_by_education"}
 
