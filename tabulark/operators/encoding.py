@@ -1,15 +1,17 @@
 """Categorical encoding fitted on train only.
 
-``fit_levels`` learns, in one aggregation over all string columns, each
-value's index by falling frequency (ties by ascending code point). The levels
-are model-sized state: they are checked against ``max_levels`` before they
-reach the driver, then turned into a Spark ML pipeline (StringIndexerModel ->
-OneHotEncoder with the last level dropped -> VectorAssembler) that any split
-can be transformed with and that can be saved for reuse.
-
-``FeatureEncoder.prepare`` also quarantines rows that cannot be encoded: rows
-with a NULL in any column, and rows holding a string value the train levels do
-not contain. Membership tests are JVM-side set lookups, so no join is needed.
+Each string value gets an index by falling frequency on train (ties by
+ascending code point). ``fit_levels`` returns that index as a DataFrame;
+``collect_levels`` counts the same way in one aggregation over all string
+columns and brings the levels, which are model-sized state, to the driver
+after checking them against ``max_levels``. ``prepare_splits`` turns them into
+a Spark ML pipeline (StringIndexerModel -> OneHotEncoder with the last level
+dropped -> VectorAssembler) that any split can be transformed with and that
+can be saved for reuse.
+
+``prepare_splits`` also quarantines rows that cannot be encoded: rows with a
+NULL in any column, and rows holding a string value the train levels do not
+contain. Membership tests are JVM-side set lookups, so no join is needed.
 """
 
 from __future__ import annotations
@@ -130,6 +132,12 @@ class FeatureEncoder:
         return out.select(*[c for c in cleaned.columns if c == "split"],
                           label.alias("label"), F.col("features"))
 
+    def encode_new(self, df: DataFrame, chars: str = " .") -> DataFrame:
+        """Clean new rows the way train was cleaned, keep the encodable ones
+        and encode them (label, features)."""
+        cleaned = clean_strings(df, chars)
+        return self.transform(cleaned.where(self.encodable(cleaned)))
+
     def save(self, path: str) -> None:
         """Save the pipeline (levels included) for later scoring."""
         self.pipeline.write().overwrite().save(path)

@@ -132,3 +132,32 @@ def lateness_profile(log: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx(delay, 0.99, accuracy).alias("p99_delay_s"),
         F.max(delay).alias("max_delay_s"))
 
+
+def threshold_sweep(log: DataFrame, steps: int = 20) -> DataFrame:
+    """Per run and threshold t = 0, 1/steps, ..., 1: tp, fp, fn, tn when rows
+    with probability >= t are called positive (label 1.0 positive), with
+    precision (NULL when nothing is called positive), recall (NULL without
+    positives) and F1 (NULL unless both are defined and not both 0). One
+    aggregation of conditional counts per run; no window."""
+    rows = log.where(F.col("label").isNotNull() & F.col("probability").isNotNull())
+    pos = F.col("label") == 1.0
+    aggs = [F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_n")]
+    entries = []
+    for k in range(steps + 1):
+        called = F.col("probability") >= F.lit(k / steps)
+        aggs += [F.count_if(pos & called).alias(f"tp{k}"), F.count_if(~pos & called).alias(f"fp{k}")]
+        entries.append(F.struct(F.lit(k / steps).alias("threshold"), F.col(f"tp{k}").alias("tp"),
+                                F.col(f"fp{k}").alias("fp")))
+    per_run = rows.groupBy("run_id").agg(*aggs).select(
+        "run_id", "_p", "_n", F.inline(F.array(*entries)))
+    out = per_run.select(
+        "run_id", "threshold", "tp", "fp", (F.col("_p") - F.col("tp")).alias("fn"),
+        (F.col("_n") - F.col("fp")).alias("tn"))
+    precision = F.when(F.col("tp") + F.col("fp") > 0,
+                       F.col("tp") / (F.col("tp") + F.col("fp")))
+    recall = F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn")))
+    out = out.withColumns({"precision": precision, "recall": recall})
+    f1 = F.when(F.col("precision") + F.col("recall") > 0,
+                2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
+    return out.withColumn("f1", f1)
+

@@ -234,3 +234,25 @@ def census_model_tuning(spark: SparkSession, folder: str, folds: int = 3) -> Dat
     train, test = _train_test(prepared_census(spark, folder))
     grid = tuning.expand_grid(read_table(spark, folder, "param_grid"))
     return tuning.tune_models(train, test, grid, folds)
+
+
+def feature_importance_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each original census column in the random forest and the
+    boosted trees fitted on prepared train rows: the model's feature
+    importances summed over the column's position (numeric) or its one-hot
+    block (factor). Each model's importances sum to 1."""
+    prepared = prepared_census(spark, folder)
+    train, _ = _train_test(prepared)
+    enc = prepared.encoder
+    owner = list(enc.numeric)
+    for c in enc.blocks:
+        owner += [c] * enc.block_widths[c]
+    models = classifiers.fit_suite(train, ["random_forest", "boosted_trees"])
+    rows = []
+    for name, model in models.items():
+        totals = {c: 0.0 for c in enc.numeric + [c for c in enc.factors if c != enc.target]}
+        for j, v in enumerate(model.featureImportances.toArray().tolist()):
+            totals[owner[j]] += v
+        rows += [(name, c, float(v)) for c, v in totals.items()]
+    return spark.createDataFrame(rows, "model_name string, column_name string, importance double")
+

@@ -125,3 +125,9 @@ def run_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     percentile, maximum), to size streaming watermarks."""
     return plog.lateness_profile(_log(spark, folder))
 
+
+def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: precision, recall and F1 at probability thresholds 0.00, 0.05,
+    ..., 1.00, after keeping the earliest delivery."""
+    return plog.threshold_sweep(_deduplicated(spark, folder))
+

@@ -140,3 +140,16 @@ def test_compare_accepts_other_metrics(spark, tiny):
                 (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))}
     rows = classifiers.score_and_compare(models, {"test": test}, accuracy).collect()
     assert rows[0].model == "naive_bayes" and 0.0 <= rows[0].accuracy <= 1.0
+
+
+def test_feature_importances_cover_every_column_and_sum_to_one(spark, tiny):
+    rows = jobs.feature_importance_report(spark, tiny).collect()
+    by_model: dict[str, dict[str, float]] = {}
+    for r in rows:
+        by_model.setdefault(r.model_name, {})[r.column_name] = r.importance
+    assert set(by_model) == {"random_forest", "boosted_trees"}
+    train = spark.read.parquet(f"{tiny}/census_train.parquet")
+    for imp in by_model.values():
+        assert set(imp) == set(train.columns) - {"income"}
+        assert sum(imp.values()) == pytest.approx(1.0)
+        assert all(v >= 0 for v in imp.values())
