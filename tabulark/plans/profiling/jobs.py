@@ -174,25 +174,12 @@ def bernoulli_sample(spark: SparkSession, folder: str, fraction: float = 0.1,
     return train.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def weekly_hours_score(hours):
-    """ln(h) + sqrt(h) + h^2 of weekly hours, NaN-free: NULL outside ln's domain.
-    An example of a caller-supplied column function (pandas Series in and out)."""
-    import numpy as np
-    import pandas as pd
-
-    h = hours.astype("float64")
-    valid = h > 0
-    out = pd.Series(np.nan, index=h.index)
-    out[valid] = np.log(h[valid]) + np.sqrt(h[valid]) + h[valid] ** 2
-    return out.where(valid, None)
-
-
-def custom_function_column(spark: SparkSession, folder: str, fn=weekly_hours_score,
+def custom_function_column(spark: SparkSession, folder: str, fn=None,
                            input_cols: tuple[str, ...] = ("hours_per_week",),
                            name: str = "custom_value") -> DataFrame:
     """Train rows plus a column computed by a caller-supplied vectorised
-    function of ``input_cols`` (by default :func:`weekly_hours_score`)."""
-    from tabulark.functions.udfs import add_function_column
+    function of ``input_cols`` (by default ``functions.udfs.weekly_hours_score``)."""
+    from tabulark.functions.udfs import add_function_column, weekly_hours_score
     train, _ = _splits(spark, folder)
-    return add_function_column(train, name, fn, list(input_cols))
+    return add_function_column(train, name, fn or weekly_hours_score, list(input_cols))
 
