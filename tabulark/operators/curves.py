@@ -21,7 +21,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tabulark.operators.running import running_totals
+from tabulark.operators.running import rank_within_groups, running_totals
 
 
 def score_points(scored: DataFrame, group_cols: Sequence[str], score: str = "probability",
@@ -84,3 +84,35 @@ def binned_roc_area(scored: DataFrame, group_cols: Sequence[str], score: str = "
     roc = F.lit(1.0) - (F.col("a") - 0.5 * F.col("b")) / (F.col("P") * F.col("N"))
     return sums.select(*group_cols, "n_rows",
                        F.when((F.col("P") > 0) & (F.col("N") > 0), roc).alias("area_under_roc"))
+
+
+def lift_by_decile(scored: DataFrame, group_cols: Sequence[str], score: str = "probability",
+                   label: str = "label", tie_break: str = "row_no", positive: float = 1.0,
+                   parts: int = 10) -> DataFrame:
+    """Per group and tenth of its rows ranked by descending score (ties by
+    ascending ``tie_break``): rows, positives, positive rate, lift (rate over
+    the group's rate) and cumulative lift of the top tenths so far. Ranks come
+    from :func:`rank_within_groups`, so a large group is spread over tasks;
+    the cumulative step sees ``parts`` rows per group."""
+    rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
+        *group_cols, score, label, tie_break)
+    ranked = rank_within_groups(rows, group_cols,
+                                [F.col(score).desc(), F.col(tie_break).asc()], "_rank")
+    sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"),
+                                         F.count_if(F.col(label) == positive).alias("_p"))
+    part = (F.floor((F.col("_rank") - 1) * parts / F.col("_n")) + 1).cast("int")
+    per = (ranked.join(sizes, list(group_cols))
+           .groupBy(*group_cols, part.alias("decile"))
+           .agg(F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(F.col(label) == positive).alias("n_positive"),
+                F.first("_n").alias("_n"), F.first("_p").alias("_p")))
+    so_far = Window.partitionBy(*group_cols).orderBy("decile").rowsBetween(
+        Window.unboundedPreceding, 0)
+    rate = F.col("_p") / F.col("_n")
+    return per.select(
+        *group_cols, "decile", "n_rows", "n_positive",
+        (F.col("n_positive") / F.col("n_rows")).alias("positive_rate"),
+        F.when(F.col("_p") > 0, F.col("n_positive") / F.col("n_rows") / rate).alias("lift"),
+        F.when(F.col("_p") > 0, F.sum("n_positive").over(so_far) / F.sum("n_rows").over(so_far)
+               / rate).alias("cumulative_lift"))
+

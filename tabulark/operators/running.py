@@ -84,6 +84,9 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     measures = list(measures)
     outputs = list(outputs) if outputs else [f"cum_{m}" for m in measures]
     spark = df.sparkSession
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        raise RuntimeError("running_totals needs spark.sql.exchange.reuse=true: both of its "
+                           "branches must read one range-partitioned shuffle")
     if num_slices is None:
         num_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
@@ -95,7 +98,10 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
                               + [T.StructField(o, T.LongType(), False) for o in outputs])
     local = sliced.mapInPandas(_slice_running_sums(group_cols, measures, outputs), out_schema)
 
-    totals = sliced.groupBy(_PID, *group_cols).agg(
+    # Totals come from ``local``, not ``sliced``: column pruning cannot pass
+    # through the Python step, so both branches share one range exchange and
+    # see the same slices (separate exchanges would sample their own bounds).
+    totals = local.groupBy(_PID, *group_cols).agg(
         *[F.sum(F.coalesce(F.col(m).cast("bigint"), F.lit(0))).alias(f"_tot_{i}")
           for i, m in enumerate(measures)])
     earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(

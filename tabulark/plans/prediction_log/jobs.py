@@ -131,3 +131,9 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     ..., 1.00, after keeping the earliest delivery."""
     return plog.threshold_sweep(_deduplicated(spark, folder))
 
+
+def lift_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and tenth of rows ranked by probability: positive rate, lift
+    and cumulative lift, after keeping the earliest delivery."""
+    return curves.lift_by_decile(_deduplicated(spark, folder), ["run_id"])
+
