@@ -67,3 +67,13 @@ def test_log_all_columns_and_roles(spark):
     roles = {r.column_name: (r.position, r.data_type, r.role) for r in column_roles(df).collect()}
     assert roles == {"a": (1, "double", "numeric"), "b": (2, "int", "numeric"),
                      "c": (3, "string", "factor"), "d": (4, "bigint", "none")}
+
+
+def test_command_line_lists_and_runs_jobs(spark, tiny, capsys):
+    from tabulark.__main__ import available_jobs, main
+    jobs = available_jobs()
+    assert {"census_profile_report", "census_csv_ingest", "compare_models",
+            "census_model_comparison"} <= set(jobs)
+    assert "prepared_census" not in jobs
+    main(["split_value_counts", tiny])
+    assert "in_train" in capsys.readouterr().out
