@@ -103,12 +103,16 @@ def start_deduplication(spark, source: str, schema: T.StructType, output: str,
 def start_run_metrics(spark, deduplicated_table: str, schema: T.StructType, metrics_table: str,
                       checkpoint: str, trigger_once: bool = True):
     """Keep per-run metrics of the deduplicated log up to date: the streaming
-    aggregation's state is in ``checkpoint`` and after each micro-batch the
-    full metrics table (one row per run) is rewritten."""
+    aggregation's state is in ``checkpoint`` and every micro-batch writes the
+    complete metrics table (one row per run) as a new ``batch_id`` partition,
+    so readers (:func:`read_run_metrics`) never see a half-written version
+    and a replayed batch only rewrites its own partition."""
     counts = run_counts(spark.readStream.schema(schema).parquet(deduplicated_table))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with_run_areas(batch).write.mode("overwrite").parquet(metrics_table)
+        (with_run_areas(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(metrics_table))
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -116,6 +120,13 @@ def start_run_metrics(spark, deduplicated_table: str, schema: T.StructType, metr
     return writer.start()
 
 
+def read_run_metrics(spark, metrics_table: str) -> DataFrame:
+    """The latest complete version of the run metrics table."""
+    versions = spark.read.parquet(metrics_table)
+    latest = versions.select(F.max("batch_id")).scalar()
+    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+
+
 def start_hourly_metrics(spark, source: str, schema: T.StructType, output: str,
                          checkpoint: str, lateness: str = "2 hours", trigger_once: bool = True):
     """Append closed hours of per-run metrics to the Parquet table ``output``."""
