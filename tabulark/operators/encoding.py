@@ -124,13 +124,15 @@ class FeatureEncoder:
             ok = ok & F.col(c).isin(self.levels[c])
         return ok
 
-    def transform(self, cleaned: DataFrame) -> DataFrame:
-        """Encode cleaned rows that pass :meth:`encodable` (others raise)."""
+    def transform(self, cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Encode cleaned rows that pass :meth:`encodable` (others raise);
+        ``keep`` names cleaned columns to carry along after the features."""
         out = self.pipeline.transform(cleaned)
         label = (F.col(f"{self.target}__idx") if self.target_is_factor
                  else F.col(self.target).cast("double"))
         return out.select(*[c for c in cleaned.columns if c == "split"],
-                          label.alias("label"), F.col("features"))
+                          label.alias("label"), F.col("features"),
+                          *[F.col(c).alias(f"kept_{c}") for c in keep])
 
     def encode_new(self, df: DataFrame, chars: str = " .") -> DataFrame:
         """Clean new rows the way train was cleaned, keep the encodable ones
@@ -160,7 +162,8 @@ def _all_columns_present(df: DataFrame) -> Column:
 
 
 def prepare_splits(train: DataFrame, test: DataFrame, target: str,
-                   chars: str = " .", max_levels: int = DEFAULT_MAX_LEVELS) -> PreparedSplits:
+                   chars: str = " .", max_levels: int = DEFAULT_MAX_LEVELS,
+                   keep: Sequence[str] = ()) -> PreparedSplits:
     """Clean, quarantine, fit encoders on kept train rows and encode both splits.
 
     Factors are the string columns and numerics the int and double columns.
@@ -168,6 +171,7 @@ def prepare_splits(train: DataFrame, test: DataFrame, target: str,
     a numeric target is the label unchanged and leaves the features. Features
     are the numerics other than the target in schema order, then one one-hot
     block of width k-1 per other factor with k >= 2 levels, in schema order.
+    Columns named in ``keep`` ride along (cleaned) as ``kept_<name>``.
     """
     assert_same_schema(train, test)
     train_c, test_c = clean_strings(train, chars), clean_strings(test, chars)
@@ -200,7 +204,7 @@ def prepare_splits(train: DataFrame, test: DataFrame, target: str,
     ok = encoder.encodable(train_c)
     reason = (F.when(~_all_columns_present(train_c), F.lit("null_value"))
               .otherwise(F.lit("unseen_value")))
-    rows = encoder.transform(train_t.where(ok).unionByName(test_t.where(ok)))
+    rows = encoder.transform(train_t.where(ok).unionByName(test_t.where(ok)), keep)
     quarantine = (train_t.where(~ok).unionByName(test_t.where(~ok))
                   .withColumn("reason", reason))
     return PreparedSplits(rows, quarantine, encoder)

@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabulark.census import TARGET
+from tabulark.functions.metrics import confusion_aggregates, with_hard_areas
 from tabulark.operators import classifiers, encoding, tuning
 from tabulark.sources.tables import read_table
 
@@ -33,11 +34,11 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
     return df.sparkSession.read.parquet(path)
 
 
-def prepared_census(spark: SparkSession, folder: str,
-                    target: str = TARGET) -> encoding.PreparedSplits:
+def prepared_census(spark: SparkSession, folder: str, target: str = TARGET,
+                    keep: tuple[str, ...] = ()) -> encoding.PreparedSplits:
     """Census train and test cleaned, quarantined and encoded for ``target``."""
     train, test = _splits(spark, folder)
-    return encoding.prepare_splits(train, test, target)
+    return encoding.prepare_splits(train, test, target, keep=keep)
 
 
 def census_feature_preparation(spark: SparkSession, folder: str,
@@ -256,3 +257,25 @@ def feature_importance_report(spark: SparkSession, folder: str) -> DataFrame:
         rows += [(name, c, float(v)) for c, v in totals.items()]
     return spark.createDataFrame(rows, "model_name string, column_name string, importance double")
 
+
+def segment_metrics(spark: SparkSession, folder: str, segment: str = "sex",
+                    model_name: str = "logistic_regression") -> DataFrame:
+    """Hard-prediction areas of one classifier, fitted once on prepared train
+    rows, per dataset and cleaned value of the factor ``segment``: does the
+    model work as well for every group?"""
+    prepared = prepared_census(spark, folder, keep=(segment,))
+    rows = encoding.spread_for_fitting(prepared.rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = classifiers.fit_suite(rows.where(F.col("split") == "train"),
+                                      [model_name])[model_name]
+        scored = model.transform(rows).select(
+            F.col("split").alias("dataset"), F.col(f"kept_{segment}").alias("segment_value"),
+            "label", "prediction")
+        counts = scored.groupBy("dataset", "segment_value").agg(
+            F.count(F.lit(1)).alias("n_rows"), *confusion_aggregates())
+        result = with_hard_areas(counts).select(
+            "dataset", "segment_value", "n_rows", "area_under_roc", "area_under_pr")
+        return spark.createDataFrame(result.collect(), result.schema)
+    finally:
+        rows.unpersist()
+

@@ -153,3 +153,13 @@ def test_feature_importances_cover_every_column_and_sum_to_one(spark, tiny):
         assert set(imp) == set(train.columns) - {"income"}
         assert sum(imp.values()) == pytest.approx(1.0)
         assert all(v >= 0 for v in imp.values())
+
+
+def test_segment_metrics_partition_the_prepared_rows(spark, tiny):
+    rows = jobs.segment_metrics(spark, tiny).collect()
+    prepared = jobs.prepared_census(spark, tiny).rows
+    for dataset in ("train", "test"):
+        got = sum(r.n_rows for r in rows if r.dataset == dataset)
+        assert got == prepared.where(f"split = '{dataset}'").count()
+    assert {r.segment_value for r in rows} <= {"Male", "Female"}
+    assert all(0.0 <= r.area_under_roc <= 1.0 for r in rows)
