@@ -24,13 +24,35 @@ TUNED_SETTINGS = {
 }
 
 
+def sized_settings(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
+                   total_cores: int | None = None) -> dict[str, str]:
+    """Partition sizing for an input of ``input_bytes``: file splits and the
+    adaptive target of ``partition_bytes`` each, and a starting shuffle
+    partition count of input / partition size (at least two waves of
+    ``total_cores`` tasks), which adaptive execution then coalesces. At
+    100 TB and 256 MB that is about 400,000 partitions of a size every
+    executor can sort and aggregate without heavy spilling."""
+    partitions = max(1, -(-input_bytes // partition_bytes))
+    if total_cores:
+        partitions = max(partitions, 2 * total_cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tabulark",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs are tuned for."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs are tuned for;
+    with ``input_bytes`` the partition counts are sized for that volume."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**TUNED_SETTINGS, **(extra or {})}.items():
+    sizing = sized_settings(input_bytes) if input_bytes else {}
+    for key, value in {**TUNED_SETTINGS, **sizing, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

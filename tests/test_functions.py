@@ -77,3 +77,11 @@ def test_command_line_lists_and_runs_jobs(spark, tiny, capsys):
     assert "prepared_census" not in jobs
     main(["split_value_counts", tiny])
     assert "in_train" in capsys.readouterr().out
+
+
+def test_sized_settings_scale_with_the_input():
+    from tabulark.session import sized_settings
+    big = sized_settings(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
+    small = sized_settings(1024, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
