@@ -102,9 +102,15 @@ def score_stats_by_label(log: DataFrame) -> DataFrame:
         F.stddev_samp("probability").alias("stddev_probability"))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The start of the UTC hour holding ``ts``, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600)
+
+
 def hourly_metrics(log: DataFrame, time_col: str = "scored_at") -> DataFrame:
     """Confusion counts and hard areas per run and hour of ``time_col`` (UTC)."""
-    hour = F.date_trunc("hour", F.col(time_col)).alias("hour")
+    hour = utc_hour(time_col).alias("hour")
     return hard_metrics(log, ["run_id", hour]).select(
         "run_id", "hour", "tp", "fp", "fn", "tn", "area_under_roc", "area_under_pr")
 

@@ -82,3 +82,15 @@ def test_lateness_profile_against_exact_quantiles(spark, request, which):
         for q, v in ((0.5, r.median_delay_s), (0.99, r.p99_delay_s)):
             rank = np.searchsorted(d, v, side="right") / len(d)
             assert abs(rank - q) <= 0.01 + 1.0 / len(d)
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark, tiny):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = {(r.run_id, r.hour, r.tp) for r in jobs.hourly_run_metrics(spark, tiny).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    utc = {(r.run_id, r.hour, r.tp) for r in jobs.hourly_run_metrics(spark, tiny).collect()}
+    assert len(shifted) == len(utc)
+    assert {(a, c) for a, _, c in shifted} == {(a, c) for a, _, c in utc}
