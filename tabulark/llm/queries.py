@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulark.llm import benchmark_overlap, exact_copies, packing
+from tabulark.llm import (benchmark_overlap, exact_copies, leaked_secrets, packing,
+                          personal_data)
 from tabulark.sources.tables import read_table
 
 
@@ -32,3 +33,13 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The surviving document of every group of equal texts."""
     return exact_copies.mark_copies(read_table(spark, folder, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaked credentials in every document."""
+    return leaked_secrets.find_secrets(read_table(spark, folder, "documents"))
