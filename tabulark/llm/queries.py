@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulark.llm import (benchmark_overlap, exact_copies, leaked_secrets, packing,
-                          personal_data)
+from tabulark.llm import (benchmark_overlap, exact_copies, leaked_secrets, near_copies,
+                          packing, personal_data)
 from tabulark.sources.tables import read_table
 
 
@@ -43,3 +43,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Leaked credentials in every document."""
     return leaked_secrets.find_secrets(read_table(spark, folder, "documents"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies of every document."""
+    return near_copies.near_copy_classes(read_table(spark, folder, "documents"))
