@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulark.llm import (benchmark_overlap, exact_copies, leaked_secrets, near_copies,
-                          packing, personal_data)
+from tabulark.llm import (benchmark_overlap, exact_copies, languages, leaked_secrets,
+                          near_copies, packing, personal_data, quality, toxicity)
 from tabulark.sources.tables import read_table
 
 
@@ -48,3 +48,20 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies of every document."""
     return near_copies.near_copy_classes(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document."""
+    return languages.identify_languages(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document."""
+    return quality.score_quality(read_table(spark, folder, "documents"),
+                                 read_table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, with evidence."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"),
+                                   read_table(spark, folder, "labels"))

@@ -44,3 +44,17 @@ def filter_rows(docs: DataFrame, text_column: str,
             yield batch.filter(pa.array(list(keep(texts)), pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column,
+                   most: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``most`` labelled documents.
+
+    ``usable`` selects rows of ``labels``. The sample is the same on every run:
+    the rows whose ids hash lowest. Its bound makes it safe to broadcast, so
+    the texts are only scanned."""
+    chosen = (labels.where(usable & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+              .select("doc_id", F.col(label).cast("int").alias("label")).distinct()
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most))
+    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+            .join(F.broadcast(chosen), "doc_id"))
