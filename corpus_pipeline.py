@@ -11,17 +11,27 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabulark.llm import benchmark_overlap, exact_copies, packing
+from tabulark.llm import benchmark_overlap, exact_copies, near_copies, packing, toxicity
 from tabulark.llm.queries import tokenizer_json
 from tabulark.session import new_work_dir
 from tabulark.sources.tables import read_table
 
 
+def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that their nearest labelled examples do not mark as toxic."""
+    return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
+
+
 def unique_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     return exact_copies.drop_copies(docs)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near copies."""
+    return near_copies.drop_near_copies(docs)
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages do not spoil."""
     return benchmark_overlap.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
@@ -33,7 +43,9 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("toxicity", without_toxic),
     ("exact_dedup", unique_texts),
+    ("near_copies", without_near_copies),
     ("benchmark_decontamination", without_benchmark),
     ("packing", packed),
 ]
