@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tabulark.llm import (benchmark_overlap, exact_copies, languages, leaked_secrets,
-                          near_copies, packing, personal_data, quality, toxicity)
+                          near_copies, packing, page_text, personal_data, quality, toxicity)
 from tabulark.sources.tables import read_table
 
 
@@ -65,3 +65,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, with evidence."""
     return toxicity.score_toxicity(read_table(spark, folder, "documents"),
                                    read_table(spark, folder, "labels"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(read_table(spark, folder, "pages"))
