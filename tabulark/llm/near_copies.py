@@ -230,4 +230,4 @@ def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: st
     columns kept. Rows with a null id stay."""
     dropped = (near_copy_classes(docs, id_column, text_column, similarity)
                .where("class_id <> doc_id").select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(dropped, F.col(id_column) == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs[id_column] == dropped["dropped_id"], "left_anti")
