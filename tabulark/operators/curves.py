@@ -59,7 +59,7 @@ def ranking_areas(scored: DataFrame, group_cols: Sequence[str], score: str = "pr
     both classes occur) and trapezoidal precision-recall area (NULL without
     positives), ranking rows by ``score``."""
     points = score_points(scored, group_cols, score, label, positive)
-    return _areas(points, group_cols, [F.col(score).desc()])
+    return _areas(points, group_cols, [-F.col(score)])
 
 
 def binned_roc_area(scored: DataFrame, group_cols: Sequence[str], score: str = "probability",
@@ -97,7 +97,7 @@ def lift_by_decile(scored: DataFrame, group_cols: Sequence[str], score: str = "p
     rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull()).select(
         *group_cols, score, label, tie_break)
     ranked = rank_within_groups(rows, group_cols,
-                                [F.col(score).desc(), F.col(tie_break).asc()], "_rank")
+                                [-F.col(score), F.col(tie_break)], "_rank")
     sizes = rows.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"),
                                          F.count_if(F.col(label) == positive).alias("_p"))
     part = (F.floor((F.col("_rank") - 1) * parts / F.col("_n")) + 1).cast("int")

@@ -81,8 +81,8 @@ def level_drift(train: DataFrame, test: DataFrame,
     counts = _level_counts(train, test, columns)
     n_train = train.select(F.count(F.lit(1))).scalar()
     n_test = test.select(F.count(F.lit(1))).scalar()
-    share_train = F.coalesce(F.col("n_train") / n_train, F.lit(0.0))
-    share_test = F.coalesce(F.col("n_test") / n_test, F.lit(0.0))
+    share_train = F.coalesce(F.try_divide("n_train", n_train), F.lit(0.0))
+    share_test = F.coalesce(F.try_divide("n_test", n_test), F.lit(0.0))
     return counts.select("column_name", "value",
                          share_train.alias("share_train"), share_test.alias("share_test"),
                          (share_test - share_train).alias("diff"))
@@ -131,7 +131,7 @@ def class_balance(train: DataFrame, test: DataFrame, target: str,
     counts = (both.withColumn(target, strip_chars(F.col(target), chars))
               .groupBy("split", target).agg(F.count(F.lit(1)).alias("n")))
     train_levels = counts.where((F.col("split") == TRAIN) & F.col(target).isNotNull())
-    labels = rank_within_groups(train_levels, [], [F.col("n").desc(), F.col(target).asc()],
+    labels = rank_within_groups(train_levels, [], [-F.col("n"), F.col(target)],
                                 "_rank").select(
         F.col(target).alias("_level"), (F.col("_rank") - 1).cast("double").alias("label"))
     return (counts.join(labels, counts[target] == labels["_level"], "left")
@@ -156,9 +156,13 @@ def numeric_comparison(train: DataFrame, test: DataFrame,
                         F.col(f"{s}{i}").alias("v"))
                for i, c in enumerate(columns) for s in SUMMARIES]
     long = wide.select("split", F.inline(F.array(*entries)))
+    # An empty split has no row to aggregate, but its counts are 0.
+    absent = F.when(F.col("summary") == "count", 0.0)
     return (long.groupBy("column_name", "summary")
             .agg(F.max(F.when(F.col("split") == TRAIN, F.col("v"))).alias("train"),
-                 F.max(F.when(F.col("split") == TEST, F.col("v"))).alias("test")))
+                 F.max(F.when(F.col("split") == TEST, F.col("v"))).alias("test"))
+            .select("column_name", "summary", F.coalesce("train", absent).alias("train"),
+                    F.coalesce("test", absent).alias("test")))
 
 
 def profile_report(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -3,137 +3,68 @@ to one task.
 
 ``Window.partitionBy(g).orderBy(o)`` places every row of a group in a single
 task, so one large group (a column with millions of levels, a scoring run with
-a third of the log) becomes one straggler. Here the rows are instead
-range-partitioned on (group, order) so every task gets a similar slice of the
-sorted data, each task computes running sums over its own slice, and a small
-table of per-partition group totals supplies the offset contributed by earlier
-slices. The result is the same as the window's running sum.
+a third of the log) becomes one straggler. Here a small sample of the rows cuts
+each group into ranges of the order; a window runs within (group, range), and
+the totals of a group's earlier ranges are added. Groups too small to be
+sampled are one range. Everything is a built-in expression, and the result
+equals the window's running sum.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-# Ship this module's worker functions by value, so executors need not have the
-# package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_PID = "_slice_id"
-
-
-def _null_safe_equal_rows(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-    same = (a.to_numpy(dtype=object) == b.to_numpy(dtype=object))
-    both_null = a.isna().to_numpy() & b.isna().to_numpy()
-    return (same | both_null).all(axis=1)
-
-
-def _slice_running_sums(group_cols: list[str], measures: list[str], outputs: list[str]):
-    """A mapInPandas function: running sums over one sorted partition."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry_key: pd.DataFrame | None = None
-        carry_sum = np.zeros(len(measures), dtype=np.int64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            values = pdf[measures].fillna(0).to_numpy(dtype=np.int64)
-            keys = pdf[group_cols].reset_index(drop=True)
-            if group_cols:
-                prev = keys.shift(1)
-                new_segment = ~_null_safe_equal_rows(keys, prev)
-                if carry_key is not None:
-                    new_segment[0] = not _null_safe_equal_rows(keys.iloc[[0]], carry_key)[0]
-                else:
-                    new_segment[0] = True
-            else:
-                new_segment = np.zeros(len(pdf), dtype=bool)
-                new_segment[0] = carry_key is None
-            segment = np.cumsum(new_segment)
-            sums = pd.DataFrame(values).groupby(segment).cumsum().to_numpy(dtype=np.int64)
-            if not new_segment[0]:
-                first = segment == segment[0]
-                sums[first] += carry_sum
-            out = pdf.copy()
-            for i, name in enumerate(outputs):
-                out[name] = sums[:, i]
-            carry_key = keys.iloc[[-1]].reset_index(drop=True)
-            carry_sum = sums[-1].copy()
-            yield out
-
-    return run
+RANGES = 64
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                    measures: Sequence[str], outputs: Sequence[str] | None = None,
-                   num_slices: int | None = None) -> DataFrame:
+                   ranges: int = RANGES) -> DataFrame:
     """Add, for each row, the inclusive running sum of each integer measure
-    within its group, following ``order``.
+    within its group, by ascending ``order`` (negate a number to count down).
 
     ``order`` must be a total order within a group (ties would make the sums
-    depend on arrival order). NULL measures count as 0. The output keeps all
-    input columns plus one bigint column per measure (named ``cum_<measure>``
-    unless ``outputs`` is given).
+    depend on arrival order); its NULLs come first. NULL measures count as 0.
+    The output keeps all input columns plus one bigint column per measure
+    (named ``cum_<measure>`` unless ``outputs`` is given). At most ``ranges``
+    cuts are made over all groups together, in proportion to their rows, so
+    both broadcast tables are that small whatever the data size.
     """
-    group_cols = list(group_cols)
-    measures = list(measures)
     outputs = list(outputs) if outputs else [f"cum_{m}" for m in measures]
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        raise RuntimeError("running_totals needs spark.sql.exchange.reuse=true: both of its "
-                           "branches must read one range-partitioned shuffle")
-    if num_slices is None:
-        num_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_keys = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
-    sliced = (df.repartitionByRange(num_slices, *sort_keys)
-              .sortWithinPartitions(*sort_keys)
-              .withColumn(_PID, F.spark_partition_id()))
-
-    out_schema = T.StructType(sliced.schema.fields
-                              + [T.StructField(o, T.LongType(), False) for o in outputs])
-    local = sliced.mapInPandas(_slice_running_sums(group_cols, measures, outputs), out_schema)
-
-    # Totals come from ``local``, not ``sliced``: column pruning cannot pass
-    # through the Python step, so both branches share one range exchange and
-    # see the same slices (separate exchanges would sample their own bounds).
-    totals = local.groupBy(_PID, *group_cols).agg(
-        *[F.sum(F.coalesce(F.col(m).cast("bigint"), F.lit(0))).alias(f"_tot_{i}")
-          for i, m in enumerate(measures)])
-    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col(_PID).alias("_o_pid"),
-        *[F.col(g).alias(f"_o_{g}") for g in group_cols],
-        *[F.coalesce(F.sum(f"_tot_{i}").over(earlier), F.lit(0)).alias(f"_off_{i}")
-          for i in range(len(measures))])
-    # Only a group continuing from an earlier slice needs an offset, and only
-    # the first group of a slice can do that: at most one row per slice, so
-    # broadcasting this table is safe whatever the data size.
-    nonzero = None
-    for i in range(len(measures)):
-        cond_i = F.col(f"_off_{i}") != 0
-        nonzero = cond_i if nonzero is None else (nonzero | cond_i)
-    offsets = F.broadcast(offsets.where(nonzero))
-
-    cond = F.col(_PID) == F.col("_o_pid")
-    for g in group_cols:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
-    joined = local.join(offsets, cond, "left")
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        *[(F.col(o) + F.coalesce(F.col(f"_off_{i}"), F.lit(0))).alias(o)
-          for i, o in enumerate(outputs)])
+    keyed = df.withColumns({
+        "_group": F.struct(*([F.col(g).alias(f"g{i}") for i, g in enumerate(group_cols)]
+                             or [F.lit(0).alias("g0")])),
+        "_at": F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])})
+    cuts = (keyed.select("_group", "_at").orderBy(F.xxhash64("_group", "_at")).limit(ranges)
+            .groupBy(F.col("_group").alias("_cut_group"))
+            .agg(F.collect_list("_at").alias("_cuts")))
+    passed = F.size(F.filter("_cuts", lambda cut: cut < F.col("_at")))
+    ranged = (keyed.join(F.broadcast(cuts), F.col("_group").eqNullSafe(F.col("_cut_group")), "left")
+              .withColumn("_range", F.when(F.col("_cuts").isNull(), 0).otherwise(passed))
+              .drop("_cut_group", "_cuts"))
+
+    amounts = [F.coalesce(F.col(m).cast("bigint"), F.lit(0).cast("bigint")) for m in measures]
+    earlier = (Window.partitionBy("_group").orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = (ranged.groupBy("_group", "_range")
+               .agg(*[F.sum(a).alias(f"_total{i}") for i, a in enumerate(amounts)])
+               .select(F.col("_group").alias("_offset_group"), F.col("_range").alias("_offset_range"),
+                       *[F.sum(f"_total{i}").over(earlier).alias(f"_offset{i}")
+                         for i in range(len(amounts))])
+               .where("_offset_range > 0"))
+    within = (Window.partitionBy("_group", "_range").orderBy("_at")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (ranged.withColumns({f"_sum{i}": F.sum(a).over(within) for i, a in enumerate(amounts)})
+            .join(F.broadcast(offsets), F.col("_group").eqNullSafe(F.col("_offset_group"))
+                  & (F.col("_range") == F.col("_offset_range")), "left")
+            .select(*df.columns, *[(F.col(f"_sum{i}") + F.coalesce(f"_offset{i}", F.lit(0))).alias(o)
+                                   for i, o in enumerate(outputs)]))
 
 
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                        name: str = "rank") -> DataFrame:
-    """row_number() within each group in ``order`` (a total order), as int,
-    computed with :func:`running_totals`."""
-    ones = df.withColumn("_one", F.lit(1))
-    ranked = running_totals(ones, group_cols, order, ["_one"], [name])
-    return ranked.withColumn(name, F.col(name).cast("int")).drop("_one")
+    """row_number() within each group by ascending ``order`` (a total order),
+    as bigint, computed with :func:`running_totals`."""
+    return running_totals(df.withColumn("_one", F.lit(1)), group_cols, order, ["_one"], [name]).drop("_one")

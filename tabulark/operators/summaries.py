@@ -35,8 +35,8 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     counts = (long_values(df.select(*columns), columns)
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     ranked = rank_within_groups(
-        counts, ["column_name"], [F.col("n").desc(), F.col("value").asc_nulls_first()], "rank")
-    return ranked.select("column_name", "value", "n", "rank")
+        counts, ["column_name"], [-F.col("n"), F.col("value")], "rank")
+    return ranked.select("column_name", "value", "n", F.col("rank").cast("int"))
 
 
 def describe_columns(df: DataFrame) -> DataFrame:

@@ -169,9 +169,11 @@ def sql_projection_view(spark: SparkSession, folder: str) -> DataFrame:
 def bernoulli_sample(spark: SparkSession, folder: str, fraction: float = 0.1,
                      seed: int = 42) -> DataFrame:
     """Each train row kept independently with probability ``fraction``; the same
-    seed over the same input gives the same rows."""
+    seed over the same files gives the same rows, however they are partitioned:
+    a row's hash with the seed decides, and its place in its file names it."""
     train, _ = _splits(spark, folder)
-    return train.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return train.where(F.pmod(place, F.lit(1_000_000_007)) < fraction * 1_000_000_007)
 
 
 def custom_function_column(spark: SparkSession, folder: str, fn=None,

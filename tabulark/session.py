@@ -9,6 +9,8 @@ progress write there, never to a machine-local folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,12 +62,13 @@ def build_session(master: str | None = None, app_name: str = "tabulark",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder, read from the session.
 
-    Raises when neither ``spark.checkpoint.dir`` nor the context's checkpoint
-    folder is set: results that must survive lost executors need a shared
-    filesystem, and a guess would land on one machine's local disk.
+    A session on a single machine gets a temporary folder if it names none. On
+    a cluster that raises: results that must survive lost executors need a
+    shared filesystem, and a guess would land on one machine's local disk.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tabulark-"))
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
@@ -79,9 +82,7 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def use_shared_checkpoints(spark: SparkSession) -> None:
-    """Point the context's checkpoint folder (used by iterative fits to cut
-    lineage) at ``spark.checkpoint.dir`` when only the session setting is given."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-
+    """Point the context's checkpoint folder (used by iterative jobs to cut
+    lineage) at :func:`shared_dir`."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))

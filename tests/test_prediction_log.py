@@ -84,13 +84,16 @@ def test_lateness_profile_against_exact_quantiles(spark, request, which):
             assert abs(rank - q) <= 0.01 + 1.0 / len(d)
 
 
+def _hours(metrics) -> set:
+    """(run, seconds since 1970 of the hour, true positives)."""
+    return {tuple(r) for r in metrics.select("run_id", F.col("hour").cast("timestamp").cast("long"), "tp").collect()}
+
+
 def test_hours_do_not_depend_on_the_session_time_zone(spark, tiny):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
-        shifted = {(r.run_id, r.hour, r.tp) for r in jobs.hourly_run_metrics(spark, tiny).collect()}
+        shifted = _hours(jobs.hourly_run_metrics(spark, tiny))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    utc = {(r.run_id, r.hour, r.tp) for r in jobs.hourly_run_metrics(spark, tiny).collect()}
-    assert len(shifted) == len(utc)
-    assert {(a, c) for a, _, c in shifted} == {(a, c) for a, _, c in utc}
+    assert shifted == _hours(jobs.hourly_run_metrics(spark, tiny))

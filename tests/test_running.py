@@ -11,14 +11,14 @@ from tabulark.operators.curves import ranking_areas
 from tabulark.operators.running import rank_within_groups, running_totals
 
 
-@pytest.mark.parametrize("seed,slices", [(1, 3), (2, 8), (3, 17)])
-def test_running_totals_match_the_window(spark, seed, slices):
+@pytest.mark.parametrize("seed,ranges", [(1, 3), (2, 8), (3, 64)])
+def test_running_totals_match_the_window(spark, seed, ranges):
     rng = random.Random(seed)
     rows = [(rng.choice(["a", "b", None]), rng.randint(0, 400), rng.randint(0, 3))
             for _ in range(3000)]
     df = (spark.createDataFrame(rows, "g string, k int, m int")
           .groupBy("g", "k").agg(F.sum("m").cast("bigint").alias("m")))
-    got = running_totals(df, ["g"], [F.col("k").desc()], ["m"], num_slices=slices)
+    got = running_totals(df, ["g"], [-F.col("k")], ["m"], ranges=ranges)
     w = Window.partitionBy("g").orderBy(F.col("k").desc()).rowsBetween(
         Window.unboundedPreceding, 0)
     expected = df.withColumn("cum_m", F.sum("m").over(w))
@@ -28,10 +28,21 @@ def test_running_totals_match_the_window(spark, seed, slices):
 
 def test_rank_without_groups_is_a_global_row_number(spark):
     df = spark.range(500).withColumn("v", (F.col("id") * 7919) % 500)
-    ranked = rank_within_groups(df, [], [F.col("v").asc()], "r")
+    ranked = rank_within_groups(df, [], [F.col("v")], "r")
     assert sorted((r.v, r.r) for r in ranked.collect()) == [(i, i + 1) for i in range(500)]
 
 
+def test_large_ids_stay_separate_and_one_large_group_is_cut(spark):
+    big = 2 ** 53 + 1
+    df = spark.range(4000).select(
+        F.when(F.col("id") % 10 > 0, big).otherwise(big + 1).alias("g"), F.col("id").alias("k"))
+    ranked = rank_within_groups(df, ["g"], [F.col("k")], "r")
+    assert ranked.schema["r"].dataType.simpleString() == "bigint"
+    assert {r.g: r.n for r in ranked.groupBy("g").agg(F.max("r").alias("n")).collect()} == {big: 3600, big + 1: 400}
+    plan = ranked._jdf.queryExecution().toString()
+    assert "Python" not in plan and "InPandas" not in plan and "_range" in plan
+
+
 def test_ranking_areas_match_pairwise_counting(spark):
     rng = random.Random(7)
     # Made-up scores with many ties.
