@@ -1,35 +1,32 @@
 """Categorical encoding fitted on train only.
 
 Each string value gets an index by falling frequency on train (ties by
-ascending code point). ``fit_levels`` returns that index as a DataFrame;
-``collect_levels`` counts the same way in one aggregation over all string
-columns and brings the levels, which are model-sized state, to the driver
-after checking them against ``max_levels``. ``prepare_splits`` turns them into
-a Spark ML pipeline (StringIndexerModel -> OneHotEncoder with the last level
-dropped -> VectorAssembler) that any split can be transformed with and that
-can be saved for reuse.
+ascending code point). The levels stay a distributed table however many there
+are: ``fit_levels`` returns it, ``prepare_splits`` writes it to the shared
+folder, and indexes are attached by joins whose kind Spark chooses from the
+table's size. Only the number of levels per column reaches the driver; the
+one-hot encoder and the assembler need no more.
 
 ``prepare_splits`` also quarantines rows that cannot be encoded: rows with a
 NULL in any column, and rows holding a string value the train levels do not
-contain. Membership tests are JVM-side set lookups, so no join is needed.
+contain.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tabulark.operators.columns import factor_columns, numeric_columns
 from tabulark.operators.profiles import assert_same_schema, clean_strings
 from tabulark.operators.running import rank_within_groups
 from tabulark.operators.summaries import long_values
-
-DEFAULT_MAX_LEVELS = 10_000
+from tabulark.session import new_work_dir
 
 
 def fit_levels(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -41,39 +38,32 @@ def fit_levels(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
               .where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     ranked = rank_within_groups(counts, ["column_name"],
-                                [F.col("n").desc(), F.col("value").asc()], "_rank")
+                                [-F.col("n"), F.col("value")], "_rank")
     return ranked.select("column_name", "value", "n",
                          (F.col("_rank") - 1).cast("double").alias("level_index"))
 
 
-def collect_levels(df: DataFrame, columns: Sequence[str],
-                   max_levels: int = DEFAULT_MAX_LEVELS) -> dict[str, list[str]]:
-    """Fit the levels of ``columns`` over ``df`` and bring them to the driver,
-    each column's values in index order (falling count, ties by ascending code
-    point).
+def write_levels(levels: DataFrame, path: str) -> DataFrame:
+    """Write a level table by column, so that each column's part has a known
+    size when it is joined, and return the written table."""
+    levels.write.partitionBy("column_name").parquet(path)
+    return levels.sparkSession.read.schema(levels.schema).parquet(path)
 
-    Counting is one distributed aggregation; at most ``max_levels`` values per
-    column (plus one row, to detect an overflow) ever reach the driver, so a
-    column with too many values fails instead of flooding it.
-    """
-    columns = list(columns)
-    counts = (long_values(df.select(*columns), columns)
-              .where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    # At most max_levels values per column may come back; one more row than
-    # that in total already proves a column has too many.
-    cap = max_levels * len(columns)
-    rows = counts.limit(cap + 1).collect()
-    out: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-    for r in rows:
-        out[r.column_name].append((r.n, r.value))
-    if len(rows) > cap:
-        raise ValueError(f"more than {max_levels} levels in some of {columns}")
-    too_many = [c for c, v in out.items() if len(v) > max_levels]
-    if too_many:
-        raise ValueError(f"more than {max_levels} levels to encode in {too_many}")
-    return {c: [v for _, v in sorted(vals, key=lambda t: (-t[0], t[1]))]
-            for c, vals in out.items()}
+
+def level_counts(levels: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Number of levels per column, 0 for a column without any."""
+    known = {r.column_name: r["count"] for r in levels.groupBy("column_name").count().collect()}
+    return {c: known.get(c, 0) for c in columns}
+
+
+def attach_indexes(df: DataFrame, levels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with ``<column>__idx`` per column: the value's level index, NULL
+    for NULL and for values that are no level."""
+    for c in columns:
+        own = levels.where(F.col("column_name") == c).select(
+            F.col("value").alias("_level"), F.col("level_index").alias(f"{c}__idx"))
+        df = df.join(own, df[f"`{c}`"] == own["_level"], "left").drop("_level")
+    return df
 
 
 def spread_for_fitting(df: DataFrame) -> DataFrame:
@@ -102,47 +92,72 @@ class PreparedSplits:
 
 @dataclass
 class FeatureEncoder:
-    """Fitted encoding: levels per string column and the Spark ML pipeline
-    that turns a cleaned split into (label, features)."""
+    """Fitted encoding: the level table with its counts per string column, and
+    the Spark ML pipeline from indexes and numbers to features."""
     target: str
     target_is_factor: bool
     numeric: list[str]
     factors: list[str]
-    levels: dict[str, list[str]]
+    levels: DataFrame
+    n_levels: dict[str, int]
     pipeline: PipelineModel
-    blocks: list[str] = field(default_factory=list)
+
+    @property
+    def blocks(self) -> list[str]:
+        """Factors with a one-hot block, in feature order."""
+        return one_hot_factors(self.factors, self.n_levels, self.target)
 
     @property
     def block_widths(self) -> dict[str, int]:
-        return {c: max(len(self.levels[c]) - 1, 0) for c in self.factors
-                if not (self.target_is_factor and c == self.target)}
+        return {c: max(self.n_levels[c] - 1, 0) for c in self.factors if c != self.target}
 
-    def encodable(self, df: DataFrame) -> Column:
-        """True for rows of ``df`` with no NULL and only known string values."""
-        ok = _all_columns_present(df)
+    def indexed(self, cleaned: DataFrame) -> DataFrame:
+        """Cleaned rows with level indexes and ``_ok``: no NULL in any column
+        and only known string values."""
+        rows = attach_indexes(cleaned, self.levels, self.factors)
+        ok = _all_columns_present(cleaned)
         for c in self.factors:
-            ok = ok & F.col(c).isin(self.levels[c])
-        return ok
-
-    def transform(self, cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Encode cleaned rows that pass :meth:`encodable` (others raise);
-        ``keep`` names cleaned columns to carry along after the features."""
-        out = self.pipeline.transform(cleaned)
-        label = (F.col(f"{self.target}__idx") if self.target_is_factor
-                 else F.col(self.target).cast("double"))
-        return out.select(*[c for c in cleaned.columns if c == "split"],
-                          label.alias("label"), F.col("features"),
+            ok = ok & F.col(f"{c}__idx").isNotNull()
+        return rows.withColumn("_ok", ok)
+
+    def transform(self, indexed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Encode the good rows of :meth:`indexed`; ``keep`` names cleaned
+        columns to carry along after the features. Without the target column
+        there is no label."""
+        out = self.pipeline.transform(indexed.where("_ok"))
+        label = F.col(f"{self.target}__idx" if self.target_is_factor else self.target)
+        return out.select(*[c for c in indexed.columns if c == "split"],
+                          label.cast("double").alias("label"), F.col("features"),
                           *[F.col(c).alias(f"kept_{c}") for c in keep])
 
     def encode_new(self, df: DataFrame, chars: str = " .") -> DataFrame:
         """Clean new rows the way train was cleaned, keep the encodable ones
         and encode them (label, features)."""
-        cleaned = clean_strings(df, chars)
-        return self.transform(cleaned.where(self.encodable(cleaned)))
+        return self.transform(self.indexed(clean_strings(df, chars)))
 
     def save(self, path: str) -> None:
-        """Save the pipeline (levels included) for later scoring."""
-        self.pipeline.write().overwrite().save(path)
+        """Save levels, pipeline and column roles for later scoring."""
+        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.levels.write.mode("overwrite").partitionBy("column_name").parquet(f"{path}/levels")
+        roles = [(self.target, self.target_is_factor, self.numeric, self.factors, self.n_levels)]
+        self.levels.sparkSession.createDataFrame(
+            roles, "target string, target_is_factor boolean, numeric array<string>, "
+                   "factors array<string>, n_levels map<string, bigint>"
+        ).write.mode("overwrite").parquet(f"{path}/roles")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
+        """The encoder that :meth:`save` wrote."""
+        roles = spark.read.parquet(f"{path}/roles").first()
+        levels = spark.read.schema("value string, n bigint, level_index double, column_name string") \
+            .parquet(f"{path}/levels")
+        return cls(roles.target, roles.target_is_factor, roles.numeric, roles.factors, levels,
+                   roles.n_levels, PipelineModel.load(f"{path}/pipeline"))
+
+
+def one_hot_factors(factors: Sequence[str], n_levels: dict[str, int], target: str) -> list[str]:
+    """Factors that get a one-hot block: all but the target with two levels or more."""
+    return [c for c in factors if c != target and n_levels[c] >= 2]
 
 
 def fit_on_train(stage, train: DataFrame, test: DataFrame):
@@ -162,8 +177,7 @@ def _all_columns_present(df: DataFrame) -> Column:
 
 
 def prepare_splits(train: DataFrame, test: DataFrame, target: str,
-                   chars: str = " .", max_levels: int = DEFAULT_MAX_LEVELS,
-                   keep: Sequence[str] = ()) -> PreparedSplits:
+                   chars: str = " .", keep: Sequence[str] = ()) -> PreparedSplits:
     """Clean, quarantine, fit encoders on kept train rows and encode both splits.
 
     Factors are the string columns and numerics the int and double columns.
@@ -174,40 +188,31 @@ def prepare_splits(train: DataFrame, test: DataFrame, target: str,
     Columns named in ``keep`` ride along (cleaned) as ``kept_<name>``.
     """
     assert_same_schema(train, test)
+    spark = train.sparkSession
     train_c, test_c = clean_strings(train, chars), clean_strings(test, chars)
     factors = factor_columns(train_c)
-    target_is_factor = target in factors
     numeric = numeric_columns(train_c, exclude=[target])
-
-    complete_train = _all_columns_present(train_c)
-    kept_train = train_c.where(complete_train)
-    levels = collect_levels(kept_train, factors, max_levels)
-
-    block_factors = [c for c in factors
-                     if not (target_is_factor and c == target) and len(levels[c]) >= 2]
-    # One single-column indexer per factor: the multi-column constructor pads
-    # ragged label lists, which would corrupt the nominal metadata.
-    stages = [StringIndexerModel.from_labels(levels[c], inputCol=c, outputCol=f"{c}__idx",
-                                             handleInvalid="error") for c in factors]
-    if block_factors:
-        stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in block_factors],
-                                    outputCols=[f"{c}__vec" for c in block_factors],
-                                    dropLast=True))
-    stages.append(VectorAssembler(inputCols=numeric + [f"{c}__vec" for c in block_factors],
+    levels = write_levels(fit_levels(train_c.where(_all_columns_present(train_c)), factors),
+                          new_work_dir(spark, "levels"))
+    n_levels = level_counts(levels, factors)
+
+    blocks = one_hot_factors(factors, n_levels, target)
+    stages = [OneHotEncoder(inputCols=[f"{c}__idx" for c in blocks],
+                            outputCols=[f"{c}__vec" for c in blocks], dropLast=True)] if blocks else []
+    stages.append(VectorAssembler(inputCols=numeric + [f"{c}__vec" for c in blocks],
                                   outputCol="features", handleInvalid="error"))
-    pipeline = Pipeline(stages=stages).fit(kept_train)
-    encoder = FeatureEncoder(target, target_is_factor, numeric, factors, levels, pipeline,
-                             block_factors)
-
-    train_t = train_c.withColumn("split", F.lit("train"))
-    test_t = test_c.withColumn("split", F.lit("test"))
-    ok = encoder.encodable(train_c)
+    # The largest index of each column is all that the encoder learns.
+    largest = spark.range(1).select(*[F.lit(0.0).alias(c) for c in numeric],
+                                    *[F.lit(n_levels[c] - 1.0).alias(f"{c}__idx") for c in blocks])
+    encoder = FeatureEncoder(target, target in factors, numeric, factors, levels, n_levels,
+                             Pipeline(stages=stages).fit(largest))
+
+    indexed = encoder.indexed(train_c.withColumn("split", F.lit("train"))
+                              .unionByName(test_c.withColumn("split", F.lit("test"))))
     reason = (F.when(~_all_columns_present(train_c), F.lit("null_value"))
               .otherwise(F.lit("unseen_value")))
-    rows = encoder.transform(train_t.where(ok).unionByName(test_t.where(ok)), keep)
-    quarantine = (train_t.where(~ok).unionByName(test_t.where(~ok))
-                  .withColumn("reason", reason))
-    return PreparedSplits(rows, quarantine, encoder)
+    quarantine = indexed.where("not _ok").select(*train_c.columns, "split", reason.alias("reason"))
+    return PreparedSplits(encoder.transform(indexed, keep), quarantine, encoder)
 
 
 def feature_layout(spark, encoder: FeatureEncoder) -> DataFrame:
@@ -219,7 +224,7 @@ def feature_layout(spark, encoder: FeatureEncoder) -> DataFrame:
     for c in encoder.factors:
         if encoder.target_is_factor and c == encoder.target:
             continue
-        k = len(encoder.levels[c])
+        k = encoder.n_levels[c]
         width = max(k - 1, 0)
         rows.append([c, k, width, start])
         start += width

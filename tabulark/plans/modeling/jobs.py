@@ -9,7 +9,7 @@ is written there and the written table is returned.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tabulark.census import TARGET
 from tabulark.functions.metrics import confusion_aggregates, with_hard_areas
 from tabulark.operators import classifiers, encoding, tuning
+from tabulark.session import new_work_dir
 from tabulark.sources.tables import read_table
 
 NUMERIC_TARGET = "hours_per_week"
@@ -79,25 +80,24 @@ def string_index_apply(spark: SparkSession, folder: str,
     """Test values of ``column`` with their train index; unseen values and
     NULL share the extra index k."""
     train, test = _splits(spark, folder)
-    levels = encoding.collect_levels(train, [column])
-    model = StringIndexerModel.from_labels(levels[column], inputCol=column,
-                                           outputCol=f"{column}_cat", handleInvalid="keep")
-    return model.transform(test.select(column)).select(column, f"{column}_cat")
+    levels = encoding.fit_levels(train, [column])
+    k = levels.count()
+    indexed = encoding.attach_indexes(test.select(column), levels, [column])
+    return indexed.select(column, F.coalesce(f"{column}__idx", F.lit(float(k))).alias(f"{column}_cat"))
 
 
 def one_hot_encode(spark: SparkSession, folder: str, column: str = "education") -> DataFrame:
     """Train rows with a value in ``column``: the value, its train index and a
     one-hot array of width k-1 (the least frequent level is all zeros)."""
     train, _ = _splits(spark, folder)
-    levels = encoding.collect_levels(train, [column])
+    levels = encoding.fit_levels(train, [column])
+    k = levels.count()
     rows = train.select(column).where(F.col(column).isNotNull())
-    indexed = StringIndexerModel.from_labels(levels[column], inputCol=column,
-                                             outputCol=f"{column}_cat",
-                                             handleInvalid="error").transform(rows)
-    encoded = OneHotEncoder(inputCol=f"{column}_cat", outputCol="_vec",
-                            dropLast=True).fit(indexed).transform(indexed)
-    return encoded.select(column, f"{column}_cat",
-                          vector_to_array("_vec").alias(f"{column}_vec"))
+    index = F.col(f"{column}__idx")
+    places = F.sequence(F.lit(0), F.lit(k - 2)) if k > 1 else F.array().cast("array<int>")
+    return encoding.attach_indexes(rows, levels, [column]).select(
+        column, index.alias(f"{column}_cat"),
+        F.transform(places, lambda i: (i == index).cast("double")).alias(f"{column}_vec"))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,14 +180,23 @@ def naive_bayes_fit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "label double, feature_index int, log_prob double")
 
 
-def fit_model_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit all five classifiers once and list them with the number of train
-    rows used."""
-    train, _ = _train_test(prepared_census(spark, folder))
+def fit_model_suite(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fit all five classifiers once, save them with their encoder for later
+    scoring, and list them with the number of train rows used. They are saved
+    under ``output`` (encoder/ and one folder per model), by default a new
+    folder in the cluster's shared folder."""
+    prepared = prepared_census(spark, folder)
+    train, _ = _train_test(prepared)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    models = classifiers.fit_suite(train)
-    n_train = train.count()
-    train.unpersist()
+    try:
+        models = classifiers.fit_suite(train)
+        n_train = train.count()
+    finally:
+        train.unpersist()
+    output = output or new_work_dir(spark, "models")
+    prepared.encoder.save(f"{output}/encoder")
+    for name, model in models.items():
+        model.write().overwrite().save(f"{output}/{name}")
     return spark.createDataFrame(
         [(name, classifiers.CLASSIFICATION, n_train) for name in models],
         "model_name string, kind string, n_train bigint")
@@ -210,7 +219,7 @@ def regression_numeric_target(spark: SparkSession, folder: str) -> DataFrame:
     prepared = prepared_census(spark, folder, NUMERIC_TARGET)
     train, _ = _train_test(prepared)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    model = LinearRegression(solver="normal", regParam=0.0, fitIntercept=True,
+    model = LinearRegression(solver="auto", regParam=0.0, fitIntercept=True,
                              standardization=False).fit(train)
     train.unpersist()
     scored = model.transform(prepared.rows)

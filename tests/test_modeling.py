@@ -5,9 +5,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from tabulark.operators import encoding
+from tabulark.operators import classifiers, encoding
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.modeling import jobs
 from tests.sql_compare import assert_matches_sql
@@ -26,7 +27,45 @@ def test_encoders_are_fitted_on_train_only(spark, tiny):
     test = spark.read.parquet(f"{tiny}/census_test.parquet")
     a = encoding.prepare_splits(train, test, "income").encoder
     b = encoding.prepare_splits(train, test.limit(10), "income").encoder
-    assert a.levels == b.levels
+    assert sorted(map(tuple, a.levels.collect())) == sorted(map(tuple, b.levels.collect()))
+
+
+def test_many_levels_and_a_single_level_are_encoded(spark):
+    rows = spark.range(12_000).select(
+        F.concat(F.lit("v"), "id").alias("many"), F.lit("one").alias("single"),
+        F.when(F.col("id") % 3 == 0, "a").otherwise("b").alias("y"), F.col("id").cast("double").alias("x"))
+    prepared = encoding.prepare_splits(rows, rows.limit(5), "y")
+    assert prepared.encoder.n_levels == {"many": 12_000, "single": 1, "y": 2}
+    assert prepared.encoder.blocks == ["many"] and prepared.quarantine.count() == 0
+    first = prepared.rows.where("split = 'test'").first()
+    assert first.features.size == 1 + 11_999
+
+
+def test_a_single_level_gives_an_empty_one_hot_array(spark, tmp_path):
+    for split in ("train", "test"):
+        spark.range(3).select(F.lit("x").alias("education")).write.parquet(f"{tmp_path}/census_{split}.parquet")
+    assert {tuple(r.education_vec) for r in jobs.one_hot_encode(spark, str(tmp_path)).collect()} == {()}
+
+
+def test_saved_encoder_and_model_score_new_rows(spark, tiny, tmp_path):
+    listed = jobs.fit_model_suite(spark, tiny, str(tmp_path)).collect()
+    assert {r.model_name for r in listed} == set(classifiers.SUITE)
+    encoder = encoding.FeatureEncoder.load(spark, f"{tmp_path}/encoder")
+    model = LogisticRegressionModel.load(f"{tmp_path}/logistic_regression")
+    test = spark.read.parquet(f"{tiny}/census_test.parquet")
+    scored = classifiers.predictions(model, encoder.encode_new(test))
+    assert scored.count() == jobs.prepared_census(spark, tiny).rows.where("split = 'test'").count()
+    assert scored.agg(F.avg((F.col("label") == F.col("prediction")).cast("int"))).first()[0] > 0.7
+
+
+def test_the_owners_cache_survives_fitting(spark, tiny):
+    train = jobs.prepared_census(spark, tiny).rows.where("split = 'train'").select("label", "features").persist()
+    try:
+        model = classifiers.fit_suite(train, ["naive_bayes"])["naive_bayes"]
+        plan = classifiers.predictions(model, train)._jdf.queryExecution().executedPlan().toString()
+        assert "InMemoryTableScan" in plan
+    finally:
+        train.unpersist()
 
 
 def test_unseen_and_null_rows_are_quarantined(spark, odd):
