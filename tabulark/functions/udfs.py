@@ -13,7 +13,9 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql import DataFrame, functions as F, types as T
 
 # Ship this module's worker functions by value, so executors need not have the
@@ -32,16 +34,29 @@ def add_function_column(df: DataFrame, name: str, fn: Callable[..., pd.Series],
 
 def map_rows(df: DataFrame, fn: Callable[[dict], dict], schema: T.StructType | str) -> DataFrame:
     """Apply a row function (dict in, dict out, possibly another schema) to
-    every row. Rows are handed over in Arrow batches, one batch at a time."""
+    every row. Values arrive in their own types, NULL as None. Rows are handed
+    over in Arrow batches, one batch at a time."""
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-    names = [f.name for f in out_schema.fields]
+    arrow_schema = to_arrow_schema(out_schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            records = [fn(r) for r in pdf.to_dict("records")]
-            yield pd.DataFrame.from_records(records, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([fn(r) for r in batch.to_pylist()], arrow_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
+
+
+CAPITAL_SUMMARY = "age_text string, net_capital double, n_missing int"
+
+
+def capital_summary(row: dict) -> dict:
+    """Age as text, gains less losses, and how many values are missing: an
+    example of a caller-supplied row function, with ``CAPITAL_SUMMARY`` as its
+    schema."""
+    age, gain, loss = row["age"], row["capital_gain"], row["capital_loss"]
+    return {"age_text": None if age is None else str(age),
+            "net_capital": None if gain is None or loss is None else gain - loss,
+            "n_missing": sum(v is None for v in row.values())}
 
 
 def weekly_hours_score(hours):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabulark.census import TARGET
 from tabulark.operators import profiles, summaries
+from tabulark.operators.columns import numeric_columns
 from tabulark.sources.tables import read_table
 
 
@@ -185,3 +186,19 @@ def custom_function_column(spark: SparkSession, folder: str, fn=None,
     train, _ = _splits(spark, folder)
     return add_function_column(train, name, fn or weekly_hours_score, list(input_cols))
 
+
+def map_rows(spark: SparkSession, folder: str, fn=None, schema: str | None = None) -> DataFrame:
+    """Every train row's numbers turned into a new row by a caller-supplied
+    function with its output ``schema`` (by default
+    ``functions.udfs.capital_summary``)."""
+    from tabulark.functions import udfs
+    train, _ = _splits(spark, folder)
+    return udfs.map_rows(train.select(*numeric_columns(train)), fn or udfs.capital_summary,
+                         schema or udfs.CAPITAL_SUMMARY)
+
+
+def log_all_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Natural logs of all numeric train columns, NULL at or below 0."""
+    from tabulark.operators import columns
+    train, _ = _splits(spark, folder)
+    return columns.log_all_columns(train.select(*numeric_columns(train)))

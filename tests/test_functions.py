@@ -85,3 +85,18 @@ def test_sized_settings_scale_with_the_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 * 1024 ** 2)
     small = sized_settings(1024, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_row_functions_see_values_in_their_own_types(spark, odd):
+    from tabulark.plans.profiling import jobs
+    train = spark.read.parquet(f"{odd}/census_train.parquet")
+    numbers = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
+    expected = train.select(
+        F.col("age").cast("string"), F.col("capital_gain") - F.col("capital_loss"),
+        sum((F.col(c).isNull().cast("int") for c in numbers), F.lit(0)))
+    got = jobs.map_rows(spark, odd)
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+    logs = jobs.log_all_columns(spark, odd)
+    assert logs.columns == [f"log({c})" for c in train.columns if c in numbers]
+    assert logs.where("`log(capital_loss)` is null").count() == \
+        train.where("capital_loss is null or capital_loss <= 0").count()

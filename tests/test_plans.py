@@ -46,7 +46,8 @@ def test_line_parsing_never_shuffles(spark, tiny):
 def test_feature_preparation_pushes_null_checks_into_the_scan(spark, tiny):
     plan = _plan(modeling.census_feature_preparation(spark, tiny))
     assert "PushedFilters: [IsNotNull(age)" in plan
-    assert "Exchange" not in plan
+    # Small level tables are broadcast by their size; the rows never shuffle.
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
 
 
 def test_run_metrics_shuffle_on_the_record_key_first(spark, tiny):
