@@ -18,6 +18,7 @@ INTEGER_FIELDS = [1]
 DECIMAL_FIELDS = [3, 5, 11, 12, 13]
 
 TARGET = "income"
+HIGH_INCOME = ">40K"
 
 CENSUS_SCHEMA = T.StructType([
     T.StructField(name,

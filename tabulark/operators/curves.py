@@ -1,5 +1,5 @@
-"""Ranking metrics from scores: exact ROC and precision-recall areas, and a
-binned ROC area with a bounded number of thresholds.
+"""Ranking metrics from scores: exact ROC and precision-recall areas, and an
+approximate ROC area from a bounded number of thresholds.
 
 Rows are first collapsed to one point per (group, distinct score) with
 positive and negative counts; partial aggregation makes that cheap even for a
@@ -62,28 +62,40 @@ def ranking_areas(scored: DataFrame, group_cols: Sequence[str], score: str = "pr
     return _areas(points, group_cols, [-F.col(score)])
 
 
-def binned_roc_area(scored: DataFrame, group_cols: Sequence[str], score: str = "probability",
-                    label: str = "label", positive: float = 1.0, bins: int = 1000,
-                    low: float = 0.0, high: float = 1.0) -> DataFrame:
-    """Per group: n_rows and the ROC area over at most ``bins`` equal-width
-    score bins on [low, high] (scores outside fall in the end bins). Each group
-    has at most ``bins`` points, so a plain window over them is bounded."""
-    width = (high - low) / bins
-    b = F.least(F.greatest(F.floor((F.col(score) - low) / width), F.lit(0)), F.lit(bins - 1))
+def approximate_roc_area(scored: DataFrame, group_cols: Sequence[str], score: str = "probability",
+                         label: str = "label", positive: float = 1.0,
+                         thresholds: int = 1000) -> DataFrame:
+    """Per group: n_rows and the ROC area over at most ``thresholds`` scores.
+
+    Half of the thresholds are evenly ranked scores of the positives, half of
+    the negatives, so they lie where the rows are, however close together the
+    scores. Both come from quantile sketches of fixed size in one aggregation;
+    the area is off by at most about 1 / (thresholds / 2). NULL unless both
+    classes occur."""
+    half = thresholds // 2
+    ranks = F.array(*[F.lit((i + 0.5) / half) for i in range(half)])
+    is_pos = F.col(label) == positive
     rows = scored.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-    points = rows.groupBy(*group_cols, b.cast("int").alias("bin")).agg(
-        F.count_if(F.col(label) == positive).alias("pos"),
-        F.count_if(F.col(label) != positive).alias("neg"))
-    w = Window.partitionBy(*group_cols).orderBy(F.col("bin").desc()).rowsBetween(
+    drawn = rows.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.percentile_approx(F.when(is_pos, F.col(score)), ranks, 20 * half).alias("_pos"),
+        F.percentile_approx(F.when(~is_pos, F.col(score)), ranks, 20 * half).alias("_neg"))
+    entries = F.concat(*[
+        F.transform(F.coalesce(F.col(c), F.array().cast("array<double>")),
+                    lambda s: F.struct(s.cast("double").alias("s"), F.lit(p).alias("p")))
+        for c, p in (("_pos", 1), ("_neg", 0))])
+    points = (drawn.select(*group_cols, "n_rows", F.inline(entries))
+              .groupBy(*group_cols, "n_rows", "s")
+              .agg(F.sum("p").alias("pos"), F.sum(1 - F.col("p")).alias("neg")))
+    # A group has at most ``thresholds`` points.
+    above = Window.partitionBy(*group_cols).orderBy(F.col("s").desc()).rowsBetween(
         Window.unboundedPreceding, 0)
-    cum = points.withColumn("cum_neg", F.sum("neg").over(w))
-    pos, neg, cn = (F.col(c).cast("double") for c in ("pos", "neg", "cum_neg"))
-    sums = cum.groupBy(*group_cols).agg(
-        F.sum(pos).alias("P"), F.sum(neg).alias("N"), F.sum(pos * cn).alias("a"),
-        F.sum(pos * neg).alias("b"), F.sum(F.col("pos") + F.col("neg")).alias("n_rows"))
-    roc = F.lit(1.0) - (F.col("a") - 0.5 * F.col("b")) / (F.col("P") * F.col("N"))
+    lost = F.col("pos") * (F.sum("neg").over(above) - F.col("neg") / 2)
+    sums = (points.withColumn("_lost", lost).groupBy(*group_cols, "n_rows")
+            .agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.sum("_lost").alias("_lost")))
     return sums.select(*group_cols, "n_rows",
-                       F.when((F.col("P") > 0) & (F.col("N") > 0), roc).alias("area_under_roc"))
+                       F.when((F.col("P") > 0) & (F.col("N") > 0),
+                              1 - F.col("_lost") / (F.col("P") * F.col("N"))).alias("area_under_roc"))
 
 
 def lift_by_decile(scored: DataFrame, group_cols: Sequence[str], score: str = "probability",

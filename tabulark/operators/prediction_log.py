@@ -167,3 +167,20 @@ def threshold_sweep(log: DataFrame, steps: int = 20) -> DataFrame:
                 2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
     return out.withColumn("f1", f1)
 
+
+def calibration_drift(log: DataFrame) -> DataFrame:
+    """Per run: its first and last month of scoring (UTC, as the month's first
+    day), their rows, the gap between mean probability and observed positive
+    rate in each, and drift = gap_last - gap_first, over rows with a label and
+    a probability. Rows are reduced to one per run and month before runs are
+    gathered."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / 86400).cast("int"))
+    gap = F.avg("probability") - F.avg((F.col("label") == 1.0).cast("double"))
+    months = (log.where(F.col("label").isNotNull() & F.col("probability").isNotNull())
+              .groupBy("run_id", F.trunc(day, "month").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n"), gap.alias("gap")))
+    return months.groupBy("run_id").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.min_by("n", "month").alias("n_first"), F.max_by("n", "month").alias("n_last"),
+        F.min_by("gap", "month").alias("gap_first"), F.max_by("gap", "month").alias("gap_last"),
+    ).withColumn("drift", F.col("gap_last") - F.col("gap_first"))

@@ -191,9 +191,16 @@ def approx_distinct_levels(train: DataFrame, test: DataFrame,
     than one wide row of sketches per split."""
     columns = list(columns) if columns is not None else factor_columns(train)
     pairs = long_values(tagged(train, test, columns), columns, ["split"])
-    return pairs.groupBy("split", "column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("value", relative_sd).alias("n_distinct"))
+    # One weightless pair per column and split, so that an empty split is listed.
+    entries = [F.struct(F.lit(s).alias("split"), F.lit(c).alias("column_name"))
+               for s in (TRAIN, TEST) for c in columns]
+    listed = (train.sparkSession.range(1).select(F.inline(F.array(*entries)))
+              .select("split", "column_name", F.lit(None).cast("string").alias("value"),
+                      F.lit(0).alias("weight")))
+    return (pairs.withColumn("weight", F.lit(1)).unionByName(listed)
+            .groupBy("split", "column_name").agg(
+                F.sum("weight").alias("n_rows"),
+                F.approx_count_distinct("value", relative_sd).alias("n_distinct")))
 
 
 def unknown_marker_counts(train: DataFrame, test: DataFrame, marker: str = "?",
@@ -201,7 +208,6 @@ def unknown_marker_counts(train: DataFrame, test: DataFrame, marker: str = "?",
     """Per split and string column: rows, values equal to ``marker`` once
     blanks are trimmed, and NULLs."""
     columns = list(columns) if columns is not None else factor_columns(train)
-    both = tagged(train, test, columns)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     entries = []
     for i, c in enumerate(columns):
@@ -210,8 +216,9 @@ def unknown_marker_counts(train: DataFrame, test: DataFrame, marker: str = "?",
                  F.count_if(col.isNull()).alias(f"z{i}")]
         entries.append(F.struct(F.lit(c).alias("column_name"), F.col(f"u{i}").alias("n_unknown"),
                                 F.col(f"z{i}").alias("n_null")))
-    return (both.groupBy("split").agg(*aggs)
-            .select("split", "n_rows", F.inline(F.array(*entries)))
+    counted = (train.agg(*aggs).withColumn("split", F.lit(TRAIN))
+               .unionByName(test.agg(*aggs).withColumn("split", F.lit(TEST))))
+    return (counted.select("split", "n_rows", F.inline(F.array(*entries)))
             .select("split", "column_name", "n_rows", "n_unknown", "n_null"))
 
 

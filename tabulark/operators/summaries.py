@@ -80,16 +80,37 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str = "posit
     return top.select(F.row_number().over(w).alias(position), *df.columns)
 
 
-def duplicate_summary(df: DataFrame, split_col: str | None = None) -> DataFrame:
-    """Exact repeated records (all columns equal, NULL equal to NULL): n_rows,
-    n_distinct, n_repeated (records seen more than once) and n_extra
-    (= n_rows - n_distinct), per ``split_col`` when given."""
-    cols = [c for c in df.columns if c != split_col]
-    keys = ([split_col] if split_col else []) + cols
-    per_record = df.groupBy(*[F.col(f"`{c}`") for c in keys]).agg(F.count(F.lit(1)).alias("_n"))
-    group = [split_col] if split_col else []
-    return (per_record.groupBy(*group).agg(
-        F.sum("_n").alias("n_rows"),
+def duplicate_summary(df: DataFrame) -> DataFrame:
+    """Exact repeated records (all columns equal, NULL equal to NULL), in one
+    row: n_rows, n_distinct, n_repeated (records seen more than once) and
+    n_extra (= n_rows - n_distinct)."""
+    per_record = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    return (per_record.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.count_if(F.col("_n") > 1).alias("n_repeated"))
         .withColumn("n_extra", F.col("n_rows") - F.col("n_distinct")))
+
+
+def weighted_groups(df: DataFrame, keys: Sequence[str], weight: str, flag: Column,
+                    value: str) -> DataFrame:
+    """Weighted figures per combination of two ``keys``, per value of each,
+    and over all rows, in one aggregation over rows that have a weight.
+
+    ``grouping`` names the keys in play ('a_b', 'a', 'b' or 'total'); a key
+    left out is NULL, as is a key that is NULL in the data. persons is the sum
+    of weights, share the part of it where ``flag`` holds, mean the weighted
+    mean of ``value`` where it is not NULL; share and mean are NULL over no
+    weight."""
+    first, second = keys
+    names = F.element_at(F.array(*map(F.lit, [f"{first}_{second}", first, second, "total"])),
+                         (F.grouping_id() + 1).cast("int"))
+    w, v = F.col(weight), F.col(value)
+    return (df.where(w.isNotNull())
+            .groupingSets([[F.col(first), F.col(second)], [F.col(first)], [F.col(second)], []],
+                          F.col(first), F.col(second))
+            .agg(names.alias("grouping"), F.count(F.lit(1)).alias("n_rows"),
+                 F.sum(w).alias("persons"),
+                 F.try_divide(F.coalesce(F.sum(F.when(flag, w)), F.lit(0.0)), F.sum(w)).alias("share"),
+                 F.try_divide(F.sum(w * v), F.sum(F.when(v.isNotNull(), w))).alias("mean"))
+            .select("grouping", first, second, "n_rows", "persons", "share", "mean"))

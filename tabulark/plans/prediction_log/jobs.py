@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tabulark.functions.hashing import md5_bucket
 from tabulark.functions.metrics import confusion_aggregates, with_hard_areas
 from tabulark.operators import curves, prediction_log as plog
-from tabulark.sources.tables import read_table
+from tabulark.session import new_work_dir
+from tabulark.sources.tables import read_table, write_table
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,18 +57,22 @@ def confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
     return plog.confusion_counts(_deduplicated(spark, folder))
 
 
-def prediction_log_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_log_evaluation(spark: SparkSession, folder: str,
+                              output: str | None = None) -> DataFrame:
     """Confusion counts and hard areas per model name and dataset of the
-    registry. Counts are summed per run before the join, then per group."""
+    registry, written as metrics/ under ``output`` (by default a new folder in
+    the cluster's shared folder). Counts are summed per run before the join,
+    then per group."""
     per_run = plog.countable(_deduplicated(spark, folder)).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         *confusion_aggregates())
     runs = _runs(spark, folder).select("run_id", "model_name", "dataset")
     grouped = per_run.join(runs, "run_id", "inner").groupBy("model_name", "dataset").agg(
         *[F.sum(c).alias(c) for c in ("n_rows", "tp", "fp", "fn", "tn")])
-    return with_hard_areas(grouped).select(
+    metrics = with_hard_areas(grouped).select(
         "model_name", "dataset", "n_rows", "tp", "fp", "fn", "tn", "area_under_roc",
         "area_under_pr")
+    return write_table(metrics, output or new_work_dir(spark, "log-evaluation"), "metrics")
 
 
 def prediction_log_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,10 +113,10 @@ def ranking_pr_from_scores(spark: SparkSession, folder: str) -> DataFrame:
     return areas.select("run_id", "area_under_pr")
 
 
-def approx_roc_binned(spark: SparkSession, folder: str, bins: int = 1000) -> DataFrame:
-    """ROC area of each run from at most ``bins`` probability thresholds."""
-    return curves.binned_roc_area(_deduplicated(spark, folder), ["run_id"], bins=bins).select(
-        "run_id", "n_rows", "area_under_roc")
+def approx_roc_binned(spark: SparkSession, folder: str, thresholds: int = 1000) -> DataFrame:
+    """ROC area of each run from at most ``thresholds`` probabilities."""
+    return curves.approximate_roc_area(_deduplicated(spark, folder), ["run_id"],
+                                       thresholds=thresholds)
 
 
 def probability_calibration(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,3 +142,9 @@ def lift_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     and cumulative lift, after keeping the earliest delivery."""
     return curves.lift_by_decile(_deduplicated(spark, folder), ["run_id"])
 
+
+def calibration_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: how the gap between predicted probability and observed
+    positive rate moved from its first to its last month of scoring, after
+    keeping the earliest delivery."""
+    return plog.calibration_drift(_deduplicated(spark, folder))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tabulark.census import TARGET
-from tabulark.operators import profiles, summaries
+from tabulark.census import HIGH_INCOME, TARGET
+from tabulark.operators import extracts, profiles, summaries
 from tabulark.operators.columns import numeric_columns
-from tabulark.sources.tables import read_table
+from tabulark.session import new_work_dir
+from tabulark.sources.tables import read_table, write_table
 
 
 def _splits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -93,9 +94,9 @@ def unknown_marker_counts(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_record_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact repeated records per split."""
     train, test = _splits(spark, folder)
-    both = profiles.tagged(train, test)
-    return summaries.duplicate_summary(both, "split").select(
-        "split", "n_rows", "n_distinct", "n_repeated", "n_extra")
+    return (summaries.duplicate_summary(train).withColumn("split", F.lit("train"))
+            .unionByName(summaries.duplicate_summary(test).withColumn("split", F.lit("test")))
+            .select("split", "n_rows", "n_distinct", "n_repeated", "n_extra"))
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,3 +203,27 @@ def log_all_columns(spark: SparkSession, folder: str) -> DataFrame:
     from tabulark.operators import columns
     train, _ = _splits(spark, folder)
     return columns.log_all_columns(train.select(*numeric_columns(train)))
+
+
+def census_clean_extracts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train and test records fit for modelling: cleaned strings, no unknowns,
+    no record with two incomes, each record once and no test record in train.
+    Writes records/ and the removed rows with their reason (quarantine/), both
+    by split, under ``output`` (by default a new folder in the cluster's
+    shared folder)."""
+    train, test = _splits(spark, folder)
+    clean = extracts.clean_extracts(train, test, TARGET)
+    output = output or new_work_dir(spark, "clean-extracts")
+    write_table(clean.quarantine, output, "quarantine", ["split"])
+    return write_table(clean.records, output, "records", ["split"])
+
+
+def census_population_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons that each education and sex stands for by survey weight, their
+    high-income share and mean weekly hours, with subtotals."""
+    train, test = _splits(spark, folder)
+    rows = profiles.clean_strings(train.unionByName(test).select(
+        "education", "sex", TARGET, "fnlwgt", "hours_per_week"))
+    return summaries.weighted_groups(
+        rows, ["education", "sex"], "fnlwgt", F.col(TARGET) == HIGH_INCOME, "hours_per_week"
+    ).withColumnsRenamed({"share": "high_income_share", "mean": "mean_hours"})
