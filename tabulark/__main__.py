@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.folder)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.parquet(args.output)
     else:
         result.show(20, truncate=False)
 

@@ -22,12 +22,15 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tabulark.functions.strings import strip_chars
 from tabulark.operators.columns import factor_columns, numeric_columns
 from tabulark.operators.profiles import assert_same_schema, clean_strings
 from tabulark.operators.running import rank_within_groups
 from tabulark.operators.summaries import long_values
 from tabulark.session import new_work_dir
 
+ENCODED, NULL_VALUE, UNSEEN_VALUE = "encoded", "null_value", "unseen_value"
+
 
 def fit_levels(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, value, n, level_index) for every non-NULL value of each
@@ -135,15 +138,37 @@ class FeatureEncoder:
         and encode them (label, features)."""
         return self.transform(self.indexed(clean_strings(df, chars)))
 
+    def encode_unlabelled(self, df: DataFrame, chars: str = " .") -> DataFrame:
+        """Every row of ``df`` with its features and a status: ENCODED,
+        NULL_VALUE or UNSEEN_VALUE, judged without the target. Features of
+        rows that could not be encoded are placeholders."""
+        factors = [c for c in self.factors if c != self.target]
+        cleaned = df.withColumns({c: strip_chars(F.col(c), chars) for c in factors}).drop(self.target)
+        rows = attach_indexes(cleaned, self.levels, factors)
+        missing, unseen = F.lit(False), F.lit(False)
+        for c in factors + self.numeric:
+            missing = missing | F.col(c).isNull()
+        for c in factors:
+            unseen = unseen | F.col(f"{c}__idx").isNull()
+        places = {c: F.coalesce(c, F.lit(0)) for c in [*self.numeric, *[f"{f}__idx" for f in factors]]}
+        return self.pipeline.transform(
+            rows.withColumn("status", F.when(missing, NULL_VALUE).when(unseen, UNSEEN_VALUE)
+                            .otherwise(ENCODED)).withColumns(places))
+
+    def target_values(self) -> dict[int, str]:
+        """Train values of a factor target that labels 0 and 1 stand for."""
+        rows = self.levels.where((F.col("column_name") == self.target) & (F.col("level_index") < 2))
+        return {0: None, 1: None} | {int(r.level_index): r.value for r in rows.collect()}
+
     def save(self, path: str) -> None:
         """Save levels, pipeline and column roles for later scoring."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        self.levels.write.mode("overwrite").partitionBy("column_name").parquet(f"{path}/levels")
+        self.pipeline.save(f"{path}/pipeline")
+        self.levels.write.partitionBy("column_name").parquet(f"{path}/levels")
         roles = [(self.target, self.target_is_factor, self.numeric, self.factors, self.n_levels)]
         self.levels.sparkSession.createDataFrame(
             roles, "target string, target_is_factor boolean, numeric array<string>, "
                    "factors array<string>, n_levels map<string, bigint>"
-        ).write.mode("overwrite").parquet(f"{path}/roles")
+        ).write.parquet(f"{path}/roles")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
@@ -209,8 +234,7 @@ def prepare_splits(train: DataFrame, test: DataFrame, target: str,
 
     indexed = encoder.indexed(train_c.withColumn("split", F.lit("train"))
                               .unionByName(test_c.withColumn("split", F.lit("test"))))
-    reason = (F.when(~_all_columns_present(train_c), F.lit("null_value"))
-              .otherwise(F.lit("unseen_value")))
+    reason = F.when(~_all_columns_present(train_c), NULL_VALUE).otherwise(UNSEEN_VALUE)
     quarantine = indexed.where("not _ok").select(*train_c.columns, "split", reason.alias("reason"))
     return PreparedSplits(encoder.transform(indexed, keep), quarantine, encoder)
 

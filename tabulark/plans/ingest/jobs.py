@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulark.session import new_work_dir
 from tabulark.sources import extract_lines
-from tabulark.sources.tables import read_table
+from tabulark.sources.tables import read_table, write_table
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,15 +14,14 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Typed train and test records parsed from the raw lines; lines that do
-    not parse are quarantined. With ``output`` the records (by split) and the
-    quarantine are written there and the written records are returned."""
+    """Typed train and test records parsed from the raw lines. Writes records/
+    (by split) and, with their reason, the lines that do not parse
+    (quarantine/) under ``output``, by default a new folder in the cluster's
+    shared folder."""
     parsed = extract_lines.parse_lines(_lines(spark, folder))
-    if output is None:
-        return parsed.records
-    extract_lines.write_parsed(parsed, output)
-    written = spark.read.parquet(f"{output}/records")
-    return written.select(*parsed.records.columns)
+    output = output or new_work_dir(spark, "extracts")
+    write_table(parsed.quarantine, output, "quarantine")
+    return write_table(parsed.records, output, "records", ["split"])
 
 
 def csv_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:

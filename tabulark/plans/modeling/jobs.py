@@ -1,24 +1,26 @@
 """Encoding and modelling jobs on ``census_train`` / ``census_test``.
 
 Encoders are always fitted on train rows only and applied to both splits.
-Jobs that produce tables accept an optional ``output`` folder; when given,
-the result (and, where there is one, the quarantine and the fitted encoder)
-is written there and the written table is returned.
+Jobs whose tables or models are used later write them under ``output``, by
+default a new folder in the cluster's shared folder, and return the written
+table. Nothing that is already there is replaced.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabulark.census import TARGET
 from tabulark.functions.metrics import confusion_aggregates, with_hard_areas
-from tabulark.operators import classifiers, encoding, tuning
+from tabulark.operators import classifiers, encoding, regressors, tuning
 from tabulark.session import new_work_dir
-from tabulark.sources.tables import read_table
+from tabulark.sources import extract_lines
+from tabulark.sources.tables import read_table, write_table
 
 NUMERIC_TARGET = "hours_per_week"
 
@@ -27,14 +29,6 @@ def _splits(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "census_train"), read_table(spark, folder, "census_test")
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def prepared_census(spark: SparkSession, folder: str, target: str = TARGET,
                     keep: tuple[str, ...] = ()) -> encoding.PreparedSplits:
     """Census train and test cleaned, quarantined and encoded for ``target``."""
@@ -45,15 +39,13 @@ def prepared_census(spark: SparkSession, folder: str, target: str = TARGET,
 def census_feature_preparation(spark: SparkSession, folder: str,
                                output: str | None = None) -> DataFrame:
     """(split, label, features) for every encodable census row, income being
-    the target. With ``output``: writes rows/ (by split), quarantine/ and
-    encoder/ (the fitted pipeline) under it."""
+    the target. Writes rows/ and quarantine/ (by split) and encoder/, the
+    fitted encoding."""
     prepared = prepared_census(spark, folder)
-    rows = prepared.with_array_features()
-    if output is None:
-        return rows
+    output = output or new_work_dir(spark, "features")
     prepared.encoder.save(f"{output}/encoder")
-    _write(prepared.quarantine, f"{output}/quarantine", ["split"])
-    return _write(rows, f"{output}/rows", ["split"]).select("split", "label", "features")
+    write_table(prepared.quarantine, output, "quarantine", ["split"])
+    return write_table(prepared.with_array_features(), output, "rows", ["split"])
 
 
 def prepare_numeric_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,11 +111,11 @@ def _train_test(prepared: encoding.PreparedSplits) -> tuple[DataFrame, DataFrame
 def census_model_comparison(spark: SparkSession, folder: str,
                             output: str | None = None) -> DataFrame:
     """Fit the five classifiers once on prepared train rows and report both
-    hard-prediction areas on train and test (ten rows). Features are prepared
-    once and persisted for all fits and scorings."""
+    hard-prediction areas on train and test (ten rows), written as metrics/.
+    Features are prepared once and persisted for all fits and scorings."""
     train, test = _train_test(prepared_census(spark, folder))
     result = _fit_and_compare(spark, train, test, list(classifiers.SUITE))
-    return result if output is None else _write(result, output)
+    return write_table(result, output or new_work_dir(spark, "comparison"), "metrics")
 
 
 def _fit_and_compare(spark: SparkSession, train: DataFrame, test: DataFrame,
@@ -196,7 +188,7 @@ def fit_model_suite(spark: SparkSession, folder: str, output: str | None = None)
     output = output or new_work_dir(spark, "models")
     prepared.encoder.save(f"{output}/encoder")
     for name, model in models.items():
-        model.write().overwrite().save(f"{output}/{name}")
+        model.save(f"{output}/{name}")
     return spark.createDataFrame(
         [(name, classifiers.CLASSIFICATION, n_train) for name in models],
         "model_name string, kind string, n_train bigint")
@@ -204,32 +196,91 @@ def fit_model_suite(spark: SparkSession, folder: str, output: str | None = None)
 
 def batch_predict(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Prepared test rows scored by logistic regression fitted on train:
-    label, features, probability of class 1 and the 0/1 prediction."""
+    label, features, probability of class 1 and the 0/1 prediction, written as
+    scored/."""
     train, test = _train_test(prepared_census(spark, folder))
     model = classifiers.fit_suite(train, ["logistic_regression"])["logistic_regression"]
     scored = model.transform(test).select(
         "label", vector_to_array("features").alias("features"),
         vector_to_array("probability")[1].alias("probability"), "prediction")
-    return scored if output is None else _write(scored, output)
+    return write_table(scored, output or new_work_dir(spark, "predictions"), "scored")
+
+
+def _regression_errors(spark: SparkSession, prepared: encoding.PreparedSplits,
+                       names: list[str]) -> tuple[dict[str, Model], DataFrame]:
+    """The named regression models fitted on train, and the errors of each on
+    both splits. Rows stay persisted until the few errors are there."""
+    rows = encoding.spread_for_fitting(prepared.rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        models = regressors.fit_regressions(rows.where(F.col("split") == "train"), names)
+        errors = regressors.compare_errors(models, rows, "split")
+        return models, spark.createDataFrame(errors.collect(), errors.schema)
+    finally:
+        rows.unpersist()
 
 
 def regression_numeric_target(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares linear regression of weekly hours on the prepared
     features: rows, RMSE, MAE and R^2 on train and test."""
     prepared = prepared_census(spark, folder, NUMERIC_TARGET)
+    _, errors = _regression_errors(spark, prepared, ["linear_regression"])
+    return errors.drop("model")
+
+
+def census_regression_comparison(spark: SparkSession, folder: str,
+                                 output: str | None = None) -> DataFrame:
+    """Errors of three regression models of weekly hours on train and test.
+    Writes metrics/, encoder/ and one folder per fitted model."""
+    prepared = prepared_census(spark, folder, NUMERIC_TARGET)
+    models, errors = _regression_errors(spark, prepared, list(regressors.REGRESSIONS))
+    output = output or new_work_dir(spark, "regressions")
+    prepared.encoder.save(f"{output}/encoder")
+    for name, model in models.items():
+        model.save(f"{output}/{name}")
+    return write_table(errors, output, "metrics")
+
+
+def save_income_model(spark: SparkSession, folder: str, path: str) -> None:
+    """Fit the encoding and logistic regression on census train and save both
+    under ``path`` (encoder/ and logistic_regression/)."""
+    prepared = prepared_census(spark, folder)
     train, _ = _train_test(prepared)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    model = LinearRegression(solver="auto", regParam=0.0, fitIntercept=True,
-                             standardization=False).fit(train)
-    train.unpersist()
-    scored = model.transform(prepared.rows)
-    res = F.col("prediction") - F.col("label")
-    stats = scored.groupBy(F.col("split").alias("dataset")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(res * res).alias("mse"),
-        F.avg(F.abs(res)).alias("mae"), F.sum(res * res).alias("ssr"),
-        F.var_pop("label").alias("var"))
-    return stats.select("dataset", "n", F.sqrt("mse").alias("rmse"), "mae",
-                        (F.lit(1.0) - F.col("ssr") / (F.col("var") * F.col("n"))).alias("r2"))
+    model = classifiers.fit_suite(train, ["logistic_regression"])["logistic_regression"]
+    prepared.encoder.save(f"{path}/encoder")
+    model.save(f"{path}/logistic_regression")
+
+
+def score_extract(spark: SparkSession, lines: DataFrame, models: str, output: str) -> DataFrame:
+    """Score raw extract lines with what :func:`save_income_model` saved under
+    ``models``; nothing is fitted and no train row is read.
+
+    One row per record that parses: status ('scored', 'null_value' or
+    'unseen_value'), the probability of the rarer income and the predicted
+    income, both NULL unless scored. The record's own income plays no part.
+    Writes scored/ and, with their reason, the lines that do not parse
+    (quarantine/)."""
+    encoder = encoding.FeatureEncoder.load(spark, f"{models}/encoder")
+    model = LogisticRegressionModel.load(f"{models}/logistic_regression")
+    parsed = extract_lines.parse_lines(lines)
+    incomes = encoder.target_values()
+    probability = F.when(F.col("status") == encoding.ENCODED, vector_to_array("probability")[1])
+    scored = (model.transform(encoder.encode_unlabelled(parsed.records))
+              .select("file_name", "line_no",
+                      F.when(F.col("status") == encoding.ENCODED, "scored")
+                      .otherwise(F.col("status")).alias("status"),
+                      probability.alias("probability"))
+              .withColumn("predicted_income", F.when(F.col("probability") > 0.5, incomes[1])
+                          .when(F.col("probability") <= 0.5, incomes[0])))
+    write_table(parsed.quarantine, output, "quarantine")
+    return write_table(scored, output, "scored")
+
+
+def census_extract_scoring(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save an income model fitted on census train, then load it to score the
+    raw extract records. Writes models/, scored/ and quarantine/."""
+    output = output or new_work_dir(spark, "extract-scoring")
+    save_income_model(spark, folder, f"{output}/models")
+    return score_extract(spark, read_table(spark, folder, "census_lines"), f"{output}/models", output)
 
 
 def model_grid_expansion(spark: SparkSession, folder: str) -> DataFrame:
@@ -237,13 +288,15 @@ def model_grid_expansion(spark: SparkSession, folder: str) -> DataFrame:
     return tuning.expand_grid(read_table(spark, folder, "param_grid"))
 
 
-def census_model_tuning(spark: SparkSession, folder: str, folds: int = 3) -> DataFrame:
+def census_model_tuning(spark: SparkSession, folder: str, folds: int = 3,
+                        output: str | None = None) -> DataFrame:
     """Per model in ``param_grid``: the setting with the best mean hard ROC
     area over ``folds`` folds of prepared train, that area, and the area of the
-    refitted model on test."""
+    refitted model on test, written as settings/."""
     train, test = _train_test(prepared_census(spark, folder))
     grid = tuning.expand_grid(read_table(spark, folder, "param_grid"))
-    return tuning.tune_models(train, test, grid, folds)
+    return write_table(tuning.tune_models(train, test, grid, folds),
+                       output or new_work_dir(spark, "tuning"), "settings")
 
 
 def feature_importance_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,11 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
+from tabulark.functions.strings import strip_chars
 from tabulark.operators import classifiers, encoding
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.modeling import jobs
+from tabulark.sources import extract_lines
 from tests.sql_compare import assert_matches_sql
 
 
@@ -202,3 +204,44 @@ def test_segment_metrics_partition_the_prepared_rows(spark, tiny):
         assert got == prepared.where(f"split = '{dataset}'").count()
     assert {r.segment_value for r in rows} <= {"Male", "Female"}
     assert all(0.0 <= r.area_under_roc <= 1.0 for r in rows)
+
+
+def test_regressions_share_the_least_squares_result(spark, tiny, tmp_path):
+    rows = jobs.census_regression_comparison(spark, tiny, str(tmp_path)).collect()
+    assert len(rows) == 6 and {r.model for r in rows} == {"linear_regression", "random_forest", "boosted_trees"}
+    alone = {r.dataset: r for r in jobs.regression_numeric_target(spark, tiny).collect()}
+    for r in rows:
+        assert r.rmse >= r.mae >= 0 and r.r2 <= 1 and (r.dataset == "test" or r.r2 > 0)
+        if r.model == "linear_regression":
+            assert (r.n, r.rmse, r.r2) == pytest.approx((alone[r.dataset].n, alone[r.dataset].rmse,
+                                                         alone[r.dataset].r2), abs=1e-6)
+    assert spark.read.parquet(f"{tmp_path}/metrics").count() == 6
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_extract_records_are_scored_with_saved_models(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    scored = jobs.census_extract_scoring(spark, folder, str(tmp_path)).cache()
+    parsed = extract_lines.parse_lines(spark.read.parquet(f"{folder}/census_lines.parquet"))
+    assert scored.count() == parsed.records.count()
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == parsed.quarantine.count()
+    assert {r.status for r in scored.select("status").distinct().collect()} <= {
+        "scored", "null_value", "unseen_value"}
+    assert not scored.where("(status = 'scored') <> (probability between 0 and 1 and predicted_income is not null)"
+                            " or (status <> 'scored' and probability is not null)").count()
+    truth = parsed.records.select("file_name", "line_no", strip_chars("income").alias("income"))
+    judged = scored.where("status = 'scored'").join(truth, ["file_name", "line_no"])
+    assert judged.agg(F.avg((F.col("income") == F.col("predicted_income")).cast("int"))).first()[0] > 0.7
+
+
+def test_records_without_an_income_are_scored(spark, tiny, tmp_path):
+    jobs.save_income_model(spark, tiny, f"{tmp_path}/models")
+    # Made-up changes of one stored line: no income, an unseen value, a missing number.
+    line = spark.read.parquet(f"{tiny}/census_lines.parquet").where("line like '%K'").first().line.split(",")
+    lines = [line, line[:14] + [""], line[:6] + ["Lamplighter of old"] + line[7:], [""] + line[1:], ["x"]]
+    rows = spark.createDataFrame([("f", i, ",".join(v)) for i, v in enumerate(lines)],
+                                 "file_name string, line_no bigint, line string")
+    got = {r.line_no: r for r in jobs.score_extract(
+        spark, rows, f"{tmp_path}/models", f"{tmp_path}/out").collect()}
+    assert [got[i].status for i in range(4)] == ["scored", "scored", "unseen_value", "null_value"]
+    assert got[0].probability == got[1].probability and 4 not in got

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from tabulark.plans.ingest import jobs as ingest
 from tabulark.plans.modeling import jobs as modeling
 from tabulark.plans.prediction_log import jobs as prediction_log
 from tabulark.plans.profiling import jobs as profiling
+from tabulark.sources.extract_lines import parse_lines
+from tabulark.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -39,12 +40,12 @@ def test_profile_scans_read_only_the_needed_columns(spark, tiny):
 
 
 def test_line_parsing_never_shuffles(spark, tiny):
-    plan = _plan(ingest.census_csv_ingest(spark, tiny))
+    plan = _plan(parse_lines(read_table(spark, tiny, "census_lines")).records)
     assert "Exchange" not in plan and not any(node in plan for node in PYTHON_NODES)
 
 
 def test_feature_preparation_pushes_null_checks_into_the_scan(spark, tiny):
-    plan = _plan(modeling.census_feature_preparation(spark, tiny))
+    plan = _plan(modeling.prepared_census(spark, tiny).with_array_features())
     assert "PushedFilters: [IsNotNull(age)" in plan
     # Small level tables are broadcast by their size; the rows never shuffle.
     assert "Exchange" not in plan.replace("BroadcastExchange", "")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.operators import prediction_log as plog
+from tabulark.operators import curves, prediction_log as plog
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.prediction_log import jobs
 from tests.sql_compare import assert_matches_sql
@@ -97,3 +97,21 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark, tiny):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == _hours(jobs.hourly_run_metrics(spark, tiny))
+
+
+def test_approximate_area_holds_for_scores_close_together(spark):
+    rows = spark.range(20_000).select(
+        (F.col("id") % 2).alias("g"), (F.hash("id") % 5 == 0).cast("double").alias("label"),
+        F.when(F.col("id") % 2 == 0, F.rand(1) / 10_000).otherwise(F.floor(F.rand(2) * 3)).alias("noise"))
+    rows = rows.withColumn("probability", F.col("noise") * (1 + F.col("label"))).cache()
+    exact = {r.g: r for r in curves.ranking_areas(rows, ["g"]).collect()}
+    for r in curves.approximate_roc_area(rows, ["g"]).collect():
+        assert r.n_rows == exact[r.g].n_rows == 10_000
+        assert r.area_under_roc == pytest.approx(exact[r.g].area_under_roc, rel=0.01)
+    one_class = curves.approximate_roc_area(rows.where("label = 1"), ["g"]).collect()
+    assert len(one_class) == 2 and all(r.area_under_roc is None for r in one_class)
+
+
+def test_evaluation_is_written(spark, tiny, tmp_path):
+    shown = jobs.prediction_log_evaluation(spark, tiny, str(tmp_path)).collect()
+    assert shown and sorted(shown) == sorted(spark.read.parquet(f"{tmp_path}/metrics").collect())

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tabulark.operators import profiles, summaries
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.profiling import jobs
 from tests.sql_compare import assert_matches_sql
@@ -21,7 +23,6 @@ def test_job_matches_reference_sql(spark, request, name, which):
 
 @pytest.mark.parametrize("which", ["tiny", "odd"])
 def test_approx_distinct_levels_within_five_percent(spark, request, which):
-    from pyspark.sql import functions as F
     folder = request.getfixturevalue(which)
     approx = jobs.approx_distinct_levels(spark, folder)
     train = spark.read.parquet(f"{folder}/census_train.parquet")
@@ -43,3 +44,26 @@ def test_bernoulli_sample_size_and_repeatability(spark, request, which):
     k = a.count()
     assert abs(k - 0.1 * n) <= 5 * (0.09 * n) ** 0.5
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_clean_extracts_account_for_every_row(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    records = jobs.census_clean_extracts(spark, folder, str(tmp_path))
+    removed = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert {r.reason for r in removed.select("reason").distinct().collect()} <= {
+        "unknown", "conflicting", "repeated"}
+    gone = {r.split: r.n for r in removed.groupBy("split").agg(F.sum("n_rows").alias("n")).collect()}
+    for split in ("train", "test"):
+        total = spark.read.parquet(f"{folder}/census_{split}.parquet").count()
+        assert records.where(F.col("split") == split).count() + gone.get(split, 0) == total
+    assert records.dropDuplicates([c for c in records.columns if c not in ("split", "income")]).count() \
+        == records.count()
+
+
+def test_an_empty_split_is_listed(spark, tiny):
+    train = spark.read.parquet(f"{tiny}/census_train.parquet").select("education", "sex")
+    for report in (profiles.unknown_marker_counts, profiles.approx_distinct_levels):
+        rows = report(train, train.limit(0)).where("split = 'test'").collect()
+        assert sorted((r.column_name, r.n_rows) for r in rows) == [("education", 0), ("sex", 0)]
+    assert tuple(summaries.duplicate_summary(train.limit(0)).first()) == (0, 0, 0, 0)
