@@ -14,25 +14,31 @@ twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tabulark.sources.extract_lines import parse_lines
 
 
-def number_lines(batch: DataFrame) -> DataFrame:
-    """(file_name, line_no, line) from text rows carrying ``_metadata``."""
-    rows = batch.select(
+def placed_lines(batch: DataFrame) -> DataFrame:
+    """Text rows with their file, the start of their file split and a row id
+    that grows within a split."""
+    return batch.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_row_id"),
         F.col("value").alias("line"))
+
+
+def number_lines(rows: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) from :func:`placed_lines`."""
     splits = rows.groupBy("file_name", "_start").agg(
         F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
     # One row per file split, so the window holds a file's splits only.
     earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (rows.join(F.broadcast(offsets), ["file_name", "_start"])
+    return (rows.join(offsets, ["file_name", "_start"])
             .select("file_name",
                     (F.col("_offset") + F.col("_row_id") - F.col("_first_id") + 1)
                     .cast("bigint").alias("line_no"),
@@ -41,13 +47,18 @@ def number_lines(batch: DataFrame) -> DataFrame:
 
 def write_batch(batch: DataFrame, batch_id: int, output: str) -> None:
     """Parse one micro-batch and write its records and quarantine under
-    ``batch_id=<id>`` partitions (replacing them if the batch runs again)."""
-    parsed = parse_lines(number_lines(batch))
-    for name, df, parts in (("records", parsed.records, ["batch_id", "split"]),
-                            ("quarantine", parsed.quarantine, ["batch_id"])):
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
-         .parquet(f"{output}/{name}"))
+    ``batch_id=<id>`` partitions (replacing them if the batch runs again). Its
+    lines are read from the files once and kept while both are written."""
+    rows = placed_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed = parse_lines(number_lines(rows))
+        for name, df, parts in (("records", parsed.records, ["batch_id", "split"]),
+                                ("quarantine", parsed.quarantine, ["batch_id"])):
+            (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*parts)
+             .parquet(f"{output}/{name}"))
+    finally:
+        rows.unpersist()
 
 
 def start_ingest(spark: SparkSession, source: str, output: str, checkpoint: str,

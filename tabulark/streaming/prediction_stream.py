@@ -1,9 +1,9 @@
 """The prediction log as a stream.
 
 ``deduplicate`` drops re-delivered records. Records are grouped by run_id and
-a block of 4096 consecutive row numbers; each group's state is the set of row
-numbers already emitted, so state per group is bounded and a run with a third
-of the log spreads over many groups. Within a micro-batch the copies of a
+a block of 4096 consecutive row numbers; each group's state is one bit per row
+number, set once it is emitted, so state per group is 512 bytes and a run with
+a third of the log spreads over many groups. Within a micro-batch the copies of a
 record are ordered by delivery (earliest ingested_at, then smallest
 prediction, then label, NULLs last) before the first is kept, so the result
 does not depend on how rows are split into batches. The state is saved with
@@ -33,18 +33,22 @@ from tabulark.operators.prediction_log import LOG_COLUMNS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK = 4096
+VERSIONS = 8
 ORDER = ["ingested_at", "prediction", "label", "probability", "scored_at"]
 
 
 def _keep_first_deliveries(key, batches: Iterator[pd.DataFrame],
                            state: GroupState) -> Iterator[pd.DataFrame]:
-    seen = np.array(state.get[0] if state.exists else [], dtype=np.int64)
+    packed = np.frombuffer(state.get[0], np.uint8) if state.exists else np.zeros(BLOCK // 8, np.uint8)
+    seen = np.unpackbits(packed).astype(bool)
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(ORDER, na_position="last", kind="mergesort")
     first = pdf.drop_duplicates(subset=["row_no"], keep="first")
-    new = first[~first["row_no"].isin(seen)]
+    place = first["row_no"].to_numpy(np.int64) % BLOCK
+    new = first[~seen[place]]
     if len(new):
-        state.update((np.concatenate([seen, new["row_no"].to_numpy(np.int64)]).tolist(),))
+        seen[place] = True
+        state.update((np.packbits(seen).tobytes(),))
         yield new[LOG_COLUMNS]
 
 
@@ -54,7 +58,7 @@ def deduplicate(stream: DataFrame) -> DataFrame:
     keyed = stream.withColumn("_block", F.floor(F.col("row_no") / BLOCK))
     return keyed.groupBy("run_id", "_block").applyInPandasWithState(
         _keep_first_deliveries, stream.select(*LOG_COLUMNS).schema,
-        T.StructType([T.StructField("seen", T.ArrayType(T.LongType()))]),
+        T.StructType([T.StructField("seen", T.BinaryType())]),
         "append", GroupStateTimeout.NoTimeout)
 
 
@@ -104,15 +108,17 @@ def start_run_metrics(spark, deduplicated_table: str, schema: T.StructType, metr
                       checkpoint: str, trigger_once: bool = True):
     """Keep per-run metrics of the deduplicated log up to date: the streaming
     aggregation's state is in ``checkpoint`` and every micro-batch writes the
-    complete metrics table (one row per run) as a new ``batch_id`` partition,
-    so readers (:func:`read_run_metrics`) never see a half-written version
-    and a replayed batch only rewrites its own partition."""
+    complete metrics table (one row per run) as a new version. The latest
+    ``VERSIONS`` are kept, each in a partition of its own, so readers
+    (:func:`read_run_metrics`) never see a half-written one and a replayed
+    batch only rewrites itself."""
     counts = run_counts(spark.readStream.schema(schema).parquet(deduplicated_table))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (with_run_areas(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(metrics_table))
+        (with_run_areas(batch)
+         .withColumns({"batch_id": F.lit(batch_id), "version": F.lit(batch_id % VERSIONS)})
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("version").parquet(metrics_table))
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -124,7 +130,7 @@ def read_run_metrics(spark, metrics_table: str) -> DataFrame:
     """The latest complete version of the run metrics table."""
     versions = spark.read.parquet(metrics_table)
     latest = versions.select(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == latest).drop("batch_id")
+    return versions.where(F.col("batch_id") == latest).drop("batch_id", "version")
 
 
 def start_hourly_metrics(spark, source: str, schema: T.StructType, output: str,

@@ -69,3 +69,26 @@ def test_extract_ingest_numbers_lines_per_file(spark):
     bad = [(r.file_name, r.line_no, r.reason)
            for r in extract_stream.ingested_quarantine(spark, out).collect()]
     assert bad == [("x_test_1.csv", 4, "bad_number")]
+
+
+def test_run_metrics_keep_a_few_versions(spark, monkeypatch):
+    monkeypatch.setattr(prediction_stream, "VERSIONS", 2)
+    root = tempfile.mkdtemp(prefix="tabulark-metrics-test-")
+    source, out, ck = (os.path.join(root, n) for n in ("source", "out", "ck"))
+    # Made-up log rows, one more right prediction per arrival.
+    for i in range(4):
+        _arrive(spark, [(1, i, 1.0, 1.0, 0.9, _t(i), _t(i))], os.path.join(root, str(i)), source)
+        prediction_stream.start_run_metrics(spark, source, LOG_SCHEMA, out, ck).awaitTermination()
+        assert [r.tp for r in prediction_stream.read_run_metrics(spark, out).collect()] == [i + 1]
+    assert len(glob.glob(os.path.join(out, "version=*"))) == 2
+
+
+def test_line_numbers_force_no_broadcast(spark):
+    rows = spark.createDataFrame([("f", 0, 0, "a")], "file_name string, _start long, _row_id long, line string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = extract_stream.number_lines(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "Broadcast" not in plan
