@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tabulark.functions.strings import strip_chars
-from tabulark.operators import classifiers, encoding
+from tabulark.operators import classifiers, encoding, tuning
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.modeling import jobs
 from tabulark.sources import extract_lines
@@ -114,15 +114,15 @@ def test_regression_matches_least_squares(spark, tiny):
         assert got[split].r2 == pytest.approx(r2, rel=1e-3, abs=1e-4)
 
 
-def test_model_comparison_has_ten_rows_and_a_useful_logistic_fit(spark, tiny):
+def test_model_comparison_has_ten_rows_and_useful_fits(spark, tiny):
     rows = jobs.census_model_comparison(spark, tiny).collect()
     assert {(r.model, r.dataset) for r in rows} == {
         (m, d) for m in ("logistic_regression", "random_forest", "boosted_trees", "linear_svm",
                          "naive_bayes") for d in ("train", "test")}
+    # A constant prediction has an area of 0.5.
+    least = {"logistic_regression": 0.7, "boosted_trees": 0.68, "linear_svm": 0.7, "random_forest": 0.6}
     for r in rows:
-        assert 0.0 <= r.area_under_roc <= 1.0 and 0.0 <= r.area_under_pr <= 1.0
-    lr_test = [r for r in rows if r.model == "logistic_regression" and r.dataset == "test"][0]
-    assert lr_test.area_under_roc >= 0.7
+        assert least.get(r.model, 0.5) <= r.area_under_roc <= 1.0 and 0.0 <= r.area_under_pr <= 1.0
 
 
 def test_fit_model_suite_lists_every_model(spark, tiny):
@@ -245,3 +245,12 @@ def test_records_without_an_income_are_scored(spark, tiny, tmp_path):
         spark, rows, f"{tmp_path}/models", f"{tmp_path}/out").collect()}
     assert [got[i].status for i in range(4)] == ["scored", "scored", "unseen_value", "null_value"]
     assert got[0].probability == got[1].probability and 4 not in got
+
+
+def test_tuning_takes_the_setting_with_the_best_folds(spark, tiny):
+    train, test = jobs._train_test(jobs.prepared_census(spark, tiny))
+    # So strong a penalty leaves a constant model, whose area is 0.5.
+    grid = spark.createDataFrame([("logistic_regression", i, "reg_param", v) for i, v in enumerate((1e4, 0.0, 1e5))],
+                                 "model_name string, combination_no int, param_name string, value double")
+    best = tuning.tune_models(train, test, grid).first()
+    assert best.best_params == {"reg_param": 0.0} and best.cv_area_under_roc > 0.7
