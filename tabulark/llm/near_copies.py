@@ -13,7 +13,9 @@ Documents with equal sets are one node throughout.
 
 In a bucket of many mutual near copies, writing down every pair would grow
 with its square. There each document keeps its closest partners and the links
-of a maximum spanning forest, which join the same documents.
+of a maximum spanning forest, which join the same documents into one class.
+The links inside each class are then counted on the whole shingle sets, block
+against block, so every document gets its full number without a list of pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ SLACK = 0.12         # three standard deviations of the sketches' estimate
 BUCKET = 256         # largest bucket compared pair by pair
 ALL_PAIRS = 12       # largest bucket that writes down every pair
 CLOSEST = 3
+BLOCK_SETS, BLOCK_SHINGLES = 512, 2_000_000  # what one side of a comparison of blocks holds
 
 _MULTIPLIERS = np.random.default_rng(805).integers(1, 2 ** 63, SKETCH, np.uint64) * np.uint64(2) \
     + np.uint64(1)
@@ -61,12 +64,14 @@ def paths(lowest: np.ndarray) -> np.ndarray:
 
 
 def _signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Per row: id, digest of its shingle set (null without words), sketch and paths."""
+    """Per row: id, digest of its shingle set (null without words), the set's
+    size, sketch and paths."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, sketches, all_paths = [], [], []
+            digests, sizes, sketches, all_paths = [], [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_set(text)
+                sizes.append(len(shingles))
                 if not len(shingles):
                     digests.append(None), sketches.append(None), all_paths.append(None)
                     continue
@@ -76,11 +81,11 @@ def _signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 all_paths.append(paths(lowest).ravel())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(sketches, pa.binary()), pa.array(all_paths, pa.list_(pa.int64()))],
-                ["doc_id", "digest", "sketch", "paths"])
+                 pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), pa.array(all_paths, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "size", "sketch", "paths"])
 
     return docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("binary")) \
-        .mapInArrow(sign, "doc_id long, digest binary, sketch binary, paths array<long>")
+        .mapInArrow(sign, "doc_id long, digest binary, size long, sketch binary, paths array<long>")
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
@@ -164,42 +169,99 @@ def _candidates(buckets: DataFrame, nodes: DataFrame, similarity: float) -> Data
             .mapInArrow(compare, "a long, b long").distinct())
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str,
-              similarity: float) -> DataFrame:
-    """The pairs whose whole shingle sets reach the similarity."""
+def _shingle_sets(pairs: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Whole shingle sets, as sorted 32-bit hashes, of all nodes in ``pairs``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [(shingle_set(t) >> np.uint64(32)).astype(np.uint32).tobytes()
+            held = [np.unique((shingle_set(t) >> np.uint64(32)).astype(np.uint32)).tobytes()
                     for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(held, pa.binary())],
                                              ["node", "shingles"])
 
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return (docs.select(F.col(id_column).cast("long").alias("node"),
+                        F.col(text_column).cast("binary").alias("text"))
+            .join(ids, "node", "left_semi").mapInArrow(sets, "node long, shingles binary"))
+
+
+def _verified(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose whole shingle sets reach the similarity."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
-                common = len(np.intersect1d(x, y))
+                common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(common >= similarity * (len(x) + len(y) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.col(id_column).cast("long").alias("node"),
-                        F.col(text_column).cast("binary").alias("text")).join(ids, "node", "left_semi")
-    shingles = texts.mapInArrow(sets, "node long, shingles binary")
     return (pairs.join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", "x", "y").mapInArrow(judge, "a long, b long"))
 
 
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray], step: int = 4096) -> np.ndarray:
+    """Number of shingles that each set of ``left`` shares with each of ``right``."""
+    sets = left + right
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, place = owner[held[place] > 1], place[held[place] > 1]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], np.unique(place[order], return_inverse=True)[1]
+    common = np.zeros((len(left), len(right)))
+    for first in range(0, int(place.max(initial=-1)) + 1, step):
+        start, end = np.searchsorted(place, (first, first + step))
+        holds = np.zeros((len(sets), step), np.float32)
+        holds[owner[start:end], place[start:end] - first] = 1
+        common += holds[:len(left)] @ holds[len(left):].T
+    return common
+
+
+def _partner_counts(nodes: DataFrame, roots: DataFrame, shingles: DataFrame,
+                    similarity: float) -> DataFrame:
+    """(node, partners): rows of other nodes of its class that reach the similarity.
+
+    A class is dealt into blocks of bounded size and every two blocks meet in
+    one group of rows, which gives back one count per node."""
+    def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        held: dict[int, tuple[bytes, int, int]] = {}
+        for node, part, copies, shingles in zip(*(rows[c].to_pylist() for c in
+                                                  ("node", "part", "copies", "shingles"))):
+            held[node] = max(held.get(node, (b"", 0, 0)), (shingles, part, copies))
+        sides = [[n for n, (_, part, _) in held.items() if part == side.as_py()] for side in key[1:]]
+        sets = [[np.frombuffer(held[n][0], np.uint32) for n in side] for side in sides]
+        copies = [np.array([held[n][2] for n in side], np.int64) for side in sides]
+        common = common_shingles(*sets) if all(sides) else np.zeros(tuple(map(len, sides)))
+        sizes = [np.array([len(s) for s in side]) for side in sets]
+        linked = common >= similarity * (sizes[0][:, None] + sizes[1][None] - common)
+        if key[1] == key[2]:
+            np.fill_diagonal(linked, False)
+            return pa.table({"node": pa.array(sides[0], pa.int64()), "partners": linked @ copies[0]})
+        return pa.table({"node": pa.array(sides[0] + sides[1], pa.int64()),
+                         "partners": np.concatenate([linked @ copies[1], copies[0] @ linked])})
+
+    members = (roots.union(roots.select("root", "root").distinct())
+               .join(nodes.groupBy("node").agg(F.sum("copies").alias("copies"), F.max("size").alias("size")),
+                     "node"))
+    parts = members.groupBy("root").agg(
+        F.ceil(F.count("*") / BLOCK_SETS + F.sum("size") / BLOCK_SHINGLES).alias("parts"))
+    dealt = (members.join(parts, "root")
+             .select("root", "node", "copies", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part")))
+    return (dealt.join(shingles, "node")
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                    "node", "part", "copies", "shingles")
+            .groupBy("root", "low", "high").applyInArrow(count, "node long, partners long")
+            .groupBy("node").agg(F.sum("partners").alias("partners")))
+
+
 def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
     """Class of near copies of every row of ``docs``.
 
     Columns: doc_id, class_id (smallest doc_id linked to it, directly or over
-    others; its own if none), n_links (documents found directly linked to it,
-    equal shingle sets included; within crowded buckets only the links that
-    were kept). Texts without words, null ones included, link to nothing. Rows
+    others; its own if none), n_links (rows of its class that reach the
+    similarity with it, equal shingle sets included). Texts without words, null ones included, link to nothing. Rows
     sharing an id are one document. Rows with a null id form no class of their
     own: they take that of an equal text, or null. Other columns are ignored.
     """
@@ -207,14 +269,13 @@ def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     signed = _signed(docs, id_column, text_column).checkpoint()
     nodes = (signed.where("digest is not null").groupBy("digest")
              .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"),
-                  F.first("sketch").alias("sketch"), F.first("paths").alias("paths"))
+                  F.first("size").alias("size"), F.first("sketch").alias("sketch"),
+                  F.first("paths").alias("paths"))
              .where("node is not null").checkpoint())
     pairs = _candidates(_buckets(nodes), nodes, similarity).where("a <> b").checkpoint()
-    links = _verified(pairs, docs, id_column, text_column, similarity).distinct().checkpoint()
-    roots = connected_components(links)
-    both = links.union(links.select("b", "a")).toDF("node", "other")
-    partners = (both.join(nodes.select(F.col("node").alias("other"), "copies"), "other")
-                .groupBy("node").agg(F.sum("copies").alias("partners")))
+    shingles = _shingle_sets(pairs, docs, id_column, text_column).checkpoint()
+    roots = connected_components(_verified(pairs, shingles, similarity))
+    partners = _partner_counts(nodes, roots, shingles, similarity)
     known = (nodes.select("digest", "node", "copies")
              .join(roots, "node", "left").join(partners, "node", "left")
              .select("digest", F.coalesce("root", "node").alias("class_id"),

@@ -67,7 +67,9 @@ def test_dropping_copies_keeps_columns_and_single_rows(docs, texts):
     assert all(r.kept == "clash" and r.text == texts[r.doc_id] for r in rows if r.doc_id is not None)
 
 
-def test_near_copies_match_brute_force(docs, texts):
+@pytest.mark.parametrize("block_sets", [7, near_copies.BLOCK_SETS])
+def test_near_copies_match_brute_force(docs, texts, monkeypatch, block_sets):
+    monkeypatch.setattr(near_copies, "BLOCK_SETS", block_sets)
     sets = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if (w := words_of(t)) else set()
             for t in texts]
     group, links = list(range(len(texts))), [0] * len(texts)
@@ -78,11 +80,17 @@ def test_near_copies_match_brute_force(docs, texts):
             group = [low if g == high else g for g in group]
     found = {r.doc_id: r for r in near_copies.near_copy_classes(docs).collect()}
     assert [found[i].class_id for i in range(len(texts))] == group
-    assert all((found[i].n_links > 0) == (links[i] > 0) for i in range(len(texts)))
+    assert [found[i].n_links for i in range(len(texts))] == links
     left = {r.doc_id for r in near_copies.drop_near_copies(docs).collect()}
     assert left == set(group) | {None}
 
 
+def test_common_shingles_match_set_intersections():
+    sets = [np.unique(RANDOM.integers(0, 60, n).astype(np.uint32)) for n in (1, 9, 30, 80, 200, 40)]
+    common = near_copies.common_shingles(sets[:2], sets[2:], step=7)
+    assert common.tolist() == [[len(np.intersect1d(a, b)) for b in sets[2:]] for a in sets[:2]]
+
+
 def test_crowded_bucket_keeps_everyone_connected():
     sketches = np.repeat(RANDOM.integers(0, 256, (1, near_copies.SKETCH)), 60, 0).astype(np.uint8)
     for row in sketches:
