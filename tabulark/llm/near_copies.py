@@ -39,6 +39,7 @@ SLACK = 0.12         # three standard deviations of the sketches' estimate
 BUCKET = 256         # largest bucket compared pair by pair
 ALL_PAIRS = 12       # largest bucket that writes down every pair
 CLOSEST = 3
+SALTS = 16           # tasks that share the rows of one bucket when its size is looked up
 BLOCK_SETS, BLOCK_SHINGLES = 512, 2_000_000  # what one side of a comparison of blocks holds
 
 _MULTIPLIERS = np.random.default_rng(805).integers(1, 2 ** 63, SKETCH, np.uint64) * np.uint64(2) \
@@ -96,8 +97,10 @@ def _buckets(nodes: DataFrame) -> DataFrame:
     done = []
     for depth in range(DEPTH):
         keyed = places.select("node", "run", "path", F.col("path")[depth].alias("bucket"))
-        sizes = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        sized = keyed.join(sizes, "bucket").checkpoint()
+        sizes = (keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+                 .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))))
+        sized = (keyed.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS).cast("long")))
+                 .join(sizes, ["bucket", "salt"]).drop("salt").checkpoint())
         done.append(sized.where(F.col("n") <= BUCKET).select("bucket", "node"))
         places = sized.where(F.col("n") > BUCKET)
     # What three tokens leave together is alike throughout: deal it into random parts,
