@@ -7,8 +7,10 @@ windows. Position and length then fix where the window would have to lie, and
 an exact comparison of the words there decides.
 
 How rare a word is gets counted over all documents. The benchmark is processed
-in blocks of a fixed number of windows, so the driver and each executor hold
-one bounded index at a time however large the benchmark is.
+in blocks of a fixed number of windows: each block is broadcast, searched for in
+all documents and released before the next one, so the driver and each executor
+hold one bounded index at a time however large the benchmark is. The places
+found are written to the shared folder and combined per text.
 """
 
 from __future__ import annotations
@@ -20,13 +22,15 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.llm.text import filter_rows, words
+from tabulark.llm.text import words
+from tabulark.session import new_work_dir
 
 WINDOW = 13
 BLOCK_WINDOWS = 200_000
+HITS = "text_key binary, n_words long, places array<int>, items array<string>"
 
 
 @dataclass
@@ -71,51 +75,80 @@ def _word_counts(docs: DataFrame, text_column: str, vocabulary: Broadcast) -> di
     return {bytes(word): n for word, n in counts.collect()}
 
 
-def build_index(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
-                item_column: str = "item_id", item_text_column: str = "text",
-                window: int = WINDOW, block_windows: int = BLOCK_WINDOWS) -> list[Broadcast]:
-    """Broadcast indexes over the benchmark, one per block of windows.
+def _index(docs: DataFrame, text_column: str,
+           block: dict[tuple[bytes, ...], set[str]]) -> WindowIndex:
+    """Index of a block of windows by the word of each that is rarest in ``docs``."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(frozenset(w for key in block for w in key))
+    counts = _word_counts(docs, text_column, vocabulary)
+    vocabulary.unpersist()
+    places: dict[bytes, set[tuple[int, int]]] = {}
+    for key in block:
+        offset = min(range(len(key)), key=lambda i: (counts.get(key[i], 0), key[i], i))
+        places.setdefault(key[offset], set()).add((offset, len(key)))
+    return WindowIndex({key: frozenset(items) for key, items in block.items()},
+                       {word: tuple(sorted(at)) for word, at in places.items()})
+
+
+def overlap(doc_words: list[bytes], index: WindowIndex) -> tuple[set[int], set[str]]:
+    """Places of the words inside occurring windows, and the items these belong to."""
+    inside: set[int] = set()
+    items: set[str] = set()
+    if index.places.keys().isdisjoint(doc_words):
+        return inside, items
+    for at, word in enumerate(doc_words):
+        for offset, length in index.places.get(word, ()):
+            start = at - offset
+            if start < 0 or start + length > len(doc_words):
+                continue
+            found = index.windows.get(tuple(doc_words[start:start + length]))
+            if found is not None:
+                items |= found
+                inside.update(range(start, start + length))
+    return inside, items
+
+
+def _text_key(text_column: str) -> Column:
+    return F.unhex(F.sha2(F.col(text_column).cast("binary"), 256))
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
+          item_column: str = "item_id", item_text_column: str = "text", window: int = WINDOW,
+          block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+    """One row per distinct text that holds a window: its key, words, sorted
+    places inside windows and sorted items.
 
     Items without words have no window. An item shorter than a window is one
     window. Items with a null id mark words but are not listed."""
-    context, blocks = docs.sparkSession.sparkContext, []
+    spark, work = docs.sparkSession, new_work_dir(docs.sparkSession, "benchmark-overlap")
+    texts = docs.select(_text_key(text_column).alias("text_key"), F.col(text_column).cast("binary"))
+    spark.createDataFrame([], HITS).write.parquet(work)
     for block in _window_blocks(benchmark, item_column, item_text_column, window, block_windows):
-        vocabulary = context.broadcast(frozenset(w for key in block for w in key))
-        counts = _word_counts(docs, text_column, vocabulary)
-        vocabulary.unpersist()
-        places: dict[bytes, set[tuple[int, int]]] = {}
-        for key in block:
-            offset = min(range(len(key)), key=lambda i: (counts.get(key[i], 0), key[i], i))
-            places.setdefault(key[offset], set()).add((offset, len(key)))
-        blocks.append(context.broadcast(WindowIndex(
-            {key: frozenset(items) for key, items in block.items()},
-            {word: tuple(sorted(at)) for word, at in places.items()})))
-    return blocks
-
-
-def overlap(doc_words: list[bytes], blocks: list[Broadcast]) -> tuple[int, set[str]]:
-    """Number of words inside occurring windows, and the items these belong to."""
-    inside, items, n = bytearray(), set(), len(doc_words)
-    for block in blocks:
-        index = block.value
-        if index.places.keys().isdisjoint(doc_words):
-            continue
-        inside = inside or bytearray(n)
-        for at, word in enumerate(doc_words):
-            for offset, length in index.places.get(word, ()):
-                start = at - offset
-                if start < 0 or start + length > n:
-                    continue
-                found = index.windows.get(tuple(doc_words[start:start + length]))
-                if found is not None:
-                    items |= found
-                    inside[start:start + length] = b"\1" * length
-    return inside.count(1), items
-
-
-def is_contaminated(n_words: int, n_hit: int) -> bool:
+        shared = spark.sparkContext.broadcast(_index(docs, text_column, block))
+
+        def search(batches: Iterator[pa.RecordBatch], shared: Broadcast = shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = []
+                for key, text in zip(batch.column(0), batch.column(1).to_pylist()):
+                    doc_words = words(text)
+                    inside, items = overlap(doc_words, shared.value)
+                    if inside:
+                        rows.append((key.as_py(), len(doc_words), sorted(inside), sorted(items)))
+                columns = list(zip(*rows)) or [[]] * 4
+                kinds = (pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                                 ["text_key", "n_words", "places", "items"])
+
+        texts.mapInArrow(search, HITS).write.mode("append").parquet(work)
+        shared.unpersist()
+    # Copies of a text found the same places, so the sets stay as small as one text needs.
+    return (spark.read.schema(HITS).parquet(work).groupBy("text_key", "n_words")
+            .agg(*[F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c)
+                   for c in ("places", "items")]))
+
+
+def is_contaminated(n_words: Column, n_hit: Column) -> Column:
     """At least a twentieth of the words lie in benchmark windows."""
-    return n_hit > 0 and 20 * n_hit >= n_words
+    return (n_hit > 0) & (20 * n_hit >= n_words)
 
 
 def measure_overlap(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
@@ -127,37 +160,29 @@ def measure_overlap(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc
     and empty texts have no words and no overlap. Repeated rows are measured
     alike; other columns are ignored.
     """
-    blocks = build_index(docs, benchmark, text_column, **index_options)
+    hits = _hits(docs, benchmark, text_column, **index_options).select(
+        "text_key", F.size("places").cast("long").alias("hit"), "items")
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                doc_words = words(text)
-                n_hit, items = overlap(doc_words, blocks)
-                rows.append((len(doc_words), n_hit, len(items),
-                             hashlib.sha256(",".join(sorted(items)).encode()).hexdigest(),
-                             is_contaminated(len(doc_words), n_hit)))
-            columns = list(zip(*rows)) or [[]] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.bool_())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
-
-    chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary"))
-    return chosen.mapInArrow(
-        measure, f"doc_id {chosen.schema[0].dataType.simpleString()}, n_words long, n_hit long, "
-                 "n_items long, items_sha256 string, contaminated boolean")
+            n_words = pa.array([len(words(t)) for t in batch.column(2).to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), n_words],
+                                             ["doc_id", "text_key", "n_words"])
+
+    chosen = docs.select(F.col(id_column).alias("doc_id"), _text_key(text_column).alias("text_key"),
+                         F.col(text_column).cast("binary"))
+    counted = chosen.mapInArrow(
+        count, f"doc_id {chosen.schema[0].dataType.simpleString()}, text_key binary, n_words long")
+    n_hit, items = F.coalesce("hit", F.lit(0).cast("long")), F.coalesce("items", F.array().cast("array<string>"))
+    return counted.join(hits, "text_key", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        is_contaminated(F.col("n_words"), n_hit).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text",
                       **index_options) -> DataFrame:
     """``docs`` without the contaminated documents, all columns kept."""
-    blocks = build_index(docs, benchmark, text_column, **index_options)
-
-    def keep(texts: list[bytes | None]) -> Iterator[bool]:
-        for text in texts:
-            doc_words = words(text)
-            yield not is_contaminated(len(doc_words), overlap(doc_words, blocks)[0])
-
-    return filter_rows(docs, text_column, keep)
+    spoilt = (_hits(docs, benchmark, text_column, **index_options)
+              .where(is_contaminated(F.col("n_words"), F.size("places"))).select("text_key"))
+    return docs.join(spoilt, _text_key(text_column) == spoilt["text_key"], "left_anti")
