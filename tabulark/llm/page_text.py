@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -27,7 +28,7 @@ TEMPLATE_SHARE = 0.05   # and on at least this share of them
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>"""
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"'<]|"[^"<]*"|'[^'<]*')*+>|[^>]*>)"""
+    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>"'<]|"[^"<]*"|'[^'<]*')*+>|[^>]*>)"""
     r"""|[^<]+|<""", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
@@ -66,9 +67,11 @@ def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
 
 
 def read_page(source: str) -> Page:
-    """Split a page into blocks; malformed markup never fails."""
-    page, text, at = Page(), [], 0
+    """Split a page into blocks; malformed markup never fails. After the last
+    ``>`` no tag can end, so all but comments is text there."""
+    page, text, at, last = Page(), [], 0, source.rfind(">")
     opened: list[tuple[str, int, bool]] = []   # tag, first block, whether it hides its text
+    still_open: Counter[str] = Counter()
     hidden = articles = 0
 
     def end_block() -> None:
@@ -82,6 +85,7 @@ def read_page(source: str) -> Page:
         nonlocal hidden, articles
         while len(opened) > to:
             tag, first, hides = opened.pop()
+            still_open[tag] -= 1
             if tag not in INLINE:
                 end_block()
             if tag in CONTAINERS and len(page.blocks) > first:
@@ -91,7 +95,8 @@ def read_page(source: str) -> Page:
             hidden -= hides
             articles -= tag in ("article", "main")
 
-    while found := _TOKEN.match(source, at):
+    while at <= last:
+        found = _TOKEN.match(source, at)
         at = found.end()
         tag = found["tag"]
         if tag is None:
@@ -100,14 +105,14 @@ def read_page(source: str) -> Page:
             continue
         tag = tag.lower()
         if found["end"]:
-            for depth in range(len(opened) - 1, -1, -1):
+            for depth in range(len(opened) - 1, -1, -1) if still_open[tag] else ():
                 if opened[depth][0] == tag:
                     close(depth)
                     break
             continue
         if tag in RAW:
-            stop = re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE).search(source, at)
-            at = stop.end() if stop else len(source)
+            stop = re.compile(rf"</{tag}\b", re.IGNORECASE).search(source, at)
+            at = (source.find(">", stop.end()) + 1 if stop else 0) or len(source)
             continue
         if tag in INLINE:
             if tag == "br":
@@ -115,7 +120,8 @@ def read_page(source: str) -> Page:
         else:
             end_block()
             same = ("p", "li", "dt", "dd", "tr", "td", "th", "option")
-            for depth in range(len(opened) - 1, -1, -1):
+            closable = still_open["p"] or tag in same and still_open[tag]
+            for depth in range(len(opened) - 1, -1, -1) if closable else ():
                 if opened[depth][0] == "p" or opened[depth][0] == tag and tag in same:
                     close(depth)
                     break
@@ -124,8 +130,11 @@ def read_page(source: str) -> Page:
         if tag not in VOID:
             hides = _is_aside(tag, found["rest"], articles > 0)
             opened.append((tag, len(page.blocks), hides))
+            still_open[tag] += 1
             hidden += hides
             articles += tag in ("article", "main")
+    if not hidden:
+        text.append(html.unescape(source[at:].partition("<!--")[0]))
     close(0)
     end_block()
     return page

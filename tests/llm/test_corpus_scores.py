@@ -138,3 +138,12 @@ def test_page_text_drops_templates_of_a_site(spark):
     assert found[3].n_chars == len(found[3].text)
     assert [found[i].text for i in (50, 51, 52, 53)] == ["", "", "only\nJoin our readers today", ""]
     assert page_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_page_reading_keeps_pace_with_unclosed_markup():
+    n = 20_000   # made-up pages; searching the rest of the page for each tag would take hours
+    assert page_text.read_page("<p>Story</p>" + "<a" * n).blocks == ["Story", "<a" * n]
+    assert page_text.read_page("<p>Story</p>" + "<a" * n + ">more").blocks == ["Story", "more"]
+    assert page_text.read_page("<b>" * n + "Story" + "</i>" * n).blocks == ["Story"]
+    assert page_text.read_page("<h1>a" * n).blocks == ["a"] * n
+    assert page_text.read_page("<p>Story</p><!-- <p>hidden").blocks == ["Story"]
