@@ -6,7 +6,9 @@ probability of their Jaccard similarity. Each run splits the corpus by one
 such token; buckets that stay large split again by the next token of the path,
 and small ones are compared pair by pair on short sketches. Eight runs on
 different paths find a pair of similarity 0.8 with a probability of over 0.99
-even when its bucket splits three times.
+even when its bucket splits three times. Every further token would lose pairs,
+so a bucket that is still large after three is compared as a whole, block
+against block.
 
 Pairs that pass on the sketches are then decided on the whole shingle sets.
 Documents with equal sets are one node throughout.
@@ -36,7 +38,8 @@ SIMILARITY = 0.8
 RUNS, DEPTH = 8, 3
 SKETCH = 96          # minhash functions; a sketch keeps one byte of each
 SLACK = 0.12         # three standard deviations of the sketches' estimate
-BUCKET = 256         # largest bucket compared pair by pair
+BUCKET = 256         # largest bucket that no further token splits
+BLOCK_SKETCHES = 2048  # what one side of a comparison of sketches holds
 ALL_PAIRS = 12       # largest bucket that writes down every pair
 CLOSEST = 3
 SALTS = 16           # tasks that share the rows of one bucket when its size is looked up
@@ -90,7 +93,8 @@ def _signed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
-    """(bucket, node) for all buckets of two to about ``BUCKET`` nodes."""
+    """(bucket, node) for all buckets of two nodes or more. One that stays large
+    is dealt into parts, and every two parts share a bucket."""
     places = nodes.select("node", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(RUNS - 1)), lambda r: F.slice("paths", r * DEPTH + 1, DEPTH)))
         .alias("run", "path"))
@@ -103,38 +107,47 @@ def _buckets(nodes: DataFrame) -> DataFrame:
                  .join(sizes, ["bucket", "salt"]).drop("salt").checkpoint())
         done.append(sized.where(F.col("n") <= BUCKET).select("bucket", "node"))
         places = sized.where(F.col("n") > BUCKET)
-    # What three tokens leave together is alike throughout: deal it into random parts,
-    # other ones in each run.
-    parts = F.ceil(F.col("n") / (BUCKET // 2))
-    done.append(places.select(
-        F.xxhash64("bucket", F.pmod(F.xxhash64("node", "run"), parts)).alias("bucket"), "node"))
+    whole = (places.withColumn("parts", F.ceil(F.col("n") / BLOCK_SKETCHES))
+             .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+             .where("part <> other or parts = 1"))
+    done.append(whole.select(
+        F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("bucket"), "node"))
     buckets = done[0]
     for more in done[1:]:
         buckets = buckets.union(more)
     return buckets
 
 
+def _likeness(sketches: np.ndarray, row: int) -> np.ndarray:
+    """Share of equal sketch values of every row with ``row``, 0 for itself."""
+    # Eight values are added at a time, then the eight sums by one multiplication.
+    equal = (sketches == sketches[row]).view(np.uint64).sum(axis=1)
+    alike = (equal * np.uint64(0x0101010101010101) >> np.uint64(56)) / SKETCH
+    alike[row] = 0
+    return alike
+
+
 def bucket_links(sketches: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (i, j) of a bucket's rows to keep: all whose estimated similarity
     reaches ``least`` or, in a large bucket, each row's closest partners and a
     maximum spanning forest."""
     size = len(sketches)
-    alike = np.stack([(sketches == row).mean(axis=1) for row in sketches])
     if size <= ALL_PAIRS:
+        alike = np.stack([(sketches == row).mean(axis=1) for row in sketches])
         return np.nonzero(np.triu(alike >= least, 1))
-    np.fill_diagonal(alike, 0)
-    closest = np.argpartition(-alike, CLOSEST, axis=1)[:, :CLOSEST]
-    left, right = [np.repeat(np.arange(size), CLOSEST)], [closest.ravel()]
-    best, parent = alike[0].copy(), np.zeros(size, np.int64)
-    best[0] = -1
-    for _ in range(size - 1):
+    left, right = [], []
+    best, parent = np.zeros(size), np.zeros(size, np.int64)
+    for _ in range(size):
         new = int(best.argmax())
-        left.append([new]), right.append([parent[new]])
-        nearer = (alike[new] > best) & (best >= 0)
-        best[nearer], parent[nearer] = alike[new][nearer], new
+        alike = _likeness(sketches, new)
+        closest = np.argpartition(-alike, CLOSEST)[:CLOSEST]
+        left.append(np.full(CLOSEST + 1, new)), right.append(np.append(closest, parent[new]))
+        nearer = (alike > best) & (best >= 0)
+        best[nearer], parent[nearer] = alike[nearer], new
         best[new] = -1
     a, b = np.concatenate(left), np.concatenate(right)
-    kept = alike[a, b] >= least
+    kept = (a != b) & ((sketches[a] == sketches[b]).mean(axis=1) >= least)
     return a[kept], b[kept]
 
 

@@ -103,6 +103,18 @@ def test_crowded_bucket_keeps_everyone_connected():
     assert set(group) == {0} and len(a) < 60 * 6
 
 
+def test_all_nodes_of_a_hot_bucket_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SKETCHES", 100)
+    path = list(range(near_copies.RUNS * near_copies.DEPTH))
+    nodes = spark.createDataFrame([(i, path) for i in range(600)], "node long, paths array<long>")
+    held, met = {}, np.zeros((600, 600), bool)
+    for row in near_copies._buckets(nodes).collect():
+        held.setdefault(row.bucket, []).append(row.node)
+    for members in held.values():
+        met[np.ix_(members, members)] = True
+    assert met.all() and max(map(len, held.values())) < 300
+
+
 @pytest.mark.parametrize("block_windows", [7, 200_000])
 def test_overlap_matches_brute_force(spark, docs, texts, block_windows):
     long = texts[5].split()
