@@ -15,15 +15,19 @@ Documents with equal sets are one node throughout.
 
 In a bucket of many mutual near copies, writing down every pair would grow
 with its square. There each document keeps its closest partners and the links
-of a maximum spanning forest, which join the same documents into one class.
-The links inside each class are then counted on the whole shingle sets, block
-against block, so every document gets its full number without a list of pairs.
+of a maximum spanning forest. Sketches only estimate, so some of these fail on
+the whole sets while a link that was not written down holds. Wherever failed
+links leave documents apart, all of them are compared on the whole sets, block
+against block, and joined by the links found there.
+
+The links inside each class are counted in the same way, so every document gets
+its full number without a list of pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -233,13 +237,31 @@ def common_shingles(left: list[np.ndarray], right: list[np.ndarray], step: int =
     return common
 
 
-def _partner_counts(nodes: DataFrame, roots: DataFrame, shingles: DataFrame,
-                    similarity: float) -> DataFrame:
-    """(node, partners): rows of other nodes of its class that reach the similarity.
+def spanning_links(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links (i, j) of a symmetric matrix that join the same rows as all of them do."""
+    left, a, b = np.ones(len(linked), bool), [], []
+    for first in range(len(linked)):
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(linked[at] & left).tolist()
+            left[new] = False
+            a += [at] * len(new)
+            b += new
+            reached += new
+    return a, b
+
+
+def _compared(nodes: DataFrame, roots: DataFrame, shingles: DataFrame, similarity: float,
+              result: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Compare all nodes of each class on their whole shingle sets.
 
     A class is dealt into blocks of bounded size and every two blocks meet in
-    one group of rows, which gives back one count per node."""
-    def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    one group of rows, which gives back ``result(linked, nodes, copies, same)``:
+    who of the first block links to whom of the second, the nodes of both with
+    their numbers of rows, and whether both are the same block."""
+    def meet(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         held: dict[int, tuple[bytes, int, int]] = {}
         for node, part, copies, shingles in zip(*(rows[c].to_pylist() for c in
                                                   ("node", "part", "copies", "shingles"))):
@@ -252,9 +274,7 @@ def _partner_counts(nodes: DataFrame, roots: DataFrame, shingles: DataFrame,
         linked = common >= similarity * (sizes[0][:, None] + sizes[1][None] - common)
         if key[1] == key[2]:
             np.fill_diagonal(linked, False)
-            return pa.table({"node": pa.array(sides[0], pa.int64()), "partners": linked @ copies[0]})
-        return pa.table({"node": pa.array(sides[0] + sides[1], pa.int64()),
-                         "partners": np.concatenate([linked @ copies[1], copies[0] @ linked])})
+        return result(linked, sides, copies, key[1] == key[2])
 
     members = (roots.union(roots.select("root", "root").distinct())
                .join(nodes.groupBy("node").agg(F.sum("copies").alias("copies"), F.max("size").alias("size")),
@@ -267,10 +287,52 @@ def _partner_counts(nodes: DataFrame, roots: DataFrame, shingles: DataFrame,
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
             .select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                     "node", "part", "copies", "shingles")
-            .groupBy("root", "low", "high").applyInArrow(count, "node long, partners long")
+            .groupBy("root", "low", "high").applyInArrow(meet, schema))
+
+
+def _partner_counts(nodes: DataFrame, roots: DataFrame, shingles: DataFrame,
+                    similarity: float) -> DataFrame:
+    """(node, partners): rows of other nodes of its class that reach the similarity."""
+    def count(linked: np.ndarray, sides: list[list[int]], copies: list[np.ndarray], same: bool) -> pa.Table:
+        if same:
+            return pa.table({"node": pa.array(sides[0], pa.int64()), "partners": linked @ copies[0]})
+        return pa.table({"node": pa.array(sides[0] + sides[1], pa.int64()),
+                         "partners": np.concatenate([linked @ copies[1], copies[0] @ linked])})
+
+    return (_compared(nodes, roots, shingles, similarity, count, "node long, partners long")
             .groupBy("node").agg(F.sum("partners").alias("partners")))
 
 
+def _classes(nodes: DataFrame, pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """(node, root) of all nodes linked to a smaller one, directly or over others.
+
+    ``pairs`` join all nodes that may be linked. Where they fail on the whole
+    sets and leave more than two nodes apart, all nodes they join are compared."""
+    def join(linked: np.ndarray, sides: list[list[int]], copies: list[np.ndarray], same: bool) -> pa.Table:
+        if not same:
+            square = np.zeros((sum(linked.shape),) * 2, bool)
+            square[:len(linked), len(linked):] = linked
+            linked = square | square.T
+        a, b = spanning_links(linked)
+        held = np.array(sides[0] if same else sides[0] + sides[1], np.int64)
+        return pa.table({"a": held[a], "b": held[b]})
+
+    roots = connected_components(_verified(pairs, shingles, similarity))
+    apart = pairs
+    for end in ("a", "b"):
+        apart = (apart.join(roots.select(F.col("node").alias(end), F.col("root").alias("to")), end, "left")
+                 .withColumn(end, F.coalesce("to", end)).drop("to"))
+    groups = connected_components(apart.where("a <> b"))
+    groups = groups.union(groups.select("root", "root").distinct())
+    members = (groups.union(roots.join(groups.select(F.col("node").alias("root"), F.col("root").alias("group")), "root")
+                            .select("node", "group"))
+               .where("node <> root"))
+    unsure = members.join(members.groupBy("root").count().where("count > 1"), "root", "left_semi") \
+        .select("node", "root")
+    found = _compared(nodes, unsure, shingles, similarity, join, "a long, b long")
+    return connected_components(found.union(roots.select("node", "root")))
+
+
 def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                       similarity: float = SIMILARITY) -> DataFrame:
     """Class of near copies of every row of ``docs``.
@@ -290,7 +352,7 @@ def near_copy_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
              .where("node is not null").checkpoint())
     pairs = _candidates(_buckets(nodes), nodes, similarity).where("a <> b").checkpoint()
     shingles = _shingle_sets(pairs, docs, id_column, text_column).checkpoint()
-    roots = connected_components(_verified(pairs, shingles, similarity))
+    roots = _classes(nodes, pairs, shingles, similarity)
     partners = _partner_counts(nodes, roots, shingles, similarity)
     known = (nodes.select("digest", "node", "copies")
              .join(roots, "node", "left").join(partners, "node", "left")

@@ -85,6 +85,24 @@ def test_near_copies_match_brute_force(docs, texts, monkeypatch, block_sets):
     assert left == set(group) | {None}
 
 
+def test_near_copies_among_many_almost_alike(spark):
+    passage, texts = sentence(108), []
+    for i in range(420):   # 104 shared shingles and 14 own ones: 0.79, or 0.88 for every seventh and its copy
+        own = sentence(14)
+        texts += [f"{passage} {own}"] + [f"{passage} {own[:own.rindex(' ', 0, len(own) // 2)]} {sentence(7)}"] * (i % 7 == 0)
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(words_of, texts)]
+    group = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        common = len(sets[i] & sets[j])
+        if common >= 0.8 * (len(sets[i]) + len(sets[j]) - common):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert 300 < len(set(group)) < len(texts) - 50
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
 def test_common_shingles_match_set_intersections():
     sets = [np.unique(RANDOM.integers(0, 60, n).astype(np.uint32)) for n in (1, 9, 30, 80, 200, 40)]
     common = near_copies.common_shingles(sets[:2], sets[2:], step=7)
