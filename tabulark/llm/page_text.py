@@ -41,12 +41,17 @@ INLINE = frozenset(("a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del
 CONTAINERS = frozenset(("div", "section", "ul", "ol", "dl", "table", "figure", "details", "center"))
 NEVER_TEXT = frozenset(("head", "nav", "footer", "aside", "form", "button", "select", "svg", "canvas",
                         "object", "audio", "video", "dialog", "menu"))
-#: Words in a class, id or role that name something other than article text.
+#: Classes, ids and roles that name something other than article text, alone or
+#: together with words of ``PLACES`` (site-footer, related-posts).
 NEVER_NAMED = frozenset((
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner",
     "nav", "navigation", "navbar", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "cookie",
     "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "login",
     "share", "sharing", "social", "related", "comment", "comments", "disqus", "respond", "replies"))
+PLACES = frozenset((
+    "", "site", "page", "main", "top", "bottom", "left", "right", "primary", "secondary", "global", "post",
+    "posts", "article", "articles", "list", "links", "icons", "buttons", "bar", "box", "block", "area",
+    "section", "container", "wrapper", "widget", "form", "thread"))
 
 
 @dataclass
@@ -58,19 +63,32 @@ class Page:
     subtrees: list[tuple[int, int, int]] = field(default_factory=list)
 
 
-def _is_aside(tag: str, rest: str, in_article: bool) -> bool:
-    if tag in NEVER_TEXT or tag == "header" and not in_article:
-        return True
-    names = " ".join("".join(m) for m in _NAMES.findall(rest)).lower()
-    return bool(names) and tag not in ("html", "body") \
-        and not NEVER_NAMED.isdisjoint(re.split(r"[^a-z]+", names))
+def _is_aside(tag: str, in_article: bool) -> bool:
+    return tag in NEVER_TEXT or tag == "header" and not in_article
 
 
-def read_page(source: str) -> Page:
+def _named_aside(tag: str, rest: str) -> bool:
+    if tag in ("html", "body", "main", "article"):
+        return False
+    for name in " ".join("".join(m) for m in _NAMES.findall(rest)).lower().split():
+        words = set(re.split(r"[^a-z]+", name))
+        if not NEVER_NAMED.isdisjoint(words) and words <= NEVER_NAMED | PLACES:
+            return True
+    return False
+
+
+def read_page(source: str, shown: frozenset[int] = frozenset()) -> Page:
     """Split a page into blocks; malformed markup never fails. After the last
-    ``>`` no tag can end, so all but comments is text there."""
+    ``>`` no tag can end, so all but comments is text there.
+
+    An element whose name hides it is shown after all if it holds every article
+    of the page or most of its text: the page is then read again with the places
+    of such elements in ``shown``."""
     page, text, at, last = Page(), [], 0, source.rfind(">")
     opened: list[tuple[str, int, bool]] = []   # tag, first block, whether it hides its text
+    named: dict[int, tuple[int, int, int]] = {}   # by depth: place, text and articles before it
+    closed: list[tuple[int, int, int]] = []       # place, text and articles in it
+    length = found_articles = 0                   # of all that no tag hides
     still_open: Counter[str] = Counter()
     hidden = articles = 0
 
@@ -93,6 +111,9 @@ def read_page(source: str) -> Page:
                 page.subtrees.append((int.from_bytes(blake2b(held, digest_size=8).digest(), "big",
                                                      signed=True), first, len(page.blocks)))
             hidden -= hides
+            if len(opened) in named:
+                place, text_before, articles_before = named.pop(len(opened))
+                closed.append((place, length - text_before, found_articles - articles_before))
             articles -= tag in ("article", "main")
 
     while at <= last:
@@ -100,8 +121,11 @@ def read_page(source: str) -> Page:
         at = found.end()
         tag = found["tag"]
         if tag is None:
-            if not hidden and (found[0] == "<" or found[0][0] != "<"):
-                text.append(html.unescape(found[0]))
+            if found[0] == "<" or found[0][0] != "<":
+                if hidden == len(named):
+                    length += len(found[0].strip())
+                if not hidden:
+                    text.append(html.unescape(found[0]))
             continue
         tag = tag.lower()
         if found["end"]:
@@ -128,16 +152,24 @@ def read_page(source: str) -> Page:
                 if opened[depth][0] in CONTAINERS or opened[depth][0] in ("article", "main", "body"):
                     break
         if tag not in VOID:
-            hides = _is_aside(tag, found["rest"], articles > 0)
+            hides = _is_aside(tag, articles > 0)
+            if not hides and found.start() not in shown and _named_aside(tag, found["rest"]):
+                hides, named[len(opened)] = True, (found.start(), length, found_articles)
+            found_articles += tag in ("article", "main") and hidden == len(named)
             opened.append((tag, len(page.blocks), hides))
             still_open[tag] += 1
             hidden += hides
             articles += tag in ("article", "main")
+    rest = source[at:].partition("<!--")[0]
+    if hidden == len(named):
+        length += len(rest.strip())
     if not hidden:
-        text.append(html.unescape(source[at:].partition("<!--")[0]))
+        text.append(html.unescape(rest))
     close(0)
     end_block()
-    return page
+    again = frozenset(place for place, inside, within in closed
+                      if 2 * inside > length or 0 < within == found_articles)
+    return read_page(source, again) if again and not shown else page
 
 
 def main_text(page: Page, templates: set[int]) -> str:

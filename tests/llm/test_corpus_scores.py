@@ -140,6 +140,20 @@ def test_page_text_drops_templates_of_a_site(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_names_of_elements_never_hide_the_article():
+    def blocks(source: str) -> list[str]:
+        return page_text.read_page(source).blocks
+
+    story = "<p>A story that goes on for quite a while.</p>"
+    text = ["A story that goes on for quite a while."]
+    for tag, name in (("div", "content has-sidebar"), ("main", "no-sidebar"), ("article", "post social"),
+                      ("section", "related-work"), ("div", "sidebar"), ("span", "notice")):
+        assert blocks(f'<{tag} class="{name}">{story}</{tag}><div id="site-footer">Imprint</div>') == text
+    assert blocks(f'<div class="sidebar"><article>{story}</article></div><div>{"menu " * 50}</div>')[0] == text[0]
+    for name in ("ad", "related-posts", "cookie-banner", "x comments"):
+        assert blocks(f'<article>{story}<div class="{name}">Buy</div></article>') == text
+
+
 def test_page_reading_keeps_pace_with_unclosed_markup():
     n = 20_000   # made-up pages; searching the rest of the page for each tag would take hours
     assert page_text.read_page("<p>Story</p>" + "<a" * n).blocks == ["Story", "<a" * n]
