@@ -3,9 +3,9 @@
 Each page is reduced to the text blocks of its article. Elements that never
 hold article text go by their name or by what their class says they are.
 What is left of a site's template is found by counting: every container
-element is hashed with all it holds, the pages of a host that show the same
-subtree are counted, and subtrees that recur across many pages of a host are
-deleted there.
+element is hashed with all it holds, and subtrees that a host shows on several
+pages are deleted there if the rest of these pages differs. Copies of one page
+repeat its article too, but with the same rest.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from tabulark.session import new_work_dir
 
-TEMPLATE_PAGES = 5      # a template subtree shows on at least so many pages of its host
-TEMPLATE_SHARE = 0.05   # and on at least this share of them
+TEMPLATE_PAGES = 5   # a template subtree shows among at least so many different rests of pages
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>"""
@@ -107,9 +106,7 @@ def read_page(source: str, shown: frozenset[int] = frozenset()) -> Page:
             if tag not in INLINE:
                 end_block()
             if tag in CONTAINERS and len(page.blocks) > first:
-                held = "\n".join((tag, *page.blocks[first:])).encode()
-                page.subtrees.append((int.from_bytes(blake2b(held, digest_size=8).digest(), "big",
-                                                     signed=True), first, len(page.blocks)))
+                page.subtrees.append((_hash("\n".join((tag, *page.blocks[first:]))), first, len(page.blocks)))
             hidden -= hides
             if len(opened) in named:
                 place, text_before, articles_before = named.pop(len(opened))
@@ -172,25 +169,36 @@ def read_page(source: str, shown: frozenset[int] = frozenset()) -> Page:
     return read_page(source, again) if again and not shown else page
 
 
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+
+
+def rests(page: Page) -> dict[int, int]:
+    """Per container subtree of the page, a hash of the text outside of it: that
+    of the article, or of the whole page if it has none."""
+    sums, whole = [0], True not in page.in_article
+    for block, in_article in zip(page.blocks, page.in_article):
+        sums.append(sums[-1] + (_hash(block) if in_article or whole else 0))
+    return {subtree: (sums[-1] - sums[end] + sums[first]) % 2 ** 63 for subtree, first, end in page.subtrees}
+
+
 def main_text(page: Page, templates: set[int]) -> str:
     """Blocks of the article, or of the whole page if it has none, without the
-    template subtrees. A subtree that holds most of the text is no template."""
+    template subtrees."""
     kept = [a or True not in page.in_article for a in page.in_article]
-    total = sum(len(b) for b, k in zip(page.blocks, kept) if k)
     for subtree, first, end in page.subtrees:
-        if subtree in templates and 2 * sum(map(len, page.blocks[first:end])) <= total:
+        if subtree in templates:
             kept[first:end] = [False] * (end - first)
     return "\n".join(b for b, k in zip(page.blocks, kept) if k)
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
-                 template_share: float = TEMPLATE_SHARE) -> DataFrame:
+def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """Main text of every page.
 
     Columns: page_id, url, text (blocks joined by line ends, white space in
     them collapsed, character references decoded), n_chars. Null and empty
     pages have the empty text. Pages without a host in their url share one.
-    Repeated rows count as pages of their own; other columns are ignored.
+    Other columns are ignored.
 
     The list of template subtrees per page is written to the shared folder, so
     its size is known when it is joined to the pages.
@@ -203,18 +211,20 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES,
 
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [sorted({s[0] for s in read_page(t).subtrees}) for t in batch.column(2).to_pylist()]
+            held = [list(rests(read_page(t)).items()) for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(held, pa.list_(pa.int64()))],
-                ["page_key", "host", "subtrees"])
+                [batch.column(0), batch.column(1),
+                 pa.array([[s for s, _ in h] for h in held], pa.list_(pa.int64())),
+                 pa.array([[r for _, r in h] for h in held], pa.list_(pa.int64()))],
+                ["page_key", "host", "subtrees", "rests"])
 
     shown = (rows.select("page_key", "host", "html")
-             .mapInArrow(subtrees, "page_key long, host string, subtrees array<long>")
-             .select("page_key", "host", F.explode("subtrees").alias("subtree")))
-    hosts = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    templates = (shown.groupBy("host", "subtree").agg(F.count("*").alias("shown"))
-                 .where(F.col("shown") >= template_pages).join(hosts, "host")
-                 .where(F.col("shown") >= template_share * F.col("pages")).select("host", "subtree"))
+             .mapInArrow(subtrees, "page_key long, host string, subtrees array<long>, rests array<long>")
+             .select("page_key", "host", F.explode(F.arrays_zip("subtrees", "rests")).alias("held"))
+             .select("page_key", "host", F.col("held.subtrees").alias("subtree"), F.col("held.rests").alias("rest")))
+    templates = (shown.select("host", "subtree", "rest").distinct()
+                 .groupBy("host", "subtree").agg(F.count("*").alias("shown"))
+                 .where(F.col("shown") >= template_pages).select("host", "subtree"))
     path = new_work_dir(spark, "page-templates")
     (shown.join(templates, ["host", "subtree"]).groupBy("page_key")
      .agg(F.collect_set("subtree").alias("templates")).write.parquet(path))

@@ -140,6 +140,18 @@ def test_page_text_drops_templates_of_a_site(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def test_page_text_drops_long_and_rare_templates_but_no_copied_article(spark):
+    menu = f"<div><p>{'All our departments and offices. ' * 5}</p></div>"
+    article = f"<div><p>{'One report that was saved again and again. ' * 3}</p></div>"
+    html = [f"{menu}<p>Short {i}.</p>" for i in range(6)] + [f"{article}<p>End.</p>"] * 6 \
+        + [f"<p>Page {i}</p>" for i in range(300)]
+    pages = spark.createDataFrame([(i, f"https://a.example/{i}", h) for i, h in enumerate(html)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert [found[i] for i in range(6)] == [f"Short {i}." for i in range(6)]
+    assert all(found[i].startswith("One report") for i in range(6, 12))
+
+
 def test_names_of_elements_never_hide_the_article():
     def blocks(source: str) -> list[str]:
         return page_text.read_page(source).blocks
