@@ -3,11 +3,12 @@ to one task.
 
 ``Window.partitionBy(g).orderBy(o)`` places every row of a group in a single
 task, so one large group (a column with millions of levels, a scoring run with
-a third of the log) becomes one straggler. Here a small sample of the rows cuts
-each group into ranges of the order; a window runs within (group, range), and
-the totals of a group's earlier ranges are added. Groups too small to be
-sampled are one range. Everything is a built-in expression, and the result
-equals the window's running sum.
+a third of the log) becomes one straggler. Here a sample of the rows cuts each
+group into ranges of the order; a window runs within (group, range), and the
+totals of a group's earlier ranges are added. One row in ``ROWS_PER_RANGE`` is
+a cut, so there are more ranges the more rows there are, and groups too small
+to be sampled are one range. Everything is a built-in expression, and the
+result equals the window's running sum.
 """
 
 from __future__ import annotations
@@ -16,31 +17,45 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-RANGES = 64
+ROWS_PER_RANGE = 50_000
+MOST_CUTS = 4096
+
+
+def _cuts_below(cuts: Column, at: Column) -> Column:
+    """How many of the ascending ``cuts`` lie below ``at``. Looking at every
+    s-th of them first, s being the root of their number, keeps thousands of
+    cuts as cheap as a few dozen."""
+    step = F.ceil(F.sqrt(F.size(cuts))).cast("int")
+    firsts = F.transform(F.sequence(F.lit(0), F.floor((F.size(cuts) - 1) / step).cast("int")),
+                         lambda i: F.get(cuts, i * step))
+    before = F.size(F.filter(firsts, lambda cut: cut < at)) - 1
+    return F.when(before < 0, 0).otherwise(before * step + F.size(
+        F.filter(F.slice(cuts, F.greatest(before, F.lit(0)) * step + 1, step), lambda cut: cut < at)))
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                    measures: Sequence[str], outputs: Sequence[str] | None = None,
-                   ranges: int = RANGES) -> DataFrame:
+                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add, for each row, the inclusive running sum of each integer measure
     within its group, by ascending ``order`` (negate a number to count down).
 
     ``order`` must be a total order within a group (ties would make the sums
     depend on arrival order); its NULLs come first. NULL measures count as 0.
     The output keeps all input columns plus one bigint column per measure
-    (named ``cum_<measure>`` unless ``outputs`` is given). At most ``ranges``
-    cuts are made over all groups together, in proportion to their rows, so
-    both broadcast tables are that small whatever the data size.
+    (named ``cum_<measure>`` unless ``outputs`` is given). Groups are cut in
+    proportion to their rows, about every ``rows_per_range`` of them but at most
+    ``MOST_CUTS`` times altogether, which bounds both broadcast tables.
     """
     outputs = list(outputs) if outputs else [f"cum_{m}" for m in measures]
     keyed = df.withColumns({
         "_group": F.struct(*([F.col(g).alias(f"g{i}") for i, g in enumerate(group_cols)]
                              or [F.lit(0).alias("g0")])),
         "_at": F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])})
-    cuts = (keyed.select("_group", "_at").orderBy(F.xxhash64("_group", "_at")).limit(ranges)
+    cuts = (keyed.select("_group", "_at", F.xxhash64("_group", "_at").alias("_drawn"))
+            .where(F.pmod("_drawn", F.lit(rows_per_range)) == 0).orderBy("_drawn").limit(MOST_CUTS)
             .groupBy(F.col("_group").alias("_cut_group"))
-            .agg(F.collect_list("_at").alias("_cuts")))
-    passed = F.size(F.filter("_cuts", lambda cut: cut < F.col("_at")))
+            .agg(F.sort_array(F.collect_list("_at")).alias("_cuts")))
+    passed = _cuts_below(F.col("_cuts"), F.col("_at"))
     ranged = (keyed.join(F.broadcast(cuts), F.col("_group").eqNullSafe(F.col("_cut_group")), "left")
               .withColumn("_range", F.when(F.col("_cuts").isNull(), 0).otherwise(passed))
               .drop("_cut_group", "_cuts"))

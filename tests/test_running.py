@@ -11,14 +11,14 @@ from tabulark.operators.curves import ranking_areas
 from tabulark.operators.running import rank_within_groups, running_totals
 
 
-@pytest.mark.parametrize("seed,ranges", [(1, 3), (2, 8), (3, 64)])
-def test_running_totals_match_the_window(spark, seed, ranges):
+@pytest.mark.parametrize("seed,rows_per_range", [(1, 1000), (2, 40), (3, 2)])
+def test_running_totals_match_the_window(spark, seed, rows_per_range):
     rng = random.Random(seed)
     rows = [(rng.choice(["a", "b", None]), rng.randint(0, 400), rng.randint(0, 3))
             for _ in range(3000)]
     df = (spark.createDataFrame(rows, "g string, k int, m int")
           .groupBy("g", "k").agg(F.sum("m").cast("bigint").alias("m")))
-    got = running_totals(df, ["g"], [-F.col("k")], ["m"], ranges=ranges)
+    got = running_totals(df, ["g"], [-F.col("k")], ["m"], rows_per_range=rows_per_range)
     w = Window.partitionBy("g").orderBy(F.col("k").desc()).rowsBetween(
         Window.unboundedPreceding, 0)
     expected = df.withColumn("cum_m", F.sum("m").over(w))
