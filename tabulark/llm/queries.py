@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulark.llm import (benchmark_overlap, exact_copies, languages, leaked_secrets,
-                          near_copies, packing, page_text, personal_data, quality, toxicity)
+                          near_copies, packing, page_text, personal_data, quality, ranked_search,
+                          source_mixing, toxicity, whitening)
 from tabulark.sources.tables import read_table
 
 
@@ -70,3 +72,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return ranked_search.search_documents(read_table(spark, folder, "documents"),
+                                          read_table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    mixed = source_mixing.mix_sources(read_table(spark, folder, "documents"))
+    return (mixed.groupBy("source", "source_row", "doc_id", "size", "source_size", "target")
+            .agg(F.sum("taken").alias("taken"))
+            .select("doc_id", "size", "source_size", "target", "taken"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Uncorrelated components of every embedding."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
