@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tabulark.llm.tokens import TokenIds
 
 CAPACITY = 2048
-GROUP_DOCUMENTS = 100_000
+GROUP_PIECES = 200_000
 PIECE_SCHEMA = "doc_id {id}, piece int, start long, length long, ids_crc32 long"
 
 
@@ -30,8 +30,8 @@ def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np
     """Sequence number and offset of each piece; longest pieces first.
 
     Moving a sequence from gap g to gap g - s changes the sum of squares by
-    2 * (open[g - s] - open[g] + 1), opening a new one by 2 * open[capacity - s]
-    + 1. Full sequences do not count. Ties go to the smallest gap.
+    2 * (open[g - s] - open[g] + 1). Full sequences do not count. Ties go to the
+    smallest gap. A new sequence is opened only if the piece fits nowhere.
     """
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     opened = np.zeros(capacity + 1, np.int64)
@@ -59,12 +59,13 @@ def place(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np
 def encoded_pieces(docs: DataFrame, tokenizer_json: str, id_column: str, text_column: str,
                    capacity: int) -> DataFrame:
     """One row per piece: documents longer than ``capacity`` are cut from the
-    end, so only the first piece may be shorter."""
+    end, so only the first piece may be shorter. ``row`` numbers the pieces, so
+    that those of repeated rows differ."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     chosen = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = TokenIds(shared.value)
+        tokens, made = TokenIds(shared.value), TaskContext.get().partitionId() << 40
         for batch in batches:
             source, rows = [], []
             for at, text in enumerate(batch.column(1).to_pylist()):
@@ -79,15 +80,17 @@ def encoded_pieces(docs: DataFrame, tokenizer_json: str, id_column: str, text_co
             kinds = (pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(source, pa.int64())),
-                 *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+                 *(pa.array(c, k) for c, k in zip(columns, kinds)),
+                 pa.array(range(made, made + len(rows)), pa.int64())],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "row"])
+            made += len(rows)
 
-    return chosen.mapInArrow(cut, PIECE_SCHEMA.format(id=chosen.schema[0].dataType.simpleString()))
+    return chosen.mapInArrow(cut, PIECE_SCHEMA.format(id=chosen.schema[0].dataType.simpleString()) + ", row long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_id",
                    text_column: str = "text", capacity: int = CAPACITY,
-                   group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+                   group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Where each piece of each document goes.
 
     A document is its token ids followed by one id 0; a null text counts as
@@ -97,12 +100,14 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_column: str = "doc_i
     gaps). Repeated rows are packed as separate documents; other columns are
     ignored. An empty table gives no rows.
 
-    Groups hold about ``group_documents`` documents, which bounds a task's
-    memory; each group leaves less than a handful of sequences unfilled.
+    Groups hold about ``group_pieces`` pieces or fewer, which bounds a task's
+    memory; each group leaves less than a handful of sequences unfilled. A text
+    has no more tokens than bytes, which bounds its pieces before it is encoded.
     """
-    groups = max(1, -(-docs.count() // group_documents))
+    bound = F.ceil((F.coalesce(F.octet_length(text_column), F.lit(0)) + 1) / capacity)
+    groups = max(1, -(-(docs.agg(F.sum(bound)).first()[0] or 0) // group_pieces))
     pieces = (encoded_pieces(docs, tokenizer_json, id_column, text_column, capacity)
-              .repartition(groups, F.xxhash64("doc_id", "piece", "ids_crc32")))
+              .repartition(groups, F.xxhash64("row")).drop("row"))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = list(batches)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import tiktoken
@@ -11,6 +12,9 @@ from tokenizers import Tokenizer
 #: How byte-level BPE vocabularies split text before merging bytes.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
+#: Splitting needs stack space for every character of a run of white space.
+LONGEST_SPACE = 10_000
+_SPACE = re.compile(r"\s+")
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -24,8 +28,9 @@ def _byte_of_symbol() -> dict[str, int]:
 class TokenIds:
     """Encodes texts with the vocabulary of a tokenizer file's JSON content.
 
-    Texts that spell out a special token go through the tokenizer itself; for
-    all others the same merges run several times faster from byte ranks.
+    Texts that spell out a special token or hold very long runs of white space
+    go through the tokenizer itself; for all others the same merges run several
+    times faster from byte ranks.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -40,6 +45,7 @@ class TokenIds:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text`` as unsigned 32-bit integers."""
-        if any(s in text for s in self._special):
+        if any(s in text for s in self._special) or (len(text) > LONGEST_SPACE and any(
+                m.end() - m.start() > LONGEST_SPACE for m in _SPACE.finditer(text))):
             return np.array(self._whole.encode(text, add_special_tokens=False).ids, np.uint32)
         return np.array(self._encoding.encode_ordinary(text), np.uint32)

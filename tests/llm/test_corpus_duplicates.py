@@ -6,14 +6,17 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabulark.llm import benchmark_overlap, exact_copies, near_copies, packing
 from tabulark.llm.queries import tokenizer_json
+from tabulark.llm.tokens import TokenIds
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, digest int"
 RANDOM = np.random.default_rng(3)
@@ -158,7 +161,7 @@ def test_overlap_matches_brute_force(spark, docs, texts, block_windows):
 
 def test_packing_round_trip(docs, texts):
     tokenizer, places = Tokenizer.from_str(tokenizer_json()), {}
-    rows = packing.pack_documents(docs, tokenizer_json(), group_documents=40).collect()
+    rows = packing.pack_documents(docs, tokenizer_json(), group_pieces=400).collect()
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         pieces = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
@@ -177,6 +180,21 @@ def test_packing_round_trip(docs, texts):
     assert len(places) <= sum(r.length for r in rows) / 2048 + 3
 
 
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000, "a" + "\t " * 1_000_000 + "b", "a" * 2_000_000])
+def test_very_long_runs_have_the_ids_of_the_tokenizer(text):
+    ids = Tokenizer.from_str(tokenizer_json()).encode(text, add_special_tokens=False).ids
+    assert TokenIds(tokenizer_json()).encode(text).tolist() == ids
+
+
+def test_packing_spreads_repeated_rows(spark):
+    docs = spark.range(1, 2).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"))
+    docs = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3000)))).repartition(3)
+    rows = packing.pack_documents(docs, tokenizer_json(), group_pieces=500).collect()
+    per_group = Counter(r.sequence_id >> 40 for r in rows)
+    assert len(rows) == 3000 and len(per_group) == 6 and max(per_group.values()) < 700
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 3000
+
+
 def test_empty_tables(spark, docs):
     none, benchmark = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert exact_copies.mark_copies(none).count() == exact_copies.drop_copies(none).count() == 0
