@@ -10,15 +10,19 @@ the per-run aggregations after it combine partially before their shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from tabulark.functions.metrics import confusion_aggregates, with_hard_areas
 
 LOG_COLUMNS = ["run_id", "row_no", "label", "prediction", "probability", "scored_at",
                "ingested_at"]
 RECORD_KEY = ["run_id", "row_no"]
+RESAMPLES = 2000
+SKETCH_SIZE = 1000
 
 
 def delivery_order() -> list[Column]:
@@ -174,13 +178,79 @@ def calibration_drift(log: DataFrame) -> DataFrame:
     rate in each, and drift = gap_last - gap_first, over rows with a label and
     a probability. Rows are reduced to one per run and month before runs are
     gathered."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("scored_at") / 86400).cast("int"))
     gap = F.avg("probability") - F.avg((F.col("label") == 1.0).cast("double"))
     months = (log.where(F.col("label").isNotNull() & F.col("probability").isNotNull())
-              .groupBy("run_id", F.trunc(day, "month").alias("month"))
+              .groupBy("run_id", F.trunc(utc_day("scored_at"), "month").alias("month"))
               .agg(F.count(F.lit(1)).alias("n"), gap.alias("gap")))
     return months.groupBy("run_id").agg(
         F.min("month").alias("first_month"), F.max("month").alias("last_month"),
         F.min_by("n", "month").alias("n_first"), F.max_by("n", "month").alias("n_last"),
         F.min_by("gap", "month").alias("gap_first"), F.max_by("gap", "month").alias("gap_last"),
     ).withColumn("drift", F.col("gap_last") - F.col("gap_first"))
+
+
+def metric_intervals(log: DataFrame, share: float = 0.95, resamples: int = RESAMPLES,
+                     seed: int = 0) -> DataFrame:
+    """Per run: rows, both hard-prediction areas and the bounds between which
+    ``share`` of their values lie when the run's rows are drawn anew with
+    replacement.
+
+    The areas depend on the four confusion counts alone, and the counts of n
+    rows drawn with replacement follow a multinomial distribution. So the log is
+    read once to count, and every run is drawn ``resamples`` times from its
+    counts, the same way each time."""
+    cells = ["tp", "fp", "fn", "tn"]
+    counts = hard_metrics(log, ["run_id"])
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for runs in batches:
+            for run in runs.itertuples():
+                held = np.array([run.tp, run.fp, run.fn, run.tn])
+                drawn = np.random.default_rng([seed, abs(int(run.run_id))]).multinomial(
+                    run.n_rows, held / run.n_rows, resamples)
+                yield pd.DataFrame(drawn, columns=cells).assign(run_id=run.run_id)
+
+    drawn = with_hard_areas(counts.select("run_id", "n_rows", *cells).mapInPandas(
+        draw, "tp long, fp long, fn long, tn long, run_id long"))
+    ends = [(1 - share) / 2, (1 + share) / 2]
+    bounds = drawn.groupBy("run_id").agg(F.percentile("area_under_roc", ends).alias("roc"),
+                                         F.percentile("area_under_pr", ends).alias("pr"))
+    return counts.join(bounds, "run_id").select(
+        "run_id", F.col("n_rows").alias("n"), "area_under_roc", F.col("roc")[0].alias("roc_low"),
+        F.col("roc")[1].alias("roc_high"), "area_under_pr", F.col("pr")[0].alias("pr_low"),
+        F.col("pr")[1].alias("pr_high"))
+
+
+def setting_effects(metrics: DataFrame, runs: DataFrame, settings: str = "params") -> DataFrame:
+    """Per model, dataset, model setting and its value: runs and their mean
+    areas. Every numeric field of the struct column ``settings`` is a setting;
+    a NULL field is none."""
+    fields = [f.name for f in runs.schema[settings].dataType if isinstance(f.dataType, T.NumericType)]
+    entries = F.array(*[F.struct(F.lit(f).alias("setting"), F.col(f"{settings}.`{f}`").cast("double").alias("value"))
+                        for f in fields])
+    return (metrics.join(runs.select("run_id", F.inline(entries)).where("value is not null"), "run_id")
+            .groupBy("model_name", "dataset", "setting", "value")
+            .agg(F.count(F.lit(1)).alias("n_runs"), F.avg("area_under_roc").alias("mean_area_under_roc"),
+                 F.avg("area_under_pr").alias("mean_area_under_pr")))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC date of ``ts``, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def daily_summaries(log: DataFrame, size: int = SKETCH_SIZE) -> DataFrame:
+    """Per run and UTC day: n_rows with a probability and a quantile sketch of
+    these. A sketch holds a few times ``size`` numbers at most."""
+    return (log.where(F.col("probability").isNotNull()).groupBy("run_id", utc_day("scored_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.kll_sketch_agg_double("probability", size).alias("sketch")))
+
+
+def period_quantiles(summaries: DataFrame, period: Column, shares: dict[str, float]) -> DataFrame:
+    """Quantiles of the probabilities per run and ``period``, an expression over
+    the ``day`` of :func:`daily_summaries`, from these summaries alone. For a
+    sketch size of 1000 ranks are off by less than 0.5% of the rows."""
+    merged = summaries.groupBy("run_id", period).agg(
+        F.sum("n_rows").alias("n_rows"), F.kll_merge_agg_double("sketch").alias("_sketch"))
+    return merged.select("*", *[F.kll_sketch_get_quantile_double("_sketch", F.lit(share)).alias(name)
+                                for name, share in shares.items()]).drop("_sketch")

@@ -1,5 +1,5 @@
-"""Running totals within groups, in a given order, without giving a whole group
-to one task.
+"""Running totals and neighbouring rows within groups, in a given order, without
+giving a whole group to one task.
 
 ``Window.partitionBy(g).orderBy(o)`` places every row of a group in a single
 task, so one large group (a column with millions of levels, a scoring run with
@@ -33,6 +33,33 @@ def _cuts_below(cuts: Column, at: Column) -> Column:
         F.filter(F.slice(cuts, F.greatest(before, F.lit(0)) * step + 1, step), lambda cut: cut < at)))
 
 
+def in_ranges(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+               rows_per_range: int) -> DataFrame:
+    """``df`` with ``_group``, ``_at`` (the values of ``order``) and the number
+    of its ``_range`` within the group."""
+    keyed = df.withColumns({
+        "_group": F.struct(*([F.col(g).alias(f"g{i}") for i, g in enumerate(group_cols)]
+                             or [F.lit(0).alias("g0")])),
+        "_at": F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])})
+    cuts = (keyed.select("_group", "_at", F.xxhash64("_group", "_at").alias("_drawn"))
+            .where(F.pmod("_drawn", F.lit(rows_per_range)) == 0).orderBy("_drawn").limit(MOST_CUTS)
+            .groupBy(F.col("_group").alias("_cut_group"))
+            .agg(F.sort_array(F.collect_list("_at")).alias("_cuts")))
+    passed = _cuts_below(F.col("_cuts"), F.col("_at"))
+    return (keyed.join(F.broadcast(cuts), F.col("_group").eqNullSafe(F.col("_cut_group")), "left")
+            .withColumn("_range", F.when(F.col("_cuts").isNull(), 0).otherwise(passed))
+            .drop("_cut_group", "_cuts"))
+
+
+def _with_earlier(ranged: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Attach to each row what ``earlier`` (_group, _range, ...) says of the
+    ranges before its own: at most one row per cut."""
+    named = earlier.where("_range > 0").withColumnsRenamed(
+        {"_group": "_earlier_group", "_range": "_earlier_range"})
+    return ranged.join(F.broadcast(named), F.col("_group").eqNullSafe(F.col("_earlier_group"))
+                       & (F.col("_range") == F.col("_earlier_range")), "left")
+
+
 def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
                    measures: Sequence[str], outputs: Sequence[str] | None = None,
                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
@@ -47,35 +74,33 @@ def running_totals(df: DataFrame, group_cols: Sequence[str], order: Sequence[Col
     ``MOST_CUTS`` times altogether, which bounds both broadcast tables.
     """
     outputs = list(outputs) if outputs else [f"cum_{m}" for m in measures]
-    keyed = df.withColumns({
-        "_group": F.struct(*([F.col(g).alias(f"g{i}") for i, g in enumerate(group_cols)]
-                             or [F.lit(0).alias("g0")])),
-        "_at": F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])})
-    cuts = (keyed.select("_group", "_at", F.xxhash64("_group", "_at").alias("_drawn"))
-            .where(F.pmod("_drawn", F.lit(rows_per_range)) == 0).orderBy("_drawn").limit(MOST_CUTS)
-            .groupBy(F.col("_group").alias("_cut_group"))
-            .agg(F.sort_array(F.collect_list("_at")).alias("_cuts")))
-    passed = _cuts_below(F.col("_cuts"), F.col("_at"))
-    ranged = (keyed.join(F.broadcast(cuts), F.col("_group").eqNullSafe(F.col("_cut_group")), "left")
-              .withColumn("_range", F.when(F.col("_cuts").isNull(), 0).otherwise(passed))
-              .drop("_cut_group", "_cuts"))
-
+    ranged = in_ranges(df, group_cols, order, rows_per_range)
     amounts = [F.coalesce(F.col(m).cast("bigint"), F.lit(0).cast("bigint")) for m in measures]
     earlier = (Window.partitionBy("_group").orderBy("_range")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (ranged.groupBy("_group", "_range")
                .agg(*[F.sum(a).alias(f"_total{i}") for i, a in enumerate(amounts)])
-               .select(F.col("_group").alias("_offset_group"), F.col("_range").alias("_offset_range"),
-                       *[F.sum(f"_total{i}").over(earlier).alias(f"_offset{i}")
-                         for i in range(len(amounts))])
-               .where("_offset_range > 0"))
+               .select("_group", "_range", *[F.sum(f"_total{i}").over(earlier).alias(f"_offset{i}")
+                                             for i in range(len(amounts))]))
     within = (Window.partitionBy("_group", "_range").orderBy("_at")
               .rowsBetween(Window.unboundedPreceding, 0))
-    return (ranged.withColumns({f"_sum{i}": F.sum(a).over(within) for i, a in enumerate(amounts)})
-            .join(F.broadcast(offsets), F.col("_group").eqNullSafe(F.col("_offset_group"))
-                  & (F.col("_range") == F.col("_offset_range")), "left")
-            .select(*df.columns, *[(F.col(f"_sum{i}") + F.coalesce(f"_offset{i}", F.lit(0))).alias(o)
-                                   for i, o in enumerate(outputs)]))
+    summed = ranged.withColumns({f"_sum{i}": F.sum(a).over(within) for i, a in enumerate(amounts)})
+    return _with_earlier(summed, offsets).select(
+        *df.columns, *[(F.col(f"_sum{i}") + F.coalesce(f"_offset{i}", F.lit(0))).alias(o)
+                       for i, o in enumerate(outputs)])
+
+
+def previous_values(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                    value: str, output: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Add ``output``: ``value`` in the row before, within the group and by
+    ascending ``order``; NULL in a group's first row. Order by falling values to
+    look at the row after. ``order`` must be a total order within a group."""
+    ranged = in_ranges(df, group_cols, order, rows_per_range).withColumn("_value", F.struct(value))
+    ends = (ranged.groupBy("_group", "_range").agg(F.max_by("_value", "_at").alias("_end"))
+            .withColumn("_end", F.lag("_end").over(Window.partitionBy("_group").orderBy("_range"))))
+    before = F.lag("_value").over(Window.partitionBy("_group", "_range").orderBy("_at"))
+    return _with_earlier(ranged.withColumn("_before", before), ends).select(
+        *df.columns, F.coalesce("_before", "_end")[value].alias(output))
 
 
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],

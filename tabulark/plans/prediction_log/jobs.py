@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabulark.functions.hashing import md5_bucket
 from tabulark.functions.metrics import confusion_aggregates, with_hard_areas
-from tabulark.operators import curves, prediction_log as plog
+from tabulark.operators import calibration, curves, prediction_log as plog, scoring_history as history
 from tabulark.session import new_work_dir
 from tabulark.sources.tables import read_table, write_table
 
@@ -148,3 +148,54 @@ def calibration_drift(spark: SparkSession, folder: str) -> DataFrame:
     positive rate moved from its first to its last month of scoring, after
     keeping the earliest delivery."""
     return plog.calibration_drift(_deduplicated(spark, folder))
+
+
+def outdated_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scored record: the newest model fitted for its dataset by then, and
+    whether the record's own model was outdated."""
+    last = _log(spark, folder).agg(F.max("scored_at")).first()[0]
+    return history.newest_models(_deduplicated(spark, folder), _runs(spark, folder),
+                                 F.lit(last).cast("timestamp"))
+
+
+def concurrent_run_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of the same model that scored records at the same time."""
+    return history.concurrent_runs(_deduplicated(spark, folder), _runs(spark, folder))
+
+
+def model_succession_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: predictions changed, mended and broken since the run fitted
+    before it for the same dataset."""
+    return history.succession_changes(_deduplicated(spark, folder), _runs(spark, folder))
+
+
+def run_record_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: about how many records it shares with the run fitted before it
+    for the same dataset."""
+    return history.record_overlap(_log(spark, folder), _runs(spark, folder))
+
+
+def run_metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Both hard-prediction areas of each run with their 95% confidence intervals."""
+    return plog.metric_intervals(_deduplicated(spark, folder))
+
+
+def setting_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean areas of the runs per model setting and its value."""
+    return plog.setting_effects(compare_models(spark, folder), _runs(spark, folder))
+
+
+def probability_quantile_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Monthly quantiles of each run's probabilities. Writes summaries/, one per
+    run and day, and reads nothing else for the quantiles."""
+    summaries = write_table(plog.daily_summaries(_deduplicated(spark, folder)),
+                            output or new_work_dir(spark, "probabilities"), "summaries")
+    month = F.trunc("day", "month").alias("month")
+    return plog.period_quantiles(summaries, month, {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+
+
+def probability_recalibration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The true positive rate that each predicted probability of a run stands
+    for, written as corrections/ for later scoring."""
+    rates = calibration.calibrated_rates(_deduplicated(spark, folder), ["run_id"])
+    return write_table(rates, output or new_work_dir(spark, "recalibration"), "corrections")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window, functions as F
 
 from tabulark.operators.curves import ranking_areas
-from tabulark.operators.running import rank_within_groups, running_totals
+from tabulark.operators.running import previous_values, rank_within_groups, running_totals
 
 
 @pytest.mark.parametrize("seed,rows_per_range", [(1, 1000), (2, 40), (3, 2)])
@@ -26,6 +26,15 @@ def test_running_totals_match_the_window(spark, seed, rows_per_range):
         sorted(map(tuple, expected.collect()), key=repr)
 
 
+@pytest.mark.parametrize("rows_per_range", [3, 50_000])
+def test_previous_values_match_the_window(spark, rows_per_range):
+    df = spark.range(2000).select(F.when(F.col("id") % 7 > 1, "hot").when(F.col("id") % 7 > 0, "b").alias("g"),
+                                  F.when(F.col("id") % 5 > 0, F.col("id")).alias("v"), F.hash("id").alias("k"))
+    got = previous_values(df, ["g"], [-F.col("k")], "v", "before", rows_per_range)
+    expected = df.withColumn("before", F.lag("v").over(Window.partitionBy("g").orderBy(F.col("k").desc())))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_rank_without_groups_is_a_global_row_number(spark):
     df = spark.range(500).withColumn("v", (F.col("id") * 7919) % 500)
     ranked = rank_within_groups(df, [], [F.col("v")], "r")
