@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,10 @@ from tabulark.llm import (benchmark_overlap, exact_copies, languages, leaked_sec
 from tabulark.sources.tables import read_table
 
 
+#: States in DuckDB's dialect what :func:`benchmark_search` returns.
+SEARCH_SQL = resources.files("tabulark.llm").joinpath("ranked_search.sql").read_text()
+
+
 def tokenizer_json(path: str | None = None) -> str:
     """Content of a tokenizer file; by default the 50k byte-level BPE
     vocabulary in the folder that TOKENIZER_DIR names."""

@@ -7,7 +7,6 @@ import os
 import re
 from collections import Counter
 from fractions import Fraction
-from importlib import resources
 
 import duckdb
 import numpy as np
@@ -28,7 +27,7 @@ def test_search_matches_sql(spark, request, which):
     for name in ("documents", "benchmark"):
         path = os.path.join(folder, f"{name}.parquet")
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    expected = con.sql(resources.files("tabulark.llm").joinpath("ranked_search.sql").read_text()).fetchall()
+    expected = con.sql(queries.SEARCH_SQL).fetchall()
     found = queries.benchmark_search(spark, folder).select("item_id", "rank", "doc_id", "score").collect()
     assert expected and sorted(map(tuple, found)) == sorted(expected)
 
