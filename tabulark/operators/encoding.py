@@ -30,6 +30,7 @@ from tabulark.operators.summaries import long_values
 from tabulark.session import new_work_dir
 
 ENCODED, NULL_VALUE, UNSEEN_VALUE = "encoded", "null_value", "unseen_value"
+ROWS_PER_PARTITION = 20_000
 
 
 def fit_levels(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -70,13 +71,13 @@ def attach_indexes(df: DataFrame, levels: DataFrame, columns: Sequence[str]) ->
 
 
 def spread_for_fitting(df: DataFrame) -> DataFrame:
-    """Give iterative fits at least one partition per core: a small input
-    (one file, one partition) would otherwise run every iteration on a single
-    core. Large inputs keep their partitioning."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Deal encoded rows (label, features, ...) evenly for iterative fits. Number
+    and content of the partitions follow from the rows alone, not from files or
+    cores, so a model that samples rows per partition is the same on every
+    cluster."""
+    keyed = df.withColumn("_key", F.xxhash64(*df.columns))
+    parts = max(1, -(-df.count() // ROWS_PER_PARTITION))
+    return keyed.repartition(parts, "_key").sortWithinPartitions("_key").drop("_key")
 
 
 @dataclass

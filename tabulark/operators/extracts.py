@@ -12,12 +12,23 @@ from tabulark.operators.columns import factor_columns
 from tabulark.operators.profiles import TEST, TRAIN, assert_same_schema, clean_strings, tagged
 
 UNKNOWN, CONFLICTING, REPEATED = "unknown", "conflicting", "repeated"
+CHUNK_ROWS = 10_000
+
+
+def repeat_rows(df: DataFrame, times: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Each row as often as its column ``times`` says, without that column. A
+    row is first repeated once per ``chunk_rows``, then these are dealt to all
+    tasks, so one that is repeated very often is not written by a single task."""
+    chunks = df.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), F.col(times) - 1, F.lit(chunk_rows).cast("long"))))
+    last = F.least(F.col("_first") + chunk_rows, F.col(times)) - 1
+    return (chunks.repartition(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns], "_first"))
+            .withColumn("_row", F.explode(F.sequence("_first", last))).drop("_first", "_row", times))
 
 
 @dataclass
 class CleanExtracts:
-    """Kept records (split and the cleaned columns) and removed rows. Equal
-    removed rows of a split are one row of the quarantine, counted in n_rows."""
+    """Kept records (split and the cleaned columns) and one row per removed row,
+    with its reason."""
     records: DataFrame
     quarantine: DataFrame
 
@@ -61,4 +72,4 @@ def clean_extracts(train: DataFrame, test: DataFrame, target: str, marker: str =
     quarantine = (removed(counts.where("_unknown"), UNKNOWN)
                   .unionByName(removed(known.where("_targets > 1"), CONFLICTING))
                   .unionByName(removed(kept, REPEATED, one_stays=True)))
-    return CleanExtracts(kept.select(home.alias("split"), *columns), quarantine)
+    return CleanExtracts(kept.select(home.alias("split"), *columns), repeat_rows(quarantine, "n_rows"))

@@ -41,17 +41,20 @@ def census_feature_preparation(spark: SparkSession, folder: str,
     """(split, label, features) for every encodable census row, income being
     the target. Writes rows/ and quarantine/ (by split) and encoder/, the
     fitted encoding."""
-    prepared = prepared_census(spark, folder)
-    output = output or new_work_dir(spark, "features")
+    return _write_prepared(prepared_census(spark, folder), output or new_work_dir(spark, "features"))
+
+
+def _write_prepared(prepared: encoding.PreparedSplits, output: str) -> DataFrame:
     prepared.encoder.save(f"{output}/encoder")
     write_table(prepared.quarantine, output, "quarantine", ["split"])
     return write_table(prepared.with_array_features(), output, "rows", ["split"])
 
 
-def prepare_numeric_target(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_numeric_target(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """(split, label, features) with weekly hours as the label and every
-    string column, income included, one-hot encoded."""
-    return prepared_census(spark, folder, NUMERIC_TARGET).with_array_features()
+    string column, income included, one-hot encoded. Writes the same tables as
+    :func:`census_feature_preparation`."""
+    return _write_prepared(prepared_census(spark, folder, NUMERIC_TARGET), output or new_work_dir(spark, "features"))
 
 
 def feature_width_report(spark: SparkSession, folder: str) -> DataFrame:

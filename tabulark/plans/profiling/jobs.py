@@ -112,10 +112,10 @@ def describe_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_wrangling_report(spark: SparkSession, folder: str,
-                            show_summary: bool = False) -> DataFrame:
+                            show_summary: bool = True) -> DataFrame:
     """Mean and sample stddev of weekly hours per age, ordered by age (NULL
-    first). With ``show_summary`` the count, mean, stddev, min and max of every
-    column are printed first."""
+    first). Prints the count, mean, stddev, min and max of every column first,
+    unless ``show_summary`` is off."""
     train, _ = _splits(spark, folder)
     if show_summary:
         summaries.describe_columns(train).show(truncate=False)

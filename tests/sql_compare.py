@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ["census_train", "census_test", "census_lines", "model_runs", "scored_rows",
-          "param_grid"]
+          "param_grid", "documents", "benchmark"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

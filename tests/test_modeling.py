@@ -24,6 +24,29 @@ def test_job_matches_reference_sql(spark, request, name, which):
     assert_matches_sql(df, folder, reference_sql("modeling", name))
 
 
+@pytest.mark.parametrize("which", ["tiny", "odd"])
+def test_numeric_target_sets_rows_aside(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    kept = jobs.prepare_numeric_target(spark, folder, str(tmp_path))
+    aside = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert {r.reason for r in aside.select("reason").distinct().collect()} <= {"null_value", "unseen_value"}
+    for split in ("train", "test"):
+        total = spark.read.parquet(f"{folder}/census_{split}.parquet").count()
+        assert kept.where(F.col("split") == split).count() + aside.where(F.col("split") == split).count() == total
+
+
+def test_rows_for_fits_are_dealt_alike_from_any_partitioning(spark, tiny, monkeypatch):
+    monkeypatch.setattr(encoding, "ROWS_PER_PARTITION", 500)
+    rows = jobs.prepared_census(spark, tiny).rows.where("split = 'train'")
+
+    def forest(partitions: int):
+        dealt = encoding.spread_for_fitting(rows.repartition(partitions))
+        model = classifiers.fit_suite(dealt, ["random_forest"])["random_forest"]
+        return dealt.rdd.getNumPartitions(), model.toDebugString.split("\n", 1)[1]
+
+    assert forest(2) == forest(7)
+
+
 def test_encoders_are_fitted_on_train_only(spark, tiny):
     train = spark.read.parquet(f"{tiny}/census_train.parquet")
     test = spark.read.parquet(f"{tiny}/census_test.parquet")

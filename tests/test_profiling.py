@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.operators import profiles, summaries
+from tabulark.operators import extracts, profiles, summaries
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.profiling import jobs
 from tests.sql_compare import assert_matches_sql
@@ -53,7 +53,8 @@ def test_clean_extracts_account_for_every_row(spark, request, which, tmp_path):
     removed = spark.read.parquet(f"{tmp_path}/quarantine")
     assert {r.reason for r in removed.select("reason").distinct().collect()} <= {
         "unknown", "conflicting", "repeated"}
-    gone = {r.split: r.n for r in removed.groupBy("split").agg(F.sum("n_rows").alias("n")).collect()}
+    gone = {r.split: r.n for r in removed.groupBy("split").agg(F.count("*").alias("n")).collect()}
+    assert "n_rows" not in removed.columns
     for split in ("train", "test"):
         total = spark.read.parquet(f"{folder}/census_{split}.parquet").count()
         assert records.where(F.col("split") == split).count() + gone.get(split, 0) == total
@@ -67,3 +68,17 @@ def test_an_empty_split_is_listed(spark, tiny):
         rows = report(train, train.limit(0)).where("split = 'test'").collect()
         assert sorted((r.column_name, r.n_rows) for r in rows) == [("education", 0), ("sex", 0)]
     assert tuple(summaries.duplicate_summary(train.limit(0)).first()) == (0, 0, 0, 0)
+
+
+def test_a_frequent_record_is_repeated_by_several_tasks(spark):
+    rows = spark.createDataFrame([("hot", 2500), ("b", 1), (None, 3)], "v string, n long")
+    repeated = extracts.repeat_rows(rows, "n", chunk_rows=100)
+    assert {r.v: r["count"] for r in repeated.groupBy("v").count().collect()} == {"hot": 2500, "b": 1, None: 3}
+    chunks = repeated.groupBy(F.spark_partition_id()).count().collect()
+    assert len(chunks) == 1 or max(r["count"] for r in chunks) < 2500
+
+
+def test_wrangling_report_shows_every_column(spark, tiny, capsys):
+    jobs.census_wrangling_report(spark, tiny)
+    shown = capsys.readouterr().out
+    assert all(c in shown for c in spark.read.parquet(f"{tiny}/census_train.parquet").columns)
