@@ -10,7 +10,6 @@ outvoted. A text whose two best codewords cost nearly the same is ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulark.llm.text import _WORD_BYTES, fold_of
+from tabulark.llm.text import _WORD_BYTES, fold_of, lowest_hashes
 
 FEATURES = 4096
 SAMPLE_TEXTS = 4000       # labelled texts that the classifiers learn from, all languages together
@@ -28,7 +27,6 @@ RANDOM_BITS = 48
 AMBIGUOUS_BELOW = 0.6
 UNKNOWN = "und"
 _SEGMENT = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigram_profile(text: bytes) -> np.ndarray:
@@ -92,12 +90,17 @@ def learn_languages(docs: DataFrame, usable: Column, most: int = SAMPLE_TEXTS) -
     """Fit on at most ``most`` of the ``usable`` documents with a language,
     shared evenly between languages; None if there are none."""
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    languages = sorted(r[0] for r in labelled.select("lang").distinct().collect())
+    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
     if not languages:
         return None
+    quota = max(1, most // len(languages))
+    # Few enough rows per language pass this bound to be ordered in one task.
+    bound = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, lowest_hashes(quota, n))])
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= max(1, most // len(languages))).select("doc_id").distinct())
+    chosen = (labelled.select("doc_id", "lang").where(F.xxhash64("doc_id") <= bound[F.col("lang")])
+              .withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= quota).select("doc_id").distinct())
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +136,7 @@ def identify_languages(docs: DataFrame, folds: int = 4, held_out: int = 2,
         for batch in batches:
             names, scores = [], []
             for text in batch.column(2).to_pylist():
-                if not text or model is None or not _LETTER.search(text):
+                if not text or model is None or not any(map(str.isalpha, text)):
                     names.append(UNKNOWN), scores.append(0.0)
                     continue
                 costs = model.costs(trigram_profile(text.encode())[None])[0]

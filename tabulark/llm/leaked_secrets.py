@@ -6,12 +6,13 @@ letters and digits takes a battery of randomness tests in the encoding its
 characters suggest: chi-squared uniformity over the alphabet, runs above and
 below the alphabet's middle, and correlation of neighbouring characters.
 
-A token is reported when two things hold. None of the tests rejects that it
+A token is reported when two things hold. The battery does not reject that it
 is random; and its characters are so evenly spread that word-like text of that
-length would rarely reach it. The second is a p-value per token, and the
-Benjamini-Hochberg rule over all tokens of similar length holds the expected
-share of false reports at ``false_share``. Short tokens can hardly give small
-p-values and are therefore rarely reported without a fixed pattern.
+length would rarely reach it. Both are p-values per token, judged by the
+Benjamini-Hochberg rule over all tokens of similar length: of the tokens that
+the battery rejects, at most ``WRONGLY_REJECTED`` are expected to be random, and
+of those reported at most ``false_share`` to be text. Short tokens can hardly
+give small p-values and are therefore rarely reported without a fixed pattern.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.llm.spans import count_of, joined, matches, overlaps
+from tabulark.llm.spans import apart_from, count_of, joined, matches
 
 BASE_KINDS = ("assign", "access", "hex")
 ASSIGN = (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -39,7 +40,7 @@ ALPHABETS = {
 #: Sums of squared and cubed letter frequencies of natural text.
 TEXT_SQUARES, TEXT_CUBES = 0.066, 0.0056
 LENGTH_STEPS = (24, 32, 48, 64, 96)
-RANDOM_LIMIT = 3.9   # standard deviations at which a test rejects randomness
+WRONGLY_REJECTED = 0.01
 STEPS_PER_UNIT = 20  # of the natural logarithm of a p-value
 
 
@@ -59,9 +60,9 @@ def _probability_below(z: Column) -> Column:
 
 
 def randomness(token: Column) -> Column:
-    """Struct of (random, p_text, step) for a token: whether the battery lets
-    it pass as random, the probability that text of its length is spread as
-    evenly, and the token's length class."""
+    """Struct of (p_random, p_text, step) for a token: the probability that a
+    random token does as badly in one of the three tests, that text of its
+    length is spread as evenly, and the token's length class."""
     body = F.regexp_replace(token, "=+$", "")
     alphabet = F.lit(ALPHABETS[""])
     for pattern, letters in reversed(ALPHABETS.items()):
@@ -85,9 +86,10 @@ def randomness(token: Column) -> Column:
     text_deviation = F.sqrt(2 * n * (n - 1) * (TEXT_SQUARES + 2 * (n - 2) * TEXT_CUBES
                                                - (2 * n - 3) * TEXT_SQUARES ** 2))
     step = sum(((n >= limit).cast("int") for limit in LENGTH_STEPS), F.lit(0))
+    worst = F.least(_probability_below(-uniform), 2 * _probability_below(-F.abs(runs)),
+                    2 * _probability_below(-F.abs(serial)))
     return F.struct(
-        ((uniform < RANDOM_LIMIT) & (F.abs(runs) < RANDOM_LIMIT) & (F.abs(serial) < RANDOM_LIMIT))
-        .alias("random"),
+        F.least(3 * worst, F.lit(1.0)).alias("p_random"),
         _probability_below((squares - text_mean) / text_deviation).alias("p_text"),
         step.alias("step"))
 
@@ -124,22 +126,29 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     rows = (docs.select(F.col(id_column).alias("doc_id"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
             .withColumn("base", base_spans(text))
-            .withColumn("tokens", F.filter(
-                matches(text, TOKEN, "random", len(BASE_KINDS), has_token,
-                        lambda found: found.rlike(mixed)),
-                lambda s: ~overlaps(s, F.col("base")))))
-    log_step = F.ceil(F.log(F.greatest("judged.p_text", F.lit(1e-12))) * STEPS_PER_UNIT).cast("int")
+            .withColumn("tokens", matches(text, TOKEN, "random", len(BASE_KINDS), has_token,
+                                          lambda found: found.rlike(mixed)))
+            .withColumn("tokens", apart_from(F.col("tokens"), F.col("base"))))
+
+    def logarithm(p: Column) -> Column:
+        return F.log(F.greatest(p, F.lit(1e-12))) * STEPS_PER_UNIT
+
     histogram = (rows.where(has_token).select(F.explode("tokens").alias("span"))
                  .select(randomness(F.col("span.found")).alias("judged"))
-                 .groupBy("judged.step", log_step.alias("log_step")).count().collect())
-    limits = discovery_limits([tuple(r) for r in histogram], false_share)
+                 .groupBy("judged.step", F.ceil(logarithm(F.col("judged.p_random"))).cast("int").alias("p_random"),
+                          F.ceil(logarithm(F.col("judged.p_text"))).cast("int").alias("p_text")).count().collect())
+    not_random = discovery_limits([(r[0], r[1], r[3]) for r in histogram], WRONGLY_REJECTED)
+    not_text = discovery_limits([(r[0], r[2], r[3]) for r in histogram], false_share)
 
     def reported(span: Column) -> Column:
-        judged, allowed = randomness(span["found"]), F.lit(-1e9)
-        for step, limit in limits.items():
-            allowed = F.when(judged["step"] == step, F.lit(float(limit))).otherwise(allowed)
-        return judged["random"] & (
-            F.log(F.greatest(judged["p_text"], F.lit(1e-12))) * STEPS_PER_UNIT <= allowed)
+        def within(judged: Column, p: str, limits: dict[int, float]) -> Column:
+            allowed = F.lit(-1e9)
+            for step, limit in limits.items():
+                allowed = F.when(judged["step"] == step, F.lit(float(limit))).otherwise(allowed)
+            return logarithm(judged[p]) <= allowed
+
+        return F.exists(F.array(randomness(span["found"])), lambda judged: within(
+            judged, "p_text", not_text) & ~within(judged, "p_random", not_random))
 
     base, everything = F.col("base"), F.concat("base", F.filter("tokens", reported))
     return rows.select(

@@ -41,12 +41,15 @@ CONTAINERS = frozenset(("div", "section", "ul", "ol", "dl", "table", "figure", "
 NEVER_TEXT = frozenset(("head", "nav", "footer", "aside", "form", "button", "select", "svg", "canvas",
                         "object", "audio", "video", "dialog", "menu"))
 #: Classes, ids and roles that name something other than article text, alone or
-#: together with words of ``PLACES`` (site-footer, related-posts).
-NEVER_NAMED = frozenset((
-    "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner",
-    "nav", "navigation", "navbar", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "cookie",
-    "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "login",
-    "share", "sharing", "social", "related", "comment", "comments", "disqus", "respond", "replies"))
+#: together with words of ``PLACES`` (site-footer, related-posts). The article
+#: may still lie in an element with a name of the first list.
+OFTEN_ASIDE = frozenset((
+    "nav", "navigation", "navbar", "menu", "breadcrumb", "breadcrumbs", "sidebar", "footer", "banner",
+    "promo", "notice", "social"))
+COMMENTS = frozenset(("comment", "comments", "disqus", "respond", "replies"))
+ALWAYS_ASIDE = COMMENTS | frozenset((
+    "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "cookie", "cookies", "consent",
+    "popup", "modal", "newsletter", "subscribe", "signup", "login", "share", "sharing", "related"))
 PLACES = frozenset((
     "", "site", "page", "main", "top", "bottom", "left", "right", "primary", "secondary", "global", "post",
     "posts", "article", "articles", "list", "links", "icons", "buttons", "bar", "box", "block", "area",
@@ -66,23 +69,29 @@ def _is_aside(tag: str, in_article: bool) -> bool:
     return tag in NEVER_TEXT or tag == "header" and not in_article
 
 
-def _named_aside(tag: str, rest: str) -> bool:
-    if tag in ("html", "body", "main", "article"):
-        return False
+def _named_aside(tag: str, rest: str) -> str:
+    """'always' or 'often' for an element whose name says that it holds no
+    article text, else ''. An article is only ever a reader's comment."""
+    if tag in ("html", "body", "main"):
+        return ""
+    always, often = (COMMENTS, frozenset()) if tag == "article" else (ALWAYS_ASIDE, OFTEN_ASIDE)
+    kind = ""
     for name in " ".join("".join(m) for m in _NAMES.findall(rest)).lower().split():
         words = set(re.split(r"[^a-z]+", name))
-        if not NEVER_NAMED.isdisjoint(words) and words <= NEVER_NAMED | PLACES:
-            return True
-    return False
+        if words <= ALWAYS_ASIDE | OFTEN_ASIDE | PLACES:
+            if not always.isdisjoint(words):
+                return "always"
+            kind = kind or ("often" if not often.isdisjoint(words) else "")
+    return kind
 
 
 def read_page(source: str, shown: frozenset[int] = frozenset()) -> Page:
     """Split a page into blocks; malformed markup never fails. After the last
     ``>`` no tag can end, so all but comments is text there.
 
-    An element whose name hides it is shown after all if it holds every article
-    of the page or most of its text: the page is then read again with the places
-    of such elements in ``shown``."""
+    An element whose name hides it often but not always is shown after all if it
+    holds every article of the page or most of its text: the page is then read
+    again with the places of such elements in ``shown``."""
     page, text, at, last = Page(), [], 0, source.rfind(">")
     opened: list[tuple[str, int, bool]] = []   # tag, first block, whether it hides its text
     named: dict[int, tuple[int, int, int]] = {}   # by depth: place, text and articles before it
@@ -150,9 +159,12 @@ def read_page(source: str, shown: frozenset[int] = frozenset()) -> Page:
                     break
         if tag not in VOID:
             hides = _is_aside(tag, articles > 0)
-            if not hides and found.start() not in shown and _named_aside(tag, found["rest"]):
+            aside = "" if hides else _named_aside(tag, found["rest"])
+            if aside == "always":
+                hides = True
+            elif aside and found.start() not in shown:
                 hides, named[len(opened)] = True, (found.start(), length, found_articles)
-            found_articles += tag in ("article", "main") and hidden == len(named)
+            found_articles += tag in ("article", "main") and aside != "always" and hidden == len(named)
             opened.append((tag, len(page.blocks), hides))
             still_open[tag] += 1
             hidden += hides
@@ -200,8 +212,9 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
     pages have the empty text. Pages without a host in their url share one.
     Other columns are ignored.
 
-    The list of template subtrees per page is written to the shared folder, so
-    its size is known when it is joined to the pages.
+    Subtrees are written to the shared folder, so that each page is split into
+    blocks only twice: to count its subtrees and to take its text. So is the list
+    of templates per page, whose size is then known when it joins the pages.
     """
     spark = pages.sparkSession
     host = F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z]+://([^/?#:]+)", 1)
@@ -218,17 +231,19 @@ def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> Data
                  pa.array([[r for _, r in h] for h in held], pa.list_(pa.int64()))],
                 ["page_key", "host", "subtrees", "rests"])
 
-    shown = (rows.select("page_key", "host", "html")
+    path = new_work_dir(spark, "page-templates")
+    held = (rows.select("page_key", "host", "html")
              .mapInArrow(subtrees, "page_key long, host string, subtrees array<long>, rests array<long>")
              .select("page_key", "host", F.explode(F.arrays_zip("subtrees", "rests")).alias("held"))
              .select("page_key", "host", F.col("held.subtrees").alias("subtree"), F.col("held.rests").alias("rest")))
+    held.write.parquet(f"{path}/subtrees")
+    shown = spark.read.schema(held.schema).parquet(f"{path}/subtrees")
     templates = (shown.select("host", "subtree", "rest").distinct()
                  .groupBy("host", "subtree").agg(F.count("*").alias("shown"))
                  .where(F.col("shown") >= template_pages).select("host", "subtree"))
-    path = new_work_dir(spark, "page-templates")
     (shown.join(templates, ["host", "subtree"]).groupBy("page_key")
-     .agg(F.collect_set("subtree").alias("templates")).write.parquet(path))
-    marked = rows.join(spark.read.parquet(path), "page_key", "left")
+     .agg(F.collect_set("subtree").alias("templates")).write.parquet(f"{path}/templates"))
+    marked = rows.join(spark.read.parquet(f"{path}/templates"), "page_key", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

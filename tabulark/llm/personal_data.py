@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulark.llm.spans import count_of, joined, matches, overlaps
+from tabulark.llm.spans import apart_from, count_of, joined, matches
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -74,17 +74,15 @@ def base_spans(text: Column) -> Column:
                 lambda found: F.length(_digits(found)).between(9, 15)))
 
 
-def _features(text: Column, span: Column) -> list[Column]:
+def _features(span: Column) -> list[Column]:
     """The features of a span as booleans, in the order of ``FEATURES``."""
-    found, digits = span["found"], _digits(span["found"])
-    before = F.lower(F.substring(text, F.greatest(span["start"] - F.lit(39), F.lit(1)),
-                                 F.least(span["start"], F.lit(40))))
+    found, digits, before = span["found"], _digits(span["found"]), F.lower(span["before"])
     return [
         (span["rank"] < len(BASE_KINDS)) | found.rlike(
             r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$|[(\[]at[)\]]"),
         ~found.rlike(r"^(?:(?:19|20|21)[0-9]{2}[ ./-][0-9]{2}[ ./-][0-9]{2}"
                      r"|[0-9]{2}[ ./-][0-9]{2}[ ./-](?:19|20|21)?[0-9]{2})$"),
-        before.rlike("|".join(CONTACT_WORDS)),
+        before.rlike(rf"(?<!\p{{L}})(?:{'|'.join(CONTACT_WORDS)})(?!\p{{L}})"),
         before.rlike(r"[:#(]\s*$"),
         F.length(digits) >= 9,
         F.size(F.array_distinct(F.regexp_extract_all(found, F.lit("[ ./-]"), F.lit(0)))) <= 1,
@@ -125,7 +123,7 @@ def _with_candidates(docs: DataFrame, id_column: str, text_column: str) -> DataF
     loose = matches(F.col("text"), LOOSE, "contact", len(BASE_KINDS),
                     F.col("text").rlike(r"[0-9][ ./-]\(?[0-9]|[(\[]at[)\]]"),
                     lambda found: F.lit(True))
-    return found.withColumn("loose", F.filter(loose, lambda s: ~overlaps(s, F.col("base"))))
+    return found.withColumn("loose", loose).withColumn("loose", apart_from(F.col("loose"), F.col("base")))
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -139,9 +137,9 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     nothing is fitted and only the fixed patterns count.
     """
     rows = _with_candidates(docs, id_column, text_column)
-    votes = (rows.select("text", F.explode(F.concat("base", "loose")).alias("span"))
+    votes = (rows.select(F.explode(F.concat("base", "loose")).alias("span"))
              .select(*[f.cast("int").alias(n) for n, f in
-                       zip(FEATURES, _features(F.col("text"), F.col("span")))])
+                       zip(FEATURES, _features(F.col("span")))])
              .groupBy(*FEATURES).count().orderBy(*FEATURES).collect())
     if votes:
         table = np.array(votes, float)
@@ -151,7 +149,7 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
         def accepted(span: Column) -> Column:
             score = F.lit(float(weights[-1]))
-            for weight, feature in zip(weights, _features(F.col("text"), span)):
+            for weight, feature in zip(weights, _features(span)):
                 score = score + feature.cast("int") * float(weight)
             return score >= float(np.log(threshold / (1 - threshold)))
 

@@ -31,6 +31,13 @@ def fold_of(doc_id: str = "doc_id", folds: int = 4) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds
 
 
+def lowest_hashes(wanted: int, rows: int) -> int:
+    """A bound that the hashes of at least ``wanted`` of ``rows`` ids do not
+    exceed, and those of a few times as many at most."""
+    share = min(1.0, (3 * wanted + 50) / max(rows, 1))
+    return min(2 ** 63 - 1, int(share * 2 ** 64) - 2 ** 63)
+
+
 def filter_rows(docs: DataFrame, text_column: str,
                 keep: Callable[[list[bytes | None]], Iterable[bool]]) -> DataFrame:
     """Rows of ``docs``, all columns unchanged, whose text ``keep`` accepts.
@@ -53,7 +60,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Colum
     ``usable`` selects rows of ``labels``. The sample is the same on every run:
     the rows whose ids hash lowest. Its bound makes it safe to broadcast, so
     the texts are only scanned."""
-    chosen = (labels.where(usable & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    known = labels.where(usable & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+    distinct = known.agg(F.approx_count_distinct("doc_id", 0.02)).first()[0]
+    chosen = (known.where(F.xxhash64("doc_id") <= lowest_hashes(most, distinct))
               .select("doc_id", F.col(label).cast("int").alias("label")).distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most))
     return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))

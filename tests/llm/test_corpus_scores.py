@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import numpy as np
 import pytest
@@ -166,6 +167,64 @@ def test_names_of_elements_never_hide_the_article():
         assert blocks(f'<article>{story}<div class="{name}">Buy</div></article>') == text
 
 
+def test_comments_and_notices_never_replace_the_story():
+    story, talk = "<p>A short story.</p>", "<p>I have a lot to say about this. </p>" * 9   # made-up readers' comments
+    for page in (f'<div>{story}</div><div class="comments">{talk}</div>',
+                 f'<article>{story}<div class="comments">{talk}</div></article>',
+                 f'<article>{story}</article><section id="cookie-banner">{talk}</section>',
+                 f'<div>{story}</div><div class="comments"><article>{talk}</article></div>',
+                 f'<div>{story}</div><article class="comment">{talk}</article>',
+                 f'<div class="sidebar"><article>{story}</article></div><div class="comments">{talk}</div>',
+                 f'<div class="has-sidebar">{story}</div><div class="login">{talk}</div>'):
+        assert page_text.read_page(page).blocks == ["A short story."]
+
+
+def test_fractions_and_superscripts_are_no_letters(spark, tables):
+    docs, _ = tables
+    mixed = docs.select("doc_id", "text", "lang").union(
+        spark.createDataFrame([(-1, "½ ² ①", None), (-2, "½ Haus und Garten", None)], "doc_id long, text string, lang string"))
+    found = {r.doc_id: r.lang_pred for r in languages.identify_languages(mixed).where("doc_id < 0").collect()}
+    assert found[-1] == "und" != found[-2]
+
+
+def test_texts_with_many_matches_take_time_in_proportion(spark):
+    def seconds(find, text: str, n: int) -> float:
+        docs = spark.createDataFrame([(1, text * n)], "doc_id long, text string")
+        started = time.perf_counter()
+        row = find(docs).first()
+        assert row[1] + row[2] >= n
+        return time.perf_counter() - started
+
+    # Made-up addresses and passwords.
+    for find, text in ((personal_data.find_personal_data, "host 10.20.30.40, "), (leaked_secrets.find_secrets, "token=abcd1234 ")):
+        seconds(find, text, 100)
+        assert seconds(find, text, 20_000) < 15 * seconds(find, text, 2_000) + 2
+
+
+def test_contact_words_count_as_whole_words(spark):
+    docs = spark.createDataFrame([(1, "The hotel 555-010-2233 basically"), (2, "tel 555-010-2233")], "doc_id long, text string")
+    spans = personal_data._with_candidates(docs, "doc_id", "text").select(
+        "doc_id", F.explode("loose").alias("span")).select("doc_id", personal_data._features(F.col("span"))[2].alias("near"))
+    assert {r.doc_id: r.near for r in spans.collect()} == {1: False, 2: True}
+
+
+def test_randomness_matches_a_direct_computation(spark):
+    tokens = ["kJ8sPq2LxV9bTz4RmW7nYc3HdF6gKa1Q", "aaaaaaaaaabbbbbbbbbb1234567890", "abcdefghijklmnopqrstuvwxyz0123"]
+    rows = spark.createDataFrame([(t,) for t in tokens], "t string").select(leaked_secrets.randomness(F.col("t")).alias("r")).collect()
+    below = lambda z: 1 / (1 + np.exp(-1.5976 * z - 0.07056 * z ** 3))
+    for token, (found,) in zip(tokens, rows):
+        letters = next(a for p, a in leaked_secrets.ALPHABETS.items() if re.search(p, token))
+        n, k = len(token), len(letters)
+        places = np.array([letters.index(c) + 1 - (k + 1) / 2 for c in token])
+        squares = sum(token.count(c) ** 2 for c in set(token))
+        uniform = (k * squares / n - n - (k - 1)) / np.sqrt(2 * (k - 1) * (n - 1) / n)
+        runs = ((places[1:] * places[:-1] < 0).sum() - (n - 1) / 2) / np.sqrt((n - 1) / 4)
+        serial = (places[1:] * places[:-1]).sum() / ((k * k - 1) / 12) / np.sqrt(n - 1)
+        p = min(below(-uniform), 2 * below(-abs(runs)), 2 * below(-abs(serial)))
+        assert found.p_random == pytest.approx(min(1, 3 * p))
+    assert rows[0][0].p_random > 0.05 > rows[1][0].p_random
+
+
 def test_page_reading_keeps_pace_with_unclosed_markup():
     n = 20_000   # made-up pages; searching the rest of the page for each tag would take hours
     assert page_text.read_page("<p>Story</p>" + "<a" * n).blocks == ["Story", "<a" * n]
