@@ -245,12 +245,18 @@ def census_regression_comparison(spark: SparkSession, folder: str,
 
 def save_income_model(spark: SparkSession, folder: str, path: str) -> None:
     """Fit the encoding and logistic regression on census train and save both
-    under ``path`` (encoder/ and logistic_regression/)."""
-    prepared = prepared_census(spark, folder)
+    under ``path`` (encoder/ and logistic_regression/), with the number of
+    rows that the model was fitted on (training/)."""
+    fit_income_model(prepared_census(spark, folder), path)
+
+
+def fit_income_model(prepared: encoding.PreparedSplits, path: str) -> None:
+    """Fit on prepared train rows and save as :func:`save_income_model` does."""
     train, _ = _train_test(prepared)
     model = classifiers.fit_suite(train, ["logistic_regression"])["logistic_regression"]
     prepared.encoder.save(f"{path}/encoder")
     model.save(f"{path}/logistic_regression")
+    write_table(train.agg(F.count(F.lit(1)).alias("n_train")), path, "training")
 
 
 def score_extract(spark: SparkSession, lines: DataFrame, models: str, output: str) -> DataFrame:

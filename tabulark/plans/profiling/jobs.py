@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabulark.census import HIGH_INCOME, TARGET
-from tabulark.operators import extracts, profiles, summaries
+from tabulark.operators import associations, extracts, imputation, profiles, summaries
 from tabulark.operators.columns import numeric_columns
 from tabulark.session import new_work_dir
 from tabulark.sources.tables import read_table, write_table
@@ -218,6 +218,28 @@ def census_clean_extracts(spark: SparkSession, folder: str, output: str | None =
     return write_table(clean.records, output, "records", ["split"])
 
 
+def census_imputed_extracts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every train and test record, cleaned, with unknown and missing values
+    filled by the most frequent string or the median of train, and the names of
+    the columns filled. Income is never filled. Writes fill_values/, for later
+    extracts, and records/ by split under ``output`` (by default a new folder
+    in the cluster's shared folder)."""
+    train, test = _splits(spark, folder)
+    profiles.assert_same_schema(train, test)
+    train, test = profiles.clean_strings(train), profiles.clean_strings(test)
+    output = output or new_work_dir(spark, "imputed-extracts")
+    fills = write_table(imputation.learn_fill_values(train, exclude=(TARGET,)), output, "fill_values")
+    records = imputation.fill_missing(profiles.tagged(train, test), fills, exclude=("split", TARGET))
+    return write_table(records, output, "records", ["split"])
+
+
+def column_associations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly each pair of cleaned train columns goes together: finds
+    redundant columns and those that tell most about income."""
+    train, _ = _splits(spark, folder)
+    return associations.column_associations(profiles.clean_strings(train))
+
+
 def census_population_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Persons that each education and sex stands for by survey weight, their
     high-income share and mean weekly hours, with subtotals."""

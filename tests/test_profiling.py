@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tabulark.operators import extracts, profiles, summaries
+from tabulark.operators import associations, extracts, imputation, profiles, summaries
 from tabulark.plans import reference_sql, reference_sql_names
 from tabulark.plans.profiling import jobs
 from tests.sql_compare import assert_matches_sql
@@ -82,3 +82,32 @@ def test_wrangling_report_shows_every_column(spark, tiny, capsys):
     jobs.census_wrangling_report(spark, tiny)
     shown = capsys.readouterr().out
     assert all(c in shown for c in spark.read.parquet(f"{tiny}/census_train.parquet").columns)
+
+
+def test_fill_values_of_ties_even_counts_and_empty_columns(spark):
+    schema = "s string, t string, i int, x double, y double"
+    train = spark.createDataFrame([("b", None, 1, 1.0, None), ("a", "?", 2, 4.0, None), ("?", "?", None, None, None)], schema)
+    fills = imputation.learn_fill_values(train)
+    assert {tuple(r) for r in fills.collect()} == {("s", "a", None), ("i", None, 1.0), ("x", None, 2.5)}
+    rows = spark.createDataFrame([(None, "?", None, None, None), ("?", "k", 7, 0.0, 3.0)], schema)
+    assert [tuple(r) for r in imputation.fill_missing(rows, fills).collect()] == [
+        ("a", None, 1, 2.5, None, ["s", "i", "x"]), ("a", "k", 7, 0.0, 3.0, ["s"])]
+    nothing = imputation.learn_fill_values(train.limit(0))
+    assert nothing.count() == 0
+    assert [r.filled for r in imputation.fill_missing(rows, nothing).collect()] == [[], []]
+
+
+def test_median_of_many_values_equals_the_sorted_middle(spark):
+    rows = spark.range(0, 120_001).select((F.xxhash64("id") % 100_003).cast("double").alias("v"))
+    ordered = sorted(r.v for r in rows.collect())
+    assert imputation.medians(rows, ["v"]).first().median == ordered[60_000]
+
+
+def test_associations_of_known_relations(spark):
+    rows = [(str(i % 3), str(i % 3 + 5), float(i % 3), -2.0 * (i % 3), 1.0, None) for i in range(30)]
+    df = spark.createDataFrame(rows, "a string, b string, x double, y double, same double, none string")
+    found = {(r.column_a, r.column_b): (r.n, r.strength) for r in associations.column_associations(df).collect()}
+    assert len(found) == 15 and found["a", "none"] == (0, None) and found["x", "same"] == (30, None)
+    for pair, strength in {("a", "b"): 1, ("x", "y"): -1, ("a", "x"): 1, ("b", "y"): 1}.items():
+        assert found[pair] == (30, pytest.approx(strength))
+    assert all(r.n == 0 and r.strength is None for r in associations.column_associations(df.limit(0)).collect())
