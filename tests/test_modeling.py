@@ -47,6 +47,17 @@ def test_rows_for_fits_are_dealt_alike_from_any_partitioning(spark, tiny, monkey
     assert forest(2) == forest(7)
 
 
+def test_large_tables_are_fitted_in_few_full_partitions():
+    assert [encoding.fitting_partitions(n) for n in (0, 20_000, 20_001, 480_000)] == [1, 1, 2, 24]
+    assert [encoding.fitting_partitions(n) for n in (20_000_000, 120_000_000)] == [24, 120]
+
+
+def test_rows_of_one_split_are_encoded_without_reading_the_other(spark, tiny):
+    train = jobs.prepared_census(spark, tiny).for_fitting("train")
+    assert not [f for f in train.inputFiles() if "census_test" in f]
+    assert train.count() == jobs.prepared_census(spark, tiny).rows.where("split = 'train'").count()
+
+
 def test_encoders_are_fitted_on_train_only(spark, tiny):
     train = spark.read.parquet(f"{tiny}/census_train.parquet")
     test = spark.read.parquet(f"{tiny}/census_test.parquet")
