@@ -11,6 +11,7 @@ import tempfile
 from pyspark.sql import types as T
 
 from tabulark.operators.prediction_log import LOG_COLUMNS
+from tabulark.session import ROWS_PER_STATE, sized_state
 from tabulark.streaming import extract_stream, prediction_stream
 
 LOG_SCHEMA = T.StructType([
@@ -92,3 +93,11 @@ def test_line_numbers_force_no_broadcast(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "Broadcast" not in plan
+
+
+def test_a_small_stream_keeps_its_state_in_few_partitions(spark):
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    for n_rows, expected in ((1_000, cores), (100 * ROWS_PER_STATE, max(cores, 100))):
+        with sized_state(spark, n_rows):
+            assert int(spark.conf.get("spark.sql.shuffle.partitions")) == expected
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
