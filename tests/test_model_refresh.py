@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabulark.plans.modeling import jobs, refresh
 from tabulark.sources.extract_lines import parse_lines
+from tabulark.sources.tables import write_table
 
 
 @pytest.mark.parametrize("which", ["tiny", "odd"])
@@ -38,3 +39,15 @@ def test_a_worse_candidate_is_kept_but_not_used(spark, tiny, tmp_path):
     assert refresh.model_in_use(spark, models) == f"{models}/second"
     lines = spark.read.parquet(f"{tiny}/census_lines.parquet").limit(50)
     assert jobs.score_extract(spark, lines, refresh.model_in_use(spark, models), f"{tmp_path}/out").count() > 0
+
+
+def test_rows_are_encoded_once_to_fit_and_count_them(spark, tiny, tmp_path, monkeypatch):
+    plans = []
+
+    def write(df, *place):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write_table(df, *place)
+
+    monkeypatch.setattr(jobs, "write_table", write)
+    jobs.save_income_model(spark, tiny, str(tmp_path / "model"))
+    assert [plan.count("InMemoryRelation") for plan in plans] == [1]
