census_clean_extracts: count records once for both tables

Symptom: cleaning 3,015,000 census rows (28 MB of files) shuffled many times its input.
Evidence: writing the removed rows and writing the kept records each read, counted and compared all records anew; unknown rows were counted and repeated although nothing depends on their number. 731 MB shuffled out and 900 MB read, 3,669 task seconds a GB.
Fix: counted records stay on disk until both tables are written, and unknown rows are set aside as they are read, without a shuffle. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 1224 s, shuffle 7.33 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 2.94 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 8514 -> 5616 s, shuffle 42.50 -> 19.67 GB, spill 11.43 -> 5.73 GB, read 6.70 -> 20.41 GB, longest task 82 -> 68 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 1628 -> 1093 s, shuffle 7.33 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 3.46 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -27,10 +27,12 @@ def repeat_rows(df: DataFrame, times: str, chunk_rows: int = CHUNK_ROWS) -> Data
 
 @dataclass
 class CleanExtracts:
-    """Kept records (split and the cleaned columns) and one row per removed row,
-    with its reason."""
+    """Kept records (split and the cleaned columns), one row per removed row with
+    its reason, and the counted records that both are taken from: whoever needs
+    both persists ``counted``, so that rows are shuffled and counted once."""
     records: DataFrame
     quarantine: DataFrame
+    counted: DataFrame
 
 
 def clean_extracts(train: DataFrame, test: DataFrame, target: str, marker: str = "?",
@@ -40,8 +42,9 @@ def clean_extracts(train: DataFrame, test: DataFrame, target: str, marker: str =
     differ from another one in nothing but ``target`` ('conflicting'); all but
     one of equal rows ('repeated'), a copy in train staying before one in test.
 
-    Rows are counted per distinct record before anything else, so a record
-    repeated in most rows costs no more than any other.
+    Unknown rows are set aside as they are read. The others are counted per
+    distinct record before anything else, so a record repeated in most rows costs
+    no more than any other.
     """
     assert_same_schema(train, test)
     columns = train.columns
@@ -50,26 +53,26 @@ def clean_extracts(train: DataFrame, test: DataFrame, target: str, marker: str =
         unknown = unknown | F.col(f"`{c}`").isNull()
     for c in factor_columns(train):
         unknown = unknown | (F.col(f"`{c}`") == marker)
-    counts = (tagged(clean_strings(train, chars), clean_strings(test, chars))
-              .groupBy(*columns)
-              .agg(F.count_if(F.col("split") == TRAIN).alias(TRAIN),
-                   F.count_if(F.col("split") == TEST).alias(TEST))
-              .withColumn("_unknown", F.coalesce(unknown, F.lit(True))))
+    unknown = F.coalesce(unknown, F.lit(True))
+    rows = tagged(clean_strings(train, chars), clean_strings(test, chars))
 
     # A window holds one row per target value of a record.
     others = Window.partitionBy(*[c for c in columns if c != target])
-    known = counts.where("not _unknown").withColumn("_targets", F.count(F.lit(1)).over(others))
-    kept = known.where("_targets = 1")
+    counted = (rows.where(~unknown).groupBy(*columns)
+               .agg(F.count_if(F.col("split") == TRAIN).alias(TRAIN),
+                    F.count_if(F.col("split") == TEST).alias(TEST))
+               .withColumn("_targets", F.count(F.lit(1)).over(others)))
+    kept = counted.where("_targets = 1")
     home = F.when(F.col(TRAIN) > 0, TRAIN).otherwise(TEST)
 
-    def removed(rows: DataFrame, reason: str, one_stays: bool = False) -> DataFrame:
+    def removed(records: DataFrame, reason: str, one_stays: bool = False) -> DataFrame:
         sides = F.array(*[F.struct(F.lit(s).alias("split"), (
             F.col(s) - (home == s).cast("int") if one_stays else F.col(s)).alias("n_rows"))
             for s in (TRAIN, TEST)])
-        return (rows.select(*columns, F.inline(sides)).where("n_rows > 0")
+        return (records.select(*columns, F.inline(sides)).where("n_rows > 0")
                 .select("split", *columns, F.lit(reason).alias("reason"), "n_rows"))
 
-    quarantine = (removed(counts.where("_unknown"), UNKNOWN)
-                  .unionByName(removed(known.where("_targets > 1"), CONFLICTING))
-                  .unionByName(removed(kept, REPEATED, one_stays=True)))
-    return CleanExtracts(kept.select(home.alias("split"), *columns), repeat_rows(quarantine, "n_rows"))
+    known = removed(counted.where("_targets > 1"), CONFLICTING).unionByName(removed(kept, REPEATED, one_stays=True))
+    quarantine = (rows.where(unknown).withColumn("reason", F.lit(UNKNOWN))
+                  .unionByName(repeat_rows(known, "n_rows")))
+    return CleanExtracts(kept.select(home.alias("split"), *columns), quarantine, counted)

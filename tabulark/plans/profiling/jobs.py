@@ -6,6 +6,7 @@ one DataFrame. Values are taken as stored unless a job says it cleans them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tabulark.census import HIGH_INCOME, TARGET
@@ -214,8 +215,12 @@ def census_clean_extracts(spark: SparkSession, folder: str, output: str | None =
     train, test = _splits(spark, folder)
     clean = extracts.clean_extracts(train, test, TARGET)
     output = output or new_work_dir(spark, "clean-extracts")
-    write_table(clean.quarantine, output, "quarantine", ["split"])
-    return write_table(clean.records, output, "records", ["split"])
+    clean.counted.persist(StorageLevel.DISK_ONLY)
+    try:
+        write_table(clean.quarantine, output, "quarantine", ["split"])
+        return write_table(clean.records, output, "records", ["split"])
+    finally:
+        clean.counted.unpersist()
 
 
 def census_imputed_extracts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from tabulark.operators import associations, extracts, imputation, profiles, summaries
@@ -62,6 +63,36 @@ def test_clean_extracts_account_for_every_row(spark, request, which, tmp_path):
         == records.count()
 
 
+def test_both_clean_tables_are_taken_from_one_count(spark, tiny):
+    train, test = (spark.read.parquet(f"{tiny}/census_{split}.parquet") for split in ("train", "test"))
+    clean = extracts.clean_extracts(train, test, "income")
+    clean.counted.persist(StorageLevel.DISK_ONLY)
+    try:
+        # What stands before the kept count in a plan is left to do for each table.
+        records, quarantine = (df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+                               for df in (clean.records, clean.quarantine))
+    finally:
+        clean.counted.unpersist()
+    assert "Exchange" not in records
+    assert "ENSURE_REQUIREMENTS" not in quarantine
+
+
+def test_clean_extracts_of_odd_rows(spark):
+    schema = "age int, job string, income string"
+    train = spark.createDataFrame([  # made up: unknowns that repeat, a conflict across splits, copies in both
+        (None, " a", "x"), (None, " a", "x"), (1, " ?", "x"), (2, "b", "x"), (2, "b ", "x."), (2, "b", "y"),
+        (3, "c", "x"), (3, "c", "x"), (4, "", "x")], schema)
+    test = spark.createDataFrame([(2, "b.", "y"), (3, "c", "x."), (5, "d", "x"), (5, "d", "x"), (None, None, "?")], schema)
+    clean = extracts.clean_extracts(train, test, "income")
+    assert sorted(map(tuple, clean.records.collect())) == [
+        ("test", 5, "d", "x"), ("train", 3, "c", "x"), ("train", 4, "", "x")]
+    assert sorted(map(tuple, clean.quarantine.collect()), key=repr) == sorted([
+        ("train", None, "a", "x", "unknown"), ("train", None, "a", "x", "unknown"), ("train", 1, "?", "x", "unknown"),
+        ("test", None, None, "?", "unknown"), ("train", 2, "b", "x", "conflicting"), ("train", 2, "b", "x", "conflicting"),
+        ("train", 2, "b", "y", "conflicting"), ("test", 2, "b", "y", "conflicting"), ("train", 3, "c", "x", "repeated"),
+        ("test", 3, "c", "x", "repeated"), ("test", 5, "d", "x", "repeated")], key=repr)
+
+
 def test_an_empty_split_is_listed(spark, tiny):
     train = spark.read.parquet(f"{tiny}/census_train.parquet").select("education", "sex")
     for report in (profiles.unknown_marker_counts, profiles.approx_distinct_levels):
