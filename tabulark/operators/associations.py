column_associations: count pairs of values once, not once per use

Symptom: measuring 105 column pairs over 2,010,000 census rows took 3,845 CPU seconds a GB of files.
Evidence: the plan scanned the table six times. Counts of string pairs were made three times and sums per string value twice, as their uses asked for different columns or got other column ids, so Spark saw different plans.
Fix: all uses now ask for equal plans, which Spark runs once (three scans); pairs are keyed by a number instead of two names while they are counted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 987 -> 552 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.38 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 5081 -> 1782 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.25 GB, longest task 54 -> 33 s, peak JVM execution memory of a task 168 -> 101 MB; with hot keys, at 1 GB of input CPU 1058 -> 437 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.38 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -1,7 +1,9 @@
 """How strongly pairs of columns go together.
 
 Rows are counted or summed up per value before any shuffle, so what moves is
-one row per distinct pair of values and task, however many rows share it.
+one row per distinct pair of values and task, however many rows share it. These
+counts and sums are read several times but made once, as long as all their uses
+ask for the same columns of the same plan.
 """
 
 from __future__ import annotations
@@ -33,23 +35,24 @@ def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def cramers_v(df: DataFrame, columns: list[str]) -> DataFrame:
     """Cramér's V (uncorrected) of each pair of string columns."""
-    cells = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                      F.col(f"`{a}`").alias("a"), F.col(f"`{b}`").alias("b"))
-             for a, b in combinations(columns, 2)]
+    pairs = list(combinations(columns, 2))
+    cells = [F.struct(F.lit(i).alias("pair"), F.col(f"`{a}`").alias("a"), F.col(f"`{b}`").alias("b"))
+             for i, (a, b) in enumerate(pairs)]
     counts = (df.select(F.inline(F.array(*cells))).where("a is not null and b is not null")
-              .groupBy(*PAIR, "a", "b").agg(F.count(F.lit(1)).alias("n_cell")))
-    of_a = counts.groupBy(*PAIR, "a").agg(F.sum("n_cell").alias("n_a"))
-    of_b = counts.groupBy(*PAIR, "b").agg(F.sum("n_cell").alias("n_b"))
-    levels = (of_a.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("levels_a"))
-              .join(of_b.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("levels_b")), PAIR))
+              .groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n_cell")))
+    of_a = counts.groupBy("pair", "a").agg(F.sum("n_cell").alias("n_a"))
+    of_b = counts.groupBy("pair", "b").agg(F.sum("n_cell").alias("n_b"))
+    # Counting n_a and n_b, not rows, leaves the plans of of_a and of_b as they are in sums.
+    levels = (of_a.groupBy("pair").agg(F.count("n_a").alias("levels_a"))
+              .join(of_b.groupBy("pair").agg(F.count("n_b").alias("levels_b")), "pair"))
     cell = F.col("n_cell").cast("double")
-    sums = (counts.join(of_a, [*PAIR, "a"]).join(of_b, [*PAIR, "b"]).groupBy(*PAIR)
+    sums = (counts.join(of_a, ["pair", "a"]).join(of_b, ["pair", "b"]).groupBy("pair")
             .agg(F.sum("n_cell").alias("n"), F.sum(cell * cell / F.col("n_a") / F.col("n_b")).alias("_share")))
     # chi-squared / n = sum(cell^2 / (row total * column total)) - 1
     least = F.nullif(F.least("levels_a", "levels_b") - 1, F.lit(0))
     strength = F.sqrt(F.greatest(F.col("_share") - 1, F.lit(0.0)) / least)
-    return _for_all_pairs(df, list(combinations(columns, 2)), sums.join(levels, PAIR).select(
-        *PAIR, "n", strength.alias("strength")), "cramers_v")
+    return _for_all_pairs(df, pairs, sums.join(levels, "pair").select(
+        "pair", "n", strength.alias("strength")), "cramers_v", ["pair"])
 
 
 def correlation_ratios(df: DataFrame, factors: list[str], numeric: list[str]) -> DataFrame:
@@ -60,20 +63,25 @@ def correlation_ratios(df: DataFrame, factors: list[str], numeric: list[str]) ->
     summaries = [F.struct(F.count(f"_x{i}").alias("n"), F.avg(f"_x{i}").alias("mean"),
                           F.var_pop(f"_x{i}").alias("variance"), F.min(f"_x{i}").alias("low"),
                           F.max(f"_x{i}").alias("high")).alias(f"_s{i}") for i in range(len(numeric))]
-    groups = (long_values(numbers, factors, [f"_x{i}" for i in range(len(numeric))]).where("value is not null")
-              .groupBy("column_name", "value").agg(*summaries)
-              .select(F.col("column_name").alias("factor"), F.inline(F.array(*[
-                  F.struct(F.lit(c).alias("number"), F.col(f"_s{i}").alias("s"))
-                  for i, c in enumerate(numeric)])))
-              .select("factor", "number", "s.*").where("n > 0"))
-    means = groups.groupBy("factor", "number").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_mean"))
+
+    def groups() -> DataFrame:
+        return (long_values(numbers, factors, [f"_x{i}" for i in range(len(numeric))]).where("value is not null")
+                .groupBy("column_name", "value").agg(*summaries)
+                .select(F.col("column_name").alias("factor"), F.inline(F.array(*[
+                    F.struct(F.lit(c).alias("number"), F.col(f"_s{i}").alias("s"))
+                    for i, c in enumerate(numeric)])))
+                .select("factor", "number", "s.*").where("n > 0"))
+
+    # Joined with itself, one frame would get other column ids on one side, and Spark
+    # would not see that both sides are the same.
+    means = groups().groupBy("factor", "number").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_mean"))
     between = F.sum(F.col("n") * (F.col("mean") - F.col("_mean")) ** 2)
     ratio = F.sqrt(between / F.nullif(between + F.sum(F.col("n") * F.col("variance")), F.lit(0.0)))
     order = {c: i for i, c in enumerate(df.columns)}
     pairs = [(f, x) if order[f] < order[x] else (x, f) for f in factors for x in numeric]
     factor_first = F.concat_ws("\n", "factor", "number").isin(
         ["\n".join(p) for p in pairs if p[0] in factors])
-    found = (groups.join(F.broadcast(means), ["factor", "number"]).groupBy("factor", "number")
+    found = (groups().join(F.broadcast(means), ["factor", "number"]).groupBy("factor", "number")
              .agg(F.sum("n").alias("n"),
                   F.when((F.min("low") < F.max("high")) & (F.count(F.lit(1)) > 1), ratio).alias("strength"))
              .select(F.when(factor_first, F.col("factor")).otherwise(F.col("number")).alias("column_a"),
@@ -82,10 +90,13 @@ def correlation_ratios(df: DataFrame, factors: list[str], numeric: list[str]) ->
     return _for_all_pairs(df, pairs, found, "correlation_ratio")
 
 
-def _for_all_pairs(df: DataFrame, pairs: list[tuple[str, str]], found: DataFrame, measure: str) -> DataFrame:
-    """``found`` with a row for every pair, also for those without common rows."""
-    every = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
-    return every.join(found, PAIR, "left").select(
+def _for_all_pairs(df: DataFrame, pairs: list[tuple[str, str]], found: DataFrame, measure: str,
+                   key: list[str] = PAIR) -> DataFrame:
+    """``found`` with a row for every pair, also for those without common rows.
+    It names pairs by ``key``: both columns, or ``pair``, the place in ``pairs``."""
+    every = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, column_a string, column_b string")
+    return every.join(found, key, "left").select(
         *PAIR, F.lit(measure).alias("measure"), F.coalesce("n", F.lit(0).cast("long")).alias("n"), "strength")
 
 

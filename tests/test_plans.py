@@ -34,6 +34,12 @@ def test_profiles_scan_each_table_once_per_part_without_python(spark, tiny, job)
     assert _scans(plan) <= limit
 
 
+def test_associations_scan_the_table_once_per_measure(spark, tiny):
+    df = profiling.column_associations(spark, tiny)
+    df.collect()
+    assert _scans(_plan(df).split("Initial Plan")[0]) == 3
+
+
 def test_profile_scans_read_only_the_needed_columns(spark, tiny):
     plan = _plan(profiling.split_value_counts(spark, tiny))
     assert "ReadSchema: struct<occupation:string>" in plan

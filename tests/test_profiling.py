@@ -142,3 +142,14 @@ def test_associations_of_known_relations(spark):
     for pair, strength in {("a", "b"): 1, ("x", "y"): -1, ("a", "x"): 1, ("b", "y"): 1}.items():
         assert found[pair] == (30, pytest.approx(strength))
     assert all(r.n == 0 and r.strength is None for r in associations.column_associations(df.limit(0)).collect())
+
+
+def test_associations_of_rows_with_gaps_and_odd_numbers(spark):
+    nan = float("nan")
+    rows = [("a", "u", 1, 1.0), ("a", "u", 1, 1.0), ("a", None, 2, nan), (None, "v", 3, 5.0), ("b", "v", None, None), ("b", "", 9, 2.0)]
+    found = {(r.column_a, r.column_b): (r.n, r.strength) for r in associations.column_associations(
+        spark.createDataFrame(rows, "s string, t string, i int, x double")).collect()}
+    assert found["s", "t"] == (4, pytest.approx(1.0))
+    assert found["s", "i"] == (4, pytest.approx((529 / 537) ** 0.5))
+    assert found["t", "i"][0] == 4 and found["t", "x"][0] == 4
+    assert found["s", "x"][0] == 4 and found["s", "x"][1] != found["s", "x"][1]
