census_feature_preparation: write prepared rows without sorting them

Symptom: preparing 3,015,000 census rows (28 MB of files) spilled 117 MB to disk.
Evidence: the task that writes features held up to 537 MB: Spark sorts all rows of a task by partition before it writes the first one, and these rows are wide.
Fix: each task keeps a file per split open, two at most, and writes rows as they come. prepare_numeric_target writes its tables by the same code.
Effect: at 1 GB of input CPU 1278 -> 1200 s, shuffle 0.00 -> 0.00 GB, spill 0.62 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 42 -> 34 s, peak JVM execution memory of a task 1040 -> 302 MB; at 6 GB of input CPU 6260 -> 5430 s, shuffle 0.00 -> 0.00 GB, spill 10.69 -> 0.00 GB, read 15.33 -> 15.33 GB, longest task 120 -> 90 s, peak JVM execution memory of a task 1980 -> 302 MB; with hot keys, at 1 GB of input CPU 1367 -> 1305 s, shuffle 0.00 -> 0.00 GB, spill 0.62 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 45 -> 37 s, peak JVM execution memory of a task 1040 -> 302 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tabulark.census import TARGET
 from tabulark.functions.metrics import confusion_aggregates, with_hard_areas
 from tabulark.operators import classifiers, encoding, regressors, tuning
-from tabulark.session import new_work_dir
+from tabulark.session import new_work_dir, open_partitions
 from tabulark.sources import extract_lines
 from tabulark.sources.tables import read_table, write_table
 
@@ -45,8 +45,9 @@ def census_feature_preparation(spark: SparkSession, folder: str,
 
 def _write_prepared(prepared: encoding.PreparedSplits, output: str) -> DataFrame:
     prepared.encoder.save(f"{output}/encoder")
-    write_table(prepared.quarantine, output, "quarantine", ["split"])
-    return write_table(prepared.with_array_features(), output, "rows", ["split"])
+    with open_partitions(prepared.rows.sparkSession, 2):  # train and test
+        write_table(prepared.quarantine, output, "quarantine", ["split"])
+        return write_table(prepared.with_array_features(), output, "rows", ["split"])
 
 
 def prepare_numeric_target(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

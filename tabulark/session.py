@@ -80,6 +80,20 @@ def sized_state(spark: SparkSession, n_rows: int) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+@contextmanager
+def open_partitions(spark: SparkSession, n_files: int) -> Iterator[None]:
+    """Partitioned tables written inside keep up to ``n_files`` files open per
+    task. With none, Spark sorts all rows of a task by partition before it writes
+    the first one, so wide rows fill the task's memory and spill."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, n_files)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder, read from the session.
 

@@ -83,6 +83,25 @@ def test_a_single_level_gives_an_empty_one_hot_array(spark, tmp_path):
     assert {tuple(r.education_vec) for r in jobs.one_hot_encode(spark, str(tmp_path)).collect()} == {()}
 
 
+def test_prepared_tables_are_written_without_sorting_their_rows(spark, tiny, tmp_path, monkeypatch):
+    write, plans = jobs.write_table, {}
+
+    def explained(df, folder, name, partition_by):
+        df.limit(0).write.partitionBy(*partition_by).saveAsTable(f"prepared_{name}")
+        df.createOrReplaceTempView("prepared")
+        plans[name] = spark.sql(f"EXPLAIN INSERT INTO prepared_{name} BY NAME SELECT * FROM prepared").first()[0]
+        spark.sql(f"DROP TABLE prepared_{name}")
+        return write(df, folder, name, partition_by)
+
+    monkeypatch.setattr(jobs, "write_table", explained)
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    rows = jobs.census_feature_preparation(spark, tiny, str(tmp_path))
+    assert {r.split for r in rows.select("split").distinct().collect()} == {"train", "test"}
+    assert set(plans) == {"rows", "quarantine"}
+    assert all("WriteFiles" in plan and "Sort [split" not in plan for plan in plans.values())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_saved_encoder_and_model_score_new_rows(spark, tiny, tmp_path):
     listed = jobs.fit_model_suite(spark, tiny, str(tmp_path)).collect()
     assert {r.model_name for r in listed} == set(classifiers.SUITE)
